@@ -15,13 +15,15 @@ def is_ipv4(address: str) -> Column:
     return F.expr(f"{address} RLIKE r'{_IPV4}'")
 
 
-def ipv4_number(address: str) -> Column:
-    """The address as a 32-bit number; null for anything that is not IPv4."""
-    octets = [
-        f"shiftleft(try_cast(substring_index(substring_index({address}, '.', {position}), '.', -1) AS BIGINT), {shift})"
-        for position, shift in enumerate(_OCTET_SHIFTS, start=1)
-    ]
-    return F.when(is_ipv4(address), F.expr(" + ".join(octets)))
+def ipv4_octets(address: str) -> Column:
+    """The four numbers of an address, as text; null for anything that is not IPv4."""
+    return F.when(is_ipv4(address), F.split(F.expr(address), r"\."))
+
+
+def ipv4_number(octets: str) -> Column:
+    """The 32-bit number that ``ipv4_octets`` stand for."""
+    terms = [f"shiftleft(bigint(get({octets}, {position})), {shift})" for position, shift in enumerate(_OCTET_SHIFTS)]
+    return F.expr(" + ".join(terms))
 
 
 def ipv4_text(number: str) -> Column:

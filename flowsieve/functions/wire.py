@@ -22,7 +22,8 @@ WIRE_KEYS = {
 }
 INTEGER_KEYS = tuple(key for name, key in WIRE_KEYS.items() if FLOW[name] == LONG)
 
-_PLAIN_TEXT = r'"[ !#-\[\]-~]*+"'
+_PLAIN_TEXT = r'"[#-~]*+"'
+_BACKSLASH = r"'\\'"
 _SHORT_INTEGER = r"-?(?:0|[1-9][0-9]{0,17})"
 _STANDARD_JSON = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'unreadable')"
@@ -52,7 +53,7 @@ def is_usual_form(text: str) -> Column:
     """
     members = [f'"{key}": ?{_SHORT_INTEGER if key in INTEGER_KEYS else _PLAIN_TEXT}' for key in WIRE_KEYS.values()]
     pattern = r"^\{" + ", ?".join(members) + r"\}\z"
-    return F.expr(f"coalesce({text} RLIKE r'{pattern}', false)")
+    return F.expr(f"coalesce({text} RLIKE r'{pattern}' AND NOT contains({text}, {_BACKSLASH}), false)")
 
 
 def usual_form_values(pieces: str) -> dict[str, str]:
@@ -61,7 +62,7 @@ def usual_form_values(pieces: str) -> dict[str, str]:
     for name, key in WIRE_KEYS.items():
         if key in INTEGER_KEYS:
             end = "}" if len(values) == len(WIRE_KEYS) - 1 else ","
-            digits = f"substring_index(substring_index(get({pieces}, {key_position + 1}), ':', -1), '{end}', 1)"
+            digits = f"substr(substring_index(get({pieces}, {key_position + 1}), '{end}', 1), 2)"
             values[name] = f"bigint({digits})"
             key_position += 2
         else:

@@ -17,7 +17,7 @@ from flowsieve.operators.feature_store import complete_by_day, with_window_date
 from flowsieve.operators.features import stamp_processing_time, window_features, with_window_end
 from flowsieve.operators.ordering import medians
 from flowsieve.schemas import DATE, FEATURE_KEY, INPUTS, record
-from flowsieve.session import checkpoint, in_parallel
+from flowsieve.session import in_parallel, materialize
 from flowsieve.sources.anomalies import AnomalyLog, AnomalySnapshot
 from flowsieve.sources.files import read_feature_files, write_feature_files
 from flowsieve.sources.layouts import FEATURE_RECORD, Layout
@@ -66,10 +66,12 @@ def detect_anomalies(
     name: str = "trained",
     epochs: int | None = None,
     seed: int = 0,
+    scaled: bool = False,
+    saves: ModelStore | None = None,
 ) -> tuple[DataFrame, Autoencoder]:
-    """Fit a model on feature files and append the rows that it flags. Returns all rows, scored, and the model."""
-    features = checkpoint(read_feature_files(spark, pattern))
-    model = fit_model(features, ModelStore(spark, models), name, epochs, seed)
+    """``fit_model`` on feature files, then append the rows that it flags. Returns all rows, scored, and the model."""
+    features = materialize(read_feature_files(spark, pattern))
+    model = fit_model(features, ModelStore(spark, models), name, epochs, seed, scaled, saves)
     flagged = flag(features, model)
     AnomalyLog(spark, anomalies_table).append(flagged)
     return flagged, model
@@ -120,7 +122,7 @@ def retrain_on_drift(
     """
     dated = complete_by_day(features)
     identity = [name for name in ("feature_id", *FEATURE_KEY) if name in features.columns]
-    scored = checkpoint(score(dated, model).select(*identity, *INPUTS, "score", is_recent(dated).alias("recent")))
+    scored = materialize(score(dated, model).select(*identity, *INPUTS, "score", is_recent(dated).alias("recent")))
     ordinary = scored.where("recent").where(~exceeds(model))
     periods, (training_rows, old_mean) = in_parallel(
         features.sparkSession,

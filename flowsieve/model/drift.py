@@ -21,12 +21,12 @@ BINS = 10
 
 def in_baseline(dated: DataFrame, days: int = BASELINE_DAYS) -> Column:
     """Whether a ``window_date`` is among the earliest ``days`` that occur in ``dated``."""
-    return F.col("window_date") <= max(window_dates(dated)[:days], default=date.min)
+    return F.expr(f"window_date <= DATE '{max(window_dates(dated)[:days], default=date.min)}'")
 
 
 def is_recent(dated: DataFrame, days: int = RECENT_DAYS) -> Column:
     """Whether a ``window_date`` is among the latest ``days`` that occur in ``dated``."""
-    return F.col("window_date") >= min(window_dates(dated)[-days:], default=date.max)
+    return F.expr(f"window_date >= DATE '{min(window_dates(dated)[-days:], default=date.max)}'")
 
 
 def median_score(features: DataFrame, model: Autoencoder) -> float | None:

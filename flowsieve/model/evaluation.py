@@ -15,7 +15,7 @@ from flowsieve.operators.features import window_statistics
 from flowsieve.operators.ordering import medians, range_slices, running_sums
 from flowsieve.operators.synthetic import ANOMALY_FACTOR
 from flowsieve.schemas import INPUTS
-from flowsieve.session import checkpoint, small_frame
+from flowsieve.session import materialize, small_frame
 
 IS_NORMAL = "traffic_type = 'normal'"
 
@@ -85,7 +85,7 @@ def best_f1_thresholds(features: DataFrame, labels: DataFrame, models: Mapping[s
 def compare_models(features: DataFrame, serving: Autoencoder, candidate: Autoencoder) -> DataFrame:
     """Per day, the rows by which of the two models flag them, and each model's exact median score."""
     models = {SERVING: serving, CANDIDATE: candidate}
-    scores = checkpoint(score_with_each(complete_by_day(features), models).select("window_date", *models))
+    scores = materialize(score_with_each(complete_by_day(features), models).select("window_date", *models))
     by_serving, by_candidate = exceeds(serving, SERVING), exceeds(candidate, CANDIDATE)
     verdicts = scores.groupBy("window_date").agg(
         F.count_if(by_serving & by_candidate).alias("both_flag"),

@@ -90,9 +90,9 @@ def reconstruct(features: DataFrame, model: Autoencoder) -> DataFrame:
 
 
 def score(features: DataFrame, model: Autoencoder) -> DataFrame:
-    """Add ``mse``, ``kl`` and their sum, ``score``."""
+    """Add or replace ``mse``, ``kl`` and their sum, ``score``."""
     parts = [f"{mse_sql(decoded_sql(model))} AS mse", f"{kl_sql(model)} AS kl"]
-    kept = [f"`{name}`" for name in features.columns]
+    kept = [f"`{name}`" for name in features.columns if name not in ("mse", "kl", "score")]
     return encode(features, model).selectExpr(*kept, *parts).selectExpr("*", "mse + kl AS score")
 
 

@@ -47,10 +47,14 @@ def load_models(weights: DataFrame) -> dict[str, Autoencoder]:
 
 
 class Deployment(NamedTuple):
-    """A model scores the windows that start at or after ``from_micros`` since the epoch; all if that is None."""
+    """A model scores the windows that start at or after ``from_micros`` since the epoch; all if that is None.
+
+    ``usual_score`` is its median score on ordinary traffic, the level that drift is measured against.
+    """
 
     model_name: str
     from_micros: int | None
+    usual_score: float | None
 
 
 class ModelStore:
@@ -88,12 +92,12 @@ class ModelStore:
         stored = small_frame(self.spark, rows, MODEL_TENSOR).drop("model_name").coalesce(1)
         (self.root / f"model_name={name}").create(stored.write.parquet)
 
-    def deploy(self, name: str, from_micros: int | None = None) -> None:
+    def deploy(self, name: str, from_micros: int | None = None, usual_score: float | None = None) -> None:
         """Put a saved model into service. Running streams take it up with their next micro-batch."""
         if name not in self.names():
             raise KeyError(f"no saved model is named {name}")
         schedule = self.root / "_deployments"
-        (schedule / f"{len(schedule.names()):09d}").create_json(Deployment(name, from_micros)._asdict())
+        (schedule / f"{len(schedule.names()):09d}").create_json(Deployment(name, from_micros, usual_score)._asdict())
 
     def deployments(self) -> list[Deployment]:
         """In the order they were made. Of those that cover a window, the last is in charge."""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowsieve.functions.addresses import great_circle_km, ipv4_number
+from flowsieve.functions.addresses import great_circle_km, ipv4_number, ipv4_octets
 from flowsieve.functions.times import HOUR, MINUTE, period_number, seconds_between, utc_date
 from flowsieve.functions.values import are_finite, computed_once
 from flowsieve.operators.joins import BROADCAST_BYTES, Lookup
@@ -16,43 +16,54 @@ ADDRESS_BITS = 32
 CELL_BITS = 12
 
 
-def disjoint_ranges(blocks: DataFrame) -> DataFrame:
-    """Flatten overlapping blocks into ranges that each lie in one cell and carry their winning block.
+def _prefixes_by_cell(blocks: DataFrame) -> DataFrame:
+    """Cut blocks into aligned runs of ``2 ** bits`` addresses that each lie within one ``cell``.
 
-    The narrowest block wins, then the lowest id. The winner can only change where a block starts or
-    ends. To find it there without comparing blocks pairwise, each block is cut into at most two aligned
-    power-of-two prefixes per size, and each cut point looks up the 33 prefixes that contain it.
+    A block is the union of at most two maximal runs per size. Runs wider than a cell are cut into cells
+    only after each has kept its best block, so many wide blocks cost no more than one.
     """
-    bits = f"explode(sequence(0, {ADDRESS_BITS})) AS bits"
-    usable = blocks.selectExpr(
-        "greatest(first_ip, 0) AS low",
-        f"least(last_ip, {2**ADDRESS_BITS - 1}) + 1 AS past",
-        f"struct(cast(last_ip AS DECIMAL(20)) - first_ip AS width, {', '.join(PLACE)}) AS block",
-    ).where("low < past")
-    prefixes = (
-        usable.selectExpr("*", bits)
+    runs = (
+        blocks.selectExpr(
+            "greatest(first_ip, 0) AS low",
+            f"least(last_ip, {2**ADDRESS_BITS - 1}) + 1 AS past",
+            f"struct(cast(last_ip AS DECIMAL(20)) - first_ip AS width, {', '.join(PLACE)}) AS block",
+            f"explode(sequence(0, {ADDRESS_BITS})) AS bits",
+        )
         .selectExpr("block", "bits", "shiftright(low - 1, bits) + 1 AS first", "shiftright(past, bits) - 1 AS last")
         .where("first <= last")
-        .selectExpr("block", "bits", "explode(array(first, last)) AS prefix")
+        .selectExpr("block", "bits", "stack(2, first, 1, last, 0) AS (prefix, parity_without_sibling)")
+        .where("prefix % 2 = parity_without_sibling")
         .groupBy("bits", "prefix")
         .agg(F.min("block").alias("block"))
     )
-    block_edges = usable.selectExpr(f"explode(array(low, past, (past - 1) & -{2**CELL_BITS})) AS point")
-    covered_cells = prefixes.where(f"bits >= {CELL_BITS}").selectExpr(
-        f"explode(sequence(shiftleft(prefix, bits), shiftleft(prefix + 1, bits) - 1, {2**CELL_BITS}L)) AS point"
-    )
-    points = block_edges.union(covered_cells).distinct()
-    # Every point shares the few widest prefixes, so this join must not shuffle by prefix alone.
-    containing = Lookup(prefixes).attach(
-        points.selectExpr("point", bits).selectExpr("*", "shiftright(point, bits) AS prefix"), ["bits", "prefix"], "left"
+    excess = f"greatest(bits - {CELL_BITS}, 0)"
+    pieces = f"explode(sequence(shiftleft(prefix, {excess}), shiftleft(prefix + 1, {excess}) - 1)) AS prefix"
+    cut = runs.selectExpr("block", f"least(bits, {CELL_BITS}) AS bits", pieces)
+    return cut.selectExpr("*", f"shiftright(prefix, {CELL_BITS} - bits) AS cell")
+
+
+def disjoint_ranges(blocks: DataFrame) -> DataFrame:
+    """Flatten overlapping blocks into ranges that each lie in one cell and carry their winning block.
+
+    The narrowest block wins, then the lowest id. The winner can only change where a run starts or ends, and
+    each such point looks up the thirteen runs that could contain it, so blocks are never compared pairwise.
+    """
+    prefixes = _prefixes_by_cell(blocks)
+    winners = (
+        prefixes.selectExpr("cell", "explode(array(shiftleft(prefix, bits), shiftleft(prefix + 1, bits))) AS point")
+        .repartition("cell")
+        .distinct()
+        .selectExpr("*", f"explode(sequence(0, {CELL_BITS})) AS bits")
+        .selectExpr("*", "shiftright(point, bits) AS prefix")
+        .join(prefixes, ["cell", "bits", "prefix"], "left")
+        .where("block IS NOT NULL OR bits = 0")
+        .groupBy("cell", "point")
+        .agg(F.min("block").alias("block"))
     )
-    winners = containing.groupBy("point").agg(F.min("block").alias("block"))
-    next_point = "lead(point) OVER (PARTITION BY cell ORDER BY point)"
     return (
-        winners.withColumn("cell", F.shiftright("point", CELL_BITS))
-        .selectExpr("*", f"coalesce({next_point}, shiftleft(cell + 1, {CELL_BITS})) - 1 AS range_last")
+        winners.selectExpr("*", "lead(point) OVER (PARTITION BY cell ORDER BY point) AS range_end")
         .where("block IS NOT NULL")
-        .selectExpr("cell", "point AS range_first", "range_last", *[f"block.{name}" for name in PLACE])
+        .selectExpr("cell", "point AS range_start", "range_end", *[f"block.{name}" for name in PLACE])
     )
 
 
@@ -61,14 +72,14 @@ def locate(flows: DataFrame, blocks: DataFrame, broadcast_limit: int = BROADCAST
 
     ``flows`` may be a stream.
     """
-    addressed = flows.select("*", computed_once(_address=ipv4_number("src_ip")))
+    addressed = flows.withColumn("_octets", ipv4_octets("src_ip")).select("*", computed_once(_ip=ipv4_number("_octets")))
     located = Lookup(disjoint_ranges(blocks), broadcast_limit).attach(
-        addressed.withColumn("cell", F.shiftright("_address", CELL_BITS)),
+        addressed.withColumn("cell", F.shiftright("_ip", CELL_BITS)),
         ["cell"],
         "left",
-        F.expr("_address >= range_first AND _address <= range_last"),
+        F.expr("_ip >= range_start AND _ip < range_end"),
     )
-    return located.drop("_address", "cell", "range_first", "range_last")
+    return located.drop("_octets", "_ip", "cell", "range_start", "range_end")
 
 
 def unexpected_countries(located: DataFrame) -> DataFrame:

@@ -16,7 +16,9 @@ def join_on(
 ) -> DataFrame:
     """Join on equal keys, null matching null, and an optional further condition. The left keys are kept."""
     renamed = {key: f"_right_{key}" for key in keys}
-    condition = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
+    # Plain equality hashes faster, and means the same where the right side cannot be null.
+    matches = [f"{key} {'<=>' if right.schema[key].nullable else '='} {other}" for key, other in renamed.items()]
+    condition = F.expr(" AND ".join(matches))
     if where is not None:
         condition &= where
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())

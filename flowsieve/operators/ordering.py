@@ -5,14 +5,21 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowsieve.session import checkpoint
+from flowsieve.operators.joins import Lookup
+from flowsieve.session import materialize
 
 SLICE = "_slice"
+ROWS_PER_TASK = 5_000_000
 
 # Positions, counted from 1 among n values, of the two middle ones. They coincide if n is odd.
 MIDDLE = {"lower_middle": "(n + 1) DIV 2", "upper_middle": "n DIV 2 + 1"}
 
 
+def _over(by: Sequence[str], order: str | None = None) -> str:
+    partition = f"PARTITION BY {', '.join(by)}" if by else ""
+    return f"OVER ({partition} ORDER BY {order})" if order else f"OVER ({partition})"
+
+
 def latest(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
     """For each key, the whole row with the greatest ``version``. Copies are thinned out before the shuffle."""
     others = [name for name in rows.columns if name not in key]
@@ -24,9 +31,9 @@ def range_slices(rows: DataFrame, *order: str) -> DataFrame:
     """Number consecutive, similarly sized ranges of ``order`` in a ``SLICE`` column.
 
     Rows with equal ``order`` share a slice, so aggregate them first. The ranges come from a sample;
-    the checkpoint fixes them for every later use and retry.
+    storing the result fixes them for every later use and retry.
     """
-    return checkpoint(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
+    return materialize(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
 
 
 def running_sums(sliced: DataFrame, by: Sequence[str], order: Sequence[str], sums: Mapping[str, str]) -> DataFrame:
@@ -36,28 +43,42 @@ def running_sums(sliced: DataFrame, by: Sequence[str], order: Sequence[str], sum
     ``SLICE``. Every slice is summed on its own and starts from the subtotals of the slices before it, so
     the only window over a whole group has one row per slice.
     """
-    partition = f"PARTITION BY {', '.join(by)}" if by else ""
     subtotals = sliced.groupBy(*by, SLICE).agg(*[F.expr(f"sum({value}) AS {name}") for name, value in sums.items()])
     carried = subtotals.selectExpr(
         *by,
         SLICE,
-        *[f"sum({name}) OVER ({partition} ORDER BY {SLICE}) - {name} AS _before_{name}" for name in sums],
-        *[f"sum({name}) OVER ({partition}) AS {name}_total" for name in sums],
+        *[f"sum({name}) {_over(by, SLICE)} - {name} AS _before_{name}" for name in sums],
+        *[f"sum({name}) {_over(by)} AS {name}_total" for name in sums],
     )
     so_far = Window.partitionBy(*by, SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = {name: F.sum(F.expr(value)).over(so_far) + F.col(f"_before_{name}") for name, value in sums.items()}
     return sliced.join(carried, [*by, SLICE]).withColumns(running).drop(*[f"_before_{name}" for name in sums])
 
 
-def order_statistics(rows: DataFrame, by: Sequence[str], value: str, positions: Mapping[str, str]) -> DataFrame:
-    """Exact quantiles: per group, its size ``n`` and the values at named ascending positions.
+def order_statistics(
+    rows: DataFrame, by: Sequence[str], value: str, positions: Mapping[str, str], rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
+    """Exact quantiles: per non-null group, its size ``n`` and the values at named ascending positions.
 
-    A position is a SQL expression of ``n`` and counts from 1. ``value`` must not be null.
+    A position is a SQL expression of ``n`` and counts from 1; ``value`` must be finite. A first scan counts
+    the values in bins a thousandth wide on a logarithmic scale. A second sorts only the bins that hold a
+    position, and slices them if one has more than ``rows_per_task`` rows.
     """
-    counts = rows.groupBy(*by, value).agg(F.count("*").alias("_copies"))
-    ranked = running_sums(range_slices(counts, *by, value), by, [value], {"_rank": "_copies"})
-    found = [F.expr(f"min(if(_rank >= {position}, {value}, NULL)) AS {name}") for name, position in positions.items()]
-    return ranked.withColumnRenamed("_rank_total", "n").groupBy(*by, "n").agg(*found)
+    magnitude = f"coalesce(floor((ln(abs({value})) + 750) * 1000), 0)"
+    binned, keys = rows.selectExpr(*by, value, f"bigint(signum({value})) * {magnitude} AS _bin"), [*by, "_bin"]
+    wanted = Lookup(
+        binned.groupBy(*keys)
+        .agg(F.count("*").alias("_size"))
+        .selectExpr("*", f"sum(_size) {_over(by, '_bin')} - _size AS _below", f"sum(_size) {_over(by)} AS n")
+        .where(" OR ".join(f"({position}) - _below BETWEEN 1 AND _size" for position in positions.values()))
+    )
+    counts = wanted.attach(binned, keys).groupBy(*keys, "_below", "n", value).agg(F.count("*").alias("_copies"))
+    if wanted.rows.where(F.col("_size") > rows_per_task).isEmpty():
+        ranked = counts.selectExpr("*", f"sum(_copies) {_over(keys, value)} AS _rank")
+    else:
+        ranked = running_sums(range_slices(counts, *by, value), keys, [value], {"_rank": "_copies"})
+    found = [f"min(if(_below + _rank >= {position}, {value}, NULL)) AS {name}" for name, position in positions.items()]
+    return ranked.groupBy(*by, "n").agg(*map(F.expr, found))
 
 
 def medians(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:

@@ -11,7 +11,7 @@ from flowsieve.functions.times import period_number
 from flowsieve.operators.joins import Lookup
 from flowsieve.operators.parsing import decode_flows
 from flowsieve.schemas import FLOW, PAIR, PROTOCOLS, TCP_FLAGS
-from flowsieve.session import checkpoint
+from flowsieve.session import materialize
 
 ALLOWANCES = (0, 30, 120, 300, 900, 1800)
 
@@ -67,7 +67,7 @@ def lateness_cost(flows: DataFrame, seconds: int = 120, allowances: Sequence[int
     and the flows never have to be put in order.
     """
     tick = gcd(seconds, *allowances)
-    timed = checkpoint(
+    timed = materialize(
         flows.select(
             period_number("publish_time", seconds).alias("window"),
             period_number("publish_time", tick).alias("tick"),

@@ -79,10 +79,11 @@ def heavy_hitters(log: DataFrame, fields: Sequence[str], share: float = 0.005) -
         F.count("*").alias("row_count"),
         *[F.expr(f"approx_top_k_accumulate({name}, {tracked}) AS {name}") for name in fields],
     )
-    tops = ", ".join(f"'{name}', approx_top_k_estimate(approx_top_k_combine({name}, {tracked}), {most})" for name in fields)
+    top = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {most}) AS top"
     return (
-        sketches.selectExpr("sum(row_count) AS row_count", f"map({tops}) AS tops")
-        .selectExpr("row_count", "explode(tops) AS (field_name, top)")
+        sketches.unpivot("row_count", list(fields), "field_name", "sketch")
+        .groupBy("field_name")
+        .agg(F.sum("row_count").alias("row_count"), F.expr(top))
         .selectExpr("row_count", "field_name", "inline(top) AS (field_value, flows)")
         .where(f"field_value IS NOT NULL AND flows >= {share - slack}D * row_count")
         .drop("row_count")

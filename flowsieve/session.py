@@ -59,6 +59,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize(rows: DataFrame) -> DataFrame:
+    """``checkpoint`` for large results: stored as Parquet, they are smaller and read back by column."""
+    folder = f"{work_folder(rows.sparkSession, 'rows')}/parquet"
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for several actions. Lineage stays, so lost blocks are recomputed."""

@@ -29,6 +29,7 @@ class DeadLetters:
     def __init__(self, spark: SparkSession, output_root: str):
         self.spark = spark
         self.folder = Location(spark, output_root) / "badletters"
+        self.folder.make_folder()
 
     def keep(self, parsed: DataFrame, load_id: str | None = None) -> None:
         """Store the rejects among parsed records. Repeating a ``load_id`` stores nothing twice."""

@@ -148,3 +148,12 @@ class SnapshotTable(_Table):
         self.layout.write(rows, (self.root / load).path)
         written = dict.fromkeys((self.root / load).names(), load)
         (self.root / "_snapshots" / f"{number + 1:012d}").create_json(current | written if keep_others else written)
+
+
+def read_rows(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of a table of either kind, or of plain Parquet files."""
+    declaration = Location(spark, path) / _DECLARATION
+    if not declaration.exists():
+        return spark.read.parquet(path)
+    kind = SnapshotTable if declaration.read_json()["kind"] == SnapshotTable.__name__ else AppendTable
+    return kind.open(spark, path).read()

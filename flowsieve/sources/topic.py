@@ -23,6 +23,7 @@ class FolderTopic:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.folder = Location(spark, path)
+        self.folder.make_folder()
 
     def publish(self, messages: DataFrame, segment: str | None = None) -> None:
         """Add a segment. Publishing under the name of an existing one does nothing, so retries are safe."""

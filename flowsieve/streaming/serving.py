@@ -1,22 +1,21 @@
 """Scoring a stream with whichever model is in service, and retraining that model while the stream runs."""
 
 from dataclasses import dataclass
+from datetime import date, timedelta
 from functools import cache, reduce
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowsieve.functions.times import MICROS, MINUTE, utc_date
+from flowsieve.functions.times import DAY, MICROS, MINUTE
 from flowsieve.jobs.detection import DRIFT_LIMIT
-from flowsieve.model.autoencoder import Autoencoder
 from flowsieve.model.drift import median_score
 from flowsieve.model.scoring import flag
 from flowsieve.model.shards import sharded
 from flowsieve.model.store import Deployment, ModelStore
 from flowsieve.model.tuning import adapt, with_sigma_threshold
 from flowsieve.operators.feature_store import with_window_date
-from flowsieve.schemas import DATE, DOUBLE, FEATURE_KEY, FEATURES, INPUTS, INT, STRING, WINDOW_AND_PAIR, record
+from flowsieve.schemas import DATE, DOUBLE, FEATURES, INT, STRING, WINDOW_AND_PAIR, record
 from flowsieve.session import cached, in_parallel
 from flowsieve.sources.anomalies import AnomalyLog
 from flowsieve.sources.layouts import Layout
@@ -65,7 +64,7 @@ def start_scoring(
 def _assign_models(features: DataFrame, deployments: list[Deployment]) -> DataFrame:
     """Add ``model_name``. The first deployment also takes any window that none covers."""
     in_charge = F.lit(deployments[0].model_name)
-    for name, from_micros in deployments[1:]:
+    for name, from_micros, _ in deployments[1:]:
         covered = F.lit(True) if from_micros is None else F.unix_micros("window_start") >= from_micros
         in_charge = F.when(covered, name).otherwise(in_charge)
     return features.withColumn("model_name", in_charge)
@@ -80,12 +79,6 @@ class RetrainingPolicy:
     min_rows: int = 50
 
 
-def with_usual_score(model: Autoencoder, features: DataFrame) -> Autoencoder:
-    """The model with its median score on ``features`` recorded, as the level that drift is measured against."""
-    median = median_score(features, model)
-    return model if median is None else model.updated({"usual_score": np.array([median])})
-
-
 def start_serve_and_retrain(
     messages: DataFrame,
     store: ModelStore,
@@ -97,7 +90,7 @@ def start_serve_and_retrain(
 ) -> StreamJob:
     """``start_scoring``, with a second query that follows the scores and deploys a new model on drift.
 
-    Retraining therefore never holds up scoring. Only a model saved ``with_usual_score`` is watched.
+    Retraining therefore never holds up scoring. Only a deployment with a ``usual_score`` is watched.
     """
     scores = AppendTable.create(messages.sparkSession, f"{output_root}/scores", SCORES)
 
@@ -113,23 +106,24 @@ def start_serve_and_retrain(
 
 
 def _retrain_if_drifted(scores: AppendTable, store: ModelStore, policy: RetrainingPolicy, until_micros: int) -> None:
-    in_service = store.deployments()[-1].model_name
-    model = store.load(in_service)
-    if "usual_score" not in model.tensors:
+    in_service = store.deployments()[-1]
+    if in_service.usual_score is None:
         return
-    since = f"timestamp_micros({until_micros - policy.lookback_seconds * MICROS})"
-    recent = scores.read().where(
-        (F.col("window_date") >= utc_date(since))
-        & F.expr(f"window_start >= {since} AND window_start < timestamp_micros({until_micros}) AND score IS NOT NULL")
-        & (F.col("model_name") == in_service)
+    since_micros = until_micros - policy.lookback_seconds * MICROS
+    days = range(since_micros // (DAY * MICROS), until_micros // (DAY * MICROS) + 1)
+    recent = (
+        scores.read(date(1970, 1, 1) + timedelta(day) for day in days)
+        .where(f"window_start >= timestamp_micros({since_micros}) AND window_start < timestamp_micros({until_micros})")
+        .where(F.col("score").isNotNull() & (F.col("model_name") == in_service.model_name))
     )
-    high = F.col("score") > policy.drift_limit * float(model.tensors["usual_score"][0])
-    rows, high_rows, ordinary_rows = recent.select(F.count("*"), F.count_if(high), F.expr("count_if(is_anomaly = 0)")).first()
-    if 2 * high_rows <= rows or ordinary_rows < max(policy.min_rows, 2):
+    high = F.count_if(F.col("score") > policy.drift_limit * in_service.usual_score)
+    rows, high_rows, unflagged_rows = recent.select(F.count("*"), high, F.expr("count_if(is_anomaly = 0)")).first()
+    if 2 * high_rows <= rows or unflagged_rows < max(policy.min_rows, 2):
         return
+    # The name depends only on the batch, so a retry finds the model that its first attempt saved.
     name = f"retrained-{until_micros // MICROS}"
     if name not in store.names():
+        model = store.load(in_service.model_name)
         with sharded(recent.where("is_anomaly = 0"), model.ranges) as shards:
-            adapted = with_sigma_threshold(shards, adapt(shards, model))
-        store.save(name, with_usual_score(adapted, recent.select(*FEATURE_KEY, *INPUTS)))
-    store.deploy(name, until_micros)
+            store.save(name, with_sigma_threshold(shards, adapt(shards, model)))
+    store.deploy(name, until_micros, median_score(recent, store.load(name)))

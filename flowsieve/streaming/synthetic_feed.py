@@ -1,0 +1,22 @@
+"""A steady feed of synthetic flows, to put the streaming jobs under load."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from flowsieve.functions.times import MINUTE
+from flowsieve.jobs.publish import publish_flows
+from flowsieve.operators.synthetic import TrafficProfile, synthetic_flows
+from flowsieve.streaming.runtime import StreamJob, StreamSettings
+
+
+def start_synthetic_feed(
+    spark: SparkSession, topic: str, sessions_per_minute: int, profile: TrafficProfile, settings: StreamSettings
+) -> StreamJob:
+    """Publish the flows of new sessions, at a fixed rate, until the job is stopped."""
+    # The rate source counts in whole rows per second, so it ticks sixty times per session.
+    ticks = spark.readStream.format("rate").option("rowsPerSecond", sessions_per_minute).load()
+    sessions = ticks.where(f"value % {MINUTE} = 0").selectExpr("value AS session_id", "timestamp AS session_start")
+
+    def publish(started: DataFrame, load_id: str) -> None:
+        publish_flows(synthetic_flows(started, profile), topic, segment=load_id)
+
+    return settings.for_each_load(sessions, "synthetic-feed", publish)

@@ -1,5 +1,7 @@
 """Compare query results as unordered bags of rows, with a tolerance for floating-point numbers."""
 
+import contextlib
+import io
 import math
 from collections.abc import Iterable, Sequence
 
@@ -65,3 +67,9 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
     found = rows_of(frame)
     assert all(row[name] is not None for row in found for name in left_out)
     assert_same_rows([tuple(row[name] for name in names) for row in found], expected)
+
+
+def physical_plan(frame: DataFrame, mode: str = "simple") -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        frame.explain(mode)
+    return printed.getvalue()
