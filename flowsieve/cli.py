@@ -112,7 +112,7 @@ def export_latest(spark: SparkSession, features_table: str, output_table: str):
 @command
 def load_online_store(spark: SparkSession, features_table: str, store: str):
     """Fill the online feature store from a feature table."""
-    online_store.load_online_store(read_rows(spark, features_table), store)
+    online_store.OnlineStore.load(read_rows(spark, features_table), store)
 
 
 @command

@@ -11,11 +11,11 @@ from flowsieve.operators.quality import deduplicate
 from flowsieve.schemas import FLOW, LONG, TIMESTAMP
 from flowsieve.session import cached, in_parallel
 from flowsieve.sources.dead_letters import DeadLetters
-from flowsieve.sources.layouts import ANOMALIES, FEATURE_ROWS, LOGS, by_ingest_date
+from flowsieve.sources.layouts import ANOMALIES, FEATURE_ROWS, LOGS, by_day
 from flowsieve.sources.tables import AppendTable, SnapshotTable
 from flowsieve.streaming.runtime import UNTIL_CAUGHT_UP, StreamSettings
 
-DISTINCT_FLOWS = by_ingest_date({**FLOW, "publish_time": TIMESTAMP, "copies": LONG}, "subscriber_id")
+DISTINCT_FLOWS = by_day("ingest_date", {**FLOW, "publish_time": TIMESTAMP, "copies": LONG}, "subscriber_id")
 
 
 class Warehouse(NamedTuple):
@@ -34,7 +34,8 @@ def load_history(warehouse: Warehouse, log: DataFrame, features: DataFrame) -> N
     """Bulk-load flows and feature rows, clustered by destination and subscriber within each ingestion day."""
     flows = LOGS.cluster(log).withColumn("duration", flow_duration())
     feature_rows = FEATURE_ROWS.cluster(features.withColumn("ingest_date", utc_date("processing_time")))
-    in_parallel(log.sparkSession, [lambda: warehouse.logs.append(flows), lambda: warehouse.features.append(feature_rows)])
+    loads = [lambda: warehouse.logs.append(flows), lambda: warehouse.features.append(feature_rows)]
+    in_parallel(log.sparkSession, loads)
 
 
 def wire_records(flows: DataFrame) -> DataFrame:

@@ -6,26 +6,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flowsieve.functions.times import MINUTE
 from flowsieve.model.autoencoder import Autoencoder
-from flowsieve.model.drift import is_recent
 from flowsieve.model.scaling import InputRanges, input_vectors
 from flowsieve.model.scoring import exceeds, flag, score
 from flowsieve.model.shards import sharded
 from flowsieve.model.store import ModelStore
 from flowsieve.model.training import TrainingSettings, epochs_for_steps, train
 from flowsieve.model.tuning import adapt, summarize_scores, with_sigma_threshold
-from flowsieve.operators.feature_store import complete_by_day, with_window_date
+from flowsieve.operators.feature_store import complete_by_day, is_recent, with_window_date
 from flowsieve.operators.features import stamp_processing_time, window_features, with_window_end
 from flowsieve.operators.ordering import medians
-from flowsieve.schemas import DATE, FEATURE_KEY, INPUTS, record
+from flowsieve.schemas import FEATURE_KEY, INPUTS
 from flowsieve.session import in_parallel, materialize
 from flowsieve.sources.anomalies import AnomalyLog, AnomalySnapshot
 from flowsieve.sources.files import read_feature_files, write_feature_files
-from flowsieve.sources.layouts import FEATURE_RECORD, Layout
+from flowsieve.sources.layouts import FEATURE_RECORD, by_day
 from flowsieve.sources.tables import SnapshotTable
 
 DRIFT_LIMIT = 1.5
 
-FEATURES_BY_DAY = Layout(record({**FEATURE_RECORD, "window_date": DATE}), "window_date")
+FEATURES_BY_DAY = by_day("window_date", FEATURE_RECORD, "subscriber_id")
 
 
 def load_model_inputs(spark: SparkSession, pattern: str, set_aside_folder: str) -> DataFrame:
@@ -77,7 +76,9 @@ def detect_anomalies(
     return flagged, model
 
 
-def flag_history(history: DataFrame, model: Autoencoder, anomalies_table: str, window_seconds: int = MINUTE) -> DataFrame:
+def flag_history(
+    history: DataFrame, model: Autoencoder, anomalies_table: str, window_seconds: int = MINUTE
+) -> DataFrame:
     """Append the stored feature rows that a saved model flags. Returns all rows, scored."""
     flagged = flag(with_window_end(history.drop("window_end"), window_seconds), model)
     AnomalyLog(history.sparkSession, anomalies_table).append(flagged)

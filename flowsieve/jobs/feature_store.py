@@ -7,15 +7,12 @@ from flowsieve.functions.values import is_complete
 from flowsieve.operators.feature_store import RERUN_ORDER, newest_per_pair, with_window_date
 from flowsieve.operators.sketches import daily_contact_summaries
 from flowsieve.schemas import BINARY, DATE, FEATURE_KEY, INT, KEYED_FEATURES, LONG, PAIR, STRING, TIMESTAMP, record
-from flowsieve.sources.layouts import Layout
+from flowsieve.sources.layouts import Layout, by_day
 from flowsieve.sources.tables import SnapshotTable
 
 BUCKETS = 16
 
-BY_WINDOW = Layout(
-    record({"feature_id": LONG, **KEYED_FEATURES, "processing_time": TIMESTAMP, "window_date": DATE}, ["window_date"]),
-    "window_date",
-)
+BY_WINDOW = by_day("window_date", {"feature_id": LONG, **KEYED_FEATURES, "processing_time": TIMESTAMP})
 LATEST_BY_PAIR = Layout(record({"feature_id": LONG, **KEYED_FEATURES, "bucket": INT}), "bucket")
 CONTACT_SUMMARIES = Layout(
     record({"dst_ip": STRING, "flows": LONG, "sources": BINARY, "subscribers": BINARY, "ingest_date": DATE}),
@@ -39,7 +36,7 @@ def merge_features(load: DataFrame, path: str) -> SnapshotTable:
 def export_latest(history: DataFrame, path: str) -> SnapshotTable:
     """Replace the snapshot that holds each pair's newest complete feature row."""
     table = SnapshotTable.create(history.sparkSession, path, LATEST_BY_PAIR)
-    table.replace(with_bucket(newest_per_pair(history.where(is_complete()))).hint("rebalance", "bucket"))
+    table.replace(with_bucket(newest_per_pair(history.where(is_complete()))))
     return table
 
 

@@ -13,7 +13,9 @@ def publish_flows(flows: DataFrame, topic: str, segment: str | None = None) -> N
     FolderTopic(flows.sparkSession, topic).publish(as_messages(flows, encode_flow(), F.current_timestamp()), segment)
 
 
-def publish_synthetic_flows(sessions: DataFrame, profile: TrafficProfile, topic: str, segment: str | None = None) -> None:
+def publish_synthetic_flows(
+    sessions: DataFrame, profile: TrafficProfile, topic: str, segment: str | None = None
+) -> None:
     """Publish the flows of synthetic sessions, each with the time at which it ends."""
     messages = as_messages(synthetic_flows(sessions, profile), encode_flow(fraction=False), F.col("end_time"))
     FolderTopic(sessions.sparkSession, topic).publish(messages, segment)

@@ -1,34 +1,21 @@
 """How far inputs and scores have moved from those of earlier days."""
 
 import math
-from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowsieve.functions.values import double_literal, is_complete
 from flowsieve.model.autoencoder import Autoencoder
 from flowsieve.model.scaling import input_values
 from flowsieve.model.scoring import exceeds, score
-from flowsieve.operators.feature_store import complete_by_day, window_dates
-from flowsieve.operators.ordering import MIDDLE, order_statistics, range_slices, running_sums
+from flowsieve.operators.feature_store import complete_by_day, in_baseline
+from flowsieve.operators.ordering import MIDDLE, SLICE, order_statistics, range_slices, running_sums
 from flowsieve.schemas import INPUTS
 
-BASELINE_DAYS = 7
-RECENT_DAYS = 3
 BINS = 10
 
 
-def in_baseline(dated: DataFrame, days: int = BASELINE_DAYS) -> Column:
-    """Whether a ``window_date`` is among the earliest ``days`` that occur in ``dated``."""
-    return F.expr(f"window_date <= DATE '{max(window_dates(dated)[:days], default=date.min)}'")
-
-
-def is_recent(dated: DataFrame, days: int = RECENT_DAYS) -> Column:
-    """Whether a ``window_date`` is among the latest ``days`` that occur in ``dated``."""
-    return F.expr(f"window_date >= DATE '{min(window_dates(dated)[-days:], default=date.max)}'")
-
-
 def median_score(features: DataFrame, model: Autoencoder) -> float | None:
     """The exact median score of the complete rows, the lower one of an even count; None without any."""
     scores = score(features.where(is_complete()), model)
@@ -81,7 +68,7 @@ def score_drift(features: DataFrame, model: Autoencoder) -> DataFrame:
     counts = score(dated, model).groupBy("score", "window_date").agg(F.count("*").alias("here"))
     sliced = range_slices(counts.withColumn("base_here", F.col("here") * in_baseline(dated).cast("int")), "score")
     with_base = running_sums(sliced, [], ["score", "window_date"], {"base": "base_here"})
-    tied = "OVER (PARTITION BY _slice, score)"
+    tied = f"OVER (PARTITION BY {SLICE}, score)"
     with_base = with_base.selectExpr("*", f"max(base) {tied} AS base_at", f"min(base - base_here) {tied} AS base_below")
     gap_at = "abs(own / own_total - base_at / base_total)"
     gap_below = "abs((own - here) / own_total - base_below / base_total)"

@@ -51,6 +51,7 @@ def quality_against_labels(features: DataFrame, labels: DataFrame, models: Mappi
         .agg(
             *[F.expr(f"sum({value}) AS {name}") for name, value in cells.items()],
             F.expr("sum(positives_here * (negatives - negatives_here / 2)) AS pairs_won"),
+            F.expr("double(sum(positives_here)) * sum(negatives_here) AS pairs"),
         )
     )
     every_model = small_frame(features.sparkSession, [(name,) for name in models], "model_name string")
@@ -59,7 +60,7 @@ def quality_against_labels(features: DataFrame, labels: DataFrame, models: Mappi
         *[f"coalesce({name}, 0) AS {name}" for name in cells],
         "try_divide(true_positives, true_positives + false_positives) AS flag_precision",
         "try_divide(true_positives, true_positives + false_negatives) AS flag_recall",
-        "try_divide(pairs_won, double(true_positives + false_negatives) * (false_positives + true_negatives)) AS roc_auc",
+        "try_divide(pairs_won, pairs) AS roc_auc",
     )
 
 

@@ -1,9 +1,8 @@
 """Reading a history of feature rows in which reruns may have written a window and pair more than once."""
 
 from collections.abc import Sequence
-from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowsieve.functions.times import MINUTE, period_number, seconds_between, utc_date
@@ -16,6 +15,9 @@ from flowsieve.schemas import FEATURE_KEY, INPUTS, PAIR
 RERUN_ORDER = ("processing_time", "feature_id")
 RECENCY = ("window_start", *RERUN_ORDER)
 
+BASELINE_DAYS = 7
+RECENT_DAYS = 3
+
 
 def current_rows(history: DataFrame) -> DataFrame:
     """One row per window and pair: that of the latest run."""
@@ -36,9 +38,19 @@ def complete_by_day(features: DataFrame) -> DataFrame:
     return with_window_date(features.where(is_complete()))
 
 
-def window_dates(dated: DataFrame) -> list[date]:
-    """The days that occur, in order."""
-    return sorted(row[0] for row in dated.select("window_date").distinct().collect())
+def in_baseline(dated: DataFrame, days: int = BASELINE_DAYS) -> Column:
+    """Whether a ``window_date`` is among the earliest ``days`` that occur in ``dated``."""
+    return _among_first_days(dated, F.asc("window_date"), days)
+
+
+def is_recent(dated: DataFrame, days: int = RECENT_DAYS) -> Column:
+    """Whether a ``window_date`` is among the latest ``days`` that occur in ``dated``."""
+    return _among_first_days(dated, F.desc("window_date"), days)
+
+
+def _among_first_days(dated: DataFrame, order: Column, days: int) -> Column:
+    first = dated.select("window_date").distinct().orderBy(order).limit(days).select(F.unix_date("window_date"))
+    return F.col("window_date").isin([F.date_from_unix_date(F.lit(day)) for (day,) in first.collect()])
 
 
 def daily_rollup(history: DataFrame) -> DataFrame:

@@ -72,7 +72,8 @@ def locate(flows: DataFrame, blocks: DataFrame, broadcast_limit: int = BROADCAST
 
     ``flows`` may be a stream.
     """
-    addressed = flows.withColumn("_octets", ipv4_octets("src_ip")).select("*", computed_once(_ip=ipv4_number("_octets")))
+    split = flows.withColumn("_octets", ipv4_octets("src_ip"))
+    addressed = split.select("*", computed_once(_ip=ipv4_number("_octets")))
     located = Lookup(disjoint_ranges(blocks), broadcast_limit).attach(
         addressed.withColumn("cell", F.shiftright("_ip", CELL_BITS)),
         ["cell"],

@@ -37,7 +37,9 @@ class Lookup:
         row_bytes = " + ".join([f"{16 * len(rows.columns)}L", *widths])
         self.is_small = self.rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= limit
 
-    def attach(self, rows: DataFrame, keys: Sequence[str], how: str = "inner", where: Column | None = None) -> DataFrame:
+    def attach(
+        self, rows: DataFrame, keys: Sequence[str], how: str = "inner", where: Column | None = None
+    ) -> DataFrame:
         """``join_on`` with this table as the right side of an inner, left or semi join."""
         if self.is_small:
             return join_on(rows, F.broadcast(self.rows), keys, how, where)

@@ -24,7 +24,7 @@ def latest(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataF
     """For each key, the whole row with the greatest ``version``. Copies are thinned out before the shuffle."""
     others = [name for name in rows.columns if name not in key]
     newest = F.expr(f"max_by(struct({', '.join(others)}), struct({', '.join(version)})) AS _row")
-    return rows.groupBy(*key).agg(newest).selectExpr(*[name if name in key else f"_row.{name}" for name in rows.columns])
+    return rows.groupBy(*key).agg(newest).selectExpr(*key, "_row.*").selectExpr(*rows.columns)
 
 
 def range_slices(rows: DataFrame, *order: str) -> DataFrame:

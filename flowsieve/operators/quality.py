@@ -82,12 +82,8 @@ def lateness_cost(flows: DataFrame, seconds: int = 120, allowances: Sequence[int
         .groupBy("window")
         .agg(*[F.expr(f"min(reached_at) FILTER (WHERE allowed = {a}) AS closed_{a}") for a in allowances])
     )
-    groups = (
-        Lookup(closings)
-        .attach(timed, ["window"])
-        .groupBy("window", *PAIR)
-        .agg(F.count("*").alias("flows"), *[F.expr(f"count_if(delivered_at > closed_{a}) AS late_{a}") for a in allowances])
-    )
+    late = [F.expr(f"count_if(delivered_at > closed_{a}) AS late_{a}") for a in allowances]
+    groups = Lookup(closings).attach(timed, ["window"]).groupBy("window", *PAIR).agg(F.count("*").alias("flows"), *late)
     costs = [
         f"""struct({a} AS allowed_seconds, coalesce(sum(flows), 0) AS flows, coalesce(sum(late_{a}), 0) AS late_flows,
                    count_if(late_{a} > 0) AS groups_hit, count_if(late_{a} = flows) AS groups_lost)"""
@@ -101,4 +97,5 @@ def _first_delivery_from_tick(due: DataFrame, timed: DataFrame) -> DataFrame:
     firsts = timed.groupBy("tick").agg(F.min("delivered_at").alias("delivered_at"))
     # One row per tick and per window: this grows with the time covered, not with the traffic.
     timeline = firsts.unionByName(due, allowMissingColumns=True)
-    return timeline.selectExpr("*", "min(delivered_at) OVER (ORDER BY tick DESC) AS reached_at").where("window IS NOT NULL")
+    reached = timeline.selectExpr("*", "min(delivered_at) OVER (ORDER BY tick DESC) AS reached_at")
+    return reached.where("window IS NOT NULL")

@@ -130,13 +130,13 @@ def sessions(flows: DataFrame, gap_seconds: int = 60) -> DataFrame:
     Flows that start within one gap-long slot always share a session. So the sessions are found on one row
     per pair and slot, however many flows the pair has, and the source addresses are then joined to them.
     """
-    totals = [F.expr(f"sum({name}) AS {name}") for name in ("flows", "tx_bytes", "rx_bytes")]
+    totals = ("flows", "tx_bytes", "rx_bytes")
     bounds = [F.min("start_time").alias("start_time"), F.max("end_time").alias("end_time")]
     by_source = (
         flows.where("end_time >= start_time")
         .withColumns({"slot": period_number("start_time", gap_seconds), "flows": F.lit(1)})
         .groupBy(*PAIR, "slot", "src_ip")
-        .agg(*bounds, *totals)
+        .agg(*bounds, *[F.sum(name).alias(name) for name in totals])
     )
     in_order = "PARTITION BY subscriber_id, dst_ip ORDER BY slot ROWS BETWEEN UNBOUNDED PRECEDING AND"
     idle = f"unix_micros(start_time) - unix_micros(max(end_time) OVER ({in_order} 1 PRECEDING))"
@@ -148,7 +148,7 @@ def sessions(flows: DataFrame, gap_seconds: int = 60) -> DataFrame:
     )
     summed = DistinctAggregation(
         counted={"unique_ips": "src_ip"},
-        measures={"session_end": ("max", "end_time")} | {name: ("sum", name) for name in ("flows", "tx_bytes", "rx_bytes")},
+        measures={"session_end": ("max", "end_time")} | {name: ("sum", name) for name in totals},
     )
     found = summed(join_on(by_source, slots, [*PAIR, "slot"]), [*PAIR, "session_start"])
     return found.select(*PAIR, "session_start", "session_end", "flows", "unique_ips", "tx_bytes", "rx_bytes")

@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from flowsieve.jobs.feature_store import export_latest
-from flowsieve.model.drift import in_baseline
 from flowsieve.model.scaling import InputRanges, normalize
 from flowsieve.model.store import ModelStore
-from flowsieve.operators.feature_store import complete_by_day, daily_rollup, features_as_of
+from flowsieve.operators.feature_store import complete_by_day, daily_rollup, features_as_of, in_baseline
 from flowsieve.plans import sql_parts as sql
 from flowsieve.schemas import FEATURES, INPUTS, PAIR
 from flowsieve.session import work_folder

@@ -1,59 +1,57 @@
 """The anomalies table, and the quarantine beside it for alerts that lack a required value."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from flowsieve.functions.times import format_wire_time, utc_date
 from flowsieve.session import cached, in_parallel
-from flowsieve.sources.layouts import ANOMALIES, ANOMALY_RECORD, QUARANTINE
+from flowsieve.sources.layouts import ANOMALY_RECORD, ANOMALY_REQUIRED, by_day
 from flowsieve.sources.tables import AppendTable, SnapshotTable
 
 
 def as_alerts(flagged: DataFrame) -> DataFrame:
-    """The rows with ``is_anomaly`` set, stamped with the wall-clock time, in the table's columns."""
+    """The rows with ``is_anomaly`` set, under the table's column names and stamped with the wall-clock time."""
     stamps = {
         "processing_time": format_wire_time("current_timestamp()"),
         "ingest_date": utc_date("current_timestamp()"),
+        "window_date": utc_date("window_start"),
     }
-    alerts = flagged.where("is_anomaly = 1").withColumnRenamed("num_records", "records").withColumns(stamps)
-    return QUARANTINE.conform(alerts)
+    return flagged.where("is_anomaly = 1").withColumnRenamed("num_records", "records").withColumns(stamps)
 
 
-class _Anomalies:
-    def __init__(self, kind: type[AppendTable | SnapshotTable], spark: SparkSession, path: str):
-        self.table = kind.create(spark, path, ANOMALIES)
-        self.quarantine = kind.create(spark, f"{path.rstrip('/')}_quarantine", QUARANTINE)
+class _Anomalies[Table: (AppendTable, SnapshotTable)]:
+    def __init__(self, spark: SparkSession, path: str, kind: type[Table], day: str):
+        self.table = kind.create(spark, path, by_day(day, ANOMALY_RECORD, *ANOMALY_REQUIRED))
+        self.quarantine = kind.create(spark, f"{self.table.root.path}_quarantine", by_day(day, ANOMALY_RECORD))
 
     def read(self) -> DataFrame:
         return self.table.read().select(*ANOMALY_RECORD)
 
-    def _store(self, flagged: DataFrame, write) -> None:
-        storable = ANOMALIES.has_required_values()
+    def _store(self, flagged: DataFrame, write: Callable[[Table, DataFrame], None]) -> None:
+        storable = self.table.layout.has_required_values()
         with cached(as_alerts(flagged)) as alerts:
-            in_parallel(
-                alerts.sparkSession,
-                [
-                    lambda: write(self.table, alerts.where(storable)),
-                    lambda: write(self.quarantine, alerts.where(~storable)),
-                ],
-            )
+            shares = [(self.table, alerts.where(storable)), (self.quarantine, alerts.where(~storable))]
+            in_parallel(alerts.sparkSession, [partial(write, table, rows) for table, rows in shares])
 
 
-class AnomalyLog(_Anomalies):
-    """Alerts as they were raised. The table is created if it is missing."""
+class AnomalyLog(_Anomalies[AppendTable]):
+    """Alerts, split by the day they were raised. The table is created if it is missing."""
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(AppendTable, spark, path)
+        super().__init__(spark, path, AppendTable, "ingest_date")
 
     def append(self, flagged: DataFrame, load_id: str | None = None) -> None:
         """Add the anomalous rows among flagged feature rows, once per ``load_id``."""
-        self._store(flagged, lambda table, alerts: table.append(alerts, load_id))
+        self._store(flagged, partial(AppendTable.append, load_id=load_id))
 
 
-class AnomalySnapshot(_Anomalies):
-    """The findings of the latest run over the history. The table is created if it is missing."""
+class AnomalySnapshot(_Anomalies[SnapshotTable]):
+    """The findings of the latest run over the history, split by window day. The table is created if it is missing."""
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(SnapshotTable, spark, path)
+        super().__init__(spark, path, SnapshotTable, "window_date")
 
     def replace(self, flagged: DataFrame) -> None:
         """Replace the earlier findings with the anomalous rows among flagged feature rows."""

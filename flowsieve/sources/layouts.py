@@ -48,7 +48,8 @@ class Layout:
         return rows.selectExpr(*columns)
 
     def has_required_values(self) -> Column:
-        return F.expr(" AND ".join(f"{field.name} IS NOT NULL" for field in self.schema if not field.nullable) or "true")
+        filled = [f"{field.name} IS NOT NULL" for field in self.schema if not field.nullable]
+        return F.expr(" AND ".join(filled) or "true")
 
     def cluster(self, rows: DataFrame) -> DataFrame:
         """Give each output file its own range of the sort order, so that a lookup skips most files.
@@ -82,14 +83,14 @@ ANOMALY_RECORD = {
     "score": DOUBLE,
     "processing_time": STRING,
 }
+ANOMALY_REQUIRED = ("processing_time", "subscriber_id", "dst_ip")
 
 
-def by_ingest_date(columns: dict, *required: str) -> Layout:
-    """A table split by the day its rows were loaded and ordered for lookups by destination."""
-    return Layout(record({**columns, "ingest_date": DATE}, ("ingest_date", *required)), "ingest_date")
+def by_day(day: str, columns: dict, *required: str) -> Layout:
+    """A table split by the date column ``day`` and ordered for lookups by destination."""
+    return Layout(record({**columns, day: DATE}, (day, *required)), day)
 
 
-LOGS = by_ingest_date(LOG_RECORD, "subscriber_id")
-FEATURE_ROWS = by_ingest_date(FEATURE_RECORD, "subscriber_id")
-ANOMALIES = by_ingest_date(ANOMALY_RECORD, "processing_time", "subscriber_id", "dst_ip")
-QUARANTINE = by_ingest_date(ANOMALY_RECORD)
+LOGS = by_day("ingest_date", LOG_RECORD, "subscriber_id")
+FEATURE_ROWS = by_day("ingest_date", FEATURE_RECORD, "subscriber_id")
+ANOMALIES = by_day("ingest_date", ANOMALY_RECORD, *ANOMALY_REQUIRED)

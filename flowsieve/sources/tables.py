@@ -125,8 +125,7 @@ class SnapshotTable(_Table):
         """
         touched = [row[0] for row in rows.select(self.layout.partition).distinct().collect()]
         if touched:
-            merged = latest(self.read(touched).unionByName(self.layout.conform(rows)), key, version)
-            self.replace_partitions(merged.hint("rebalance", self.layout.partition))
+            self.replace_partitions(latest(self.read(touched).union(self.layout.conform(rows)), key, version))
 
     def superseded_folders(self) -> list[str]:
         """Folders that the table no longer reads. A retention job may remove them while nothing writes."""
@@ -138,16 +137,23 @@ class SnapshotTable(_Table):
             if current.get(partition) != load
         ]
 
+    def snapshot_number(self) -> int:
+        """How many changes have been committed."""
+        return int(max((self.root / "_snapshots").names(), default=0))
+
+    def _snapshot_file(self, number: int) -> Location:
+        return self.root / "_snapshots" / f"{number:012d}"
+
     def _snapshot(self) -> tuple[int, dict[str, str]]:
-        names = (self.root / "_snapshots").names()
-        return (int(names[-1]), (self.root / "_snapshots" / names[-1]).read_json()) if names else (0, {})
+        number = self.snapshot_number()
+        return number, self._snapshot_file(number).read_json() if number else {}
 
     def _commit(self, rows: DataFrame, keep_others: bool) -> None:
         number, current = self._snapshot()
         load = f"load=v{number + 1}-{uuid.uuid4().hex}"
         self.layout.write(rows, (self.root / load).path)
         written = dict.fromkeys((self.root / load).names(), load)
-        (self.root / "_snapshots" / f"{number + 1:012d}").create_json(current | written if keep_others else written)
+        self._snapshot_file(number + 1).create_json(current | written if keep_others else written)
 
 
 def read_rows(spark: SparkSession, path: str) -> DataFrame:

@@ -78,7 +78,9 @@ def start_throttled_alerts(
             timeoutConf=GroupStateTimeout.EventTimeTimeout,
         )
         .selectExpr(
-            "* EXCEPT (start, alert)", "timestamp_seconds(start) AS window_start", "timestamp_seconds(alert) AS alert_start"
+            "* EXCEPT (start, alert)",
+            "timestamp_seconds(start) AS window_start",
+            "timestamp_seconds(alert) AS alert_start",
         )
     )
     return StreamJob.of(
@@ -87,7 +89,9 @@ def start_throttled_alerts(
     )
 
 
-def _throttle(quiet_seconds: int, _key: tuple, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+def _throttle(
+    quiet_seconds: int, _key: tuple, rows: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
     if state.hasTimedOut:
         state.remove()
         return

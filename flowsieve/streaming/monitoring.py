@@ -54,17 +54,24 @@ def ingest_health(messages: DataFrame, seconds: int = MINUTE, delay_seconds: int
 
 
 def destination_fan_in(
-    messages: DataFrame, seconds: int = WINDOW_SECONDS, every_seconds: int = MINUTE, min_sources: int = 10, delay_seconds: int = 0
+    messages: DataFrame,
+    seconds: int = WINDOW_SECONDS,
+    every_seconds: int = MINUTE,
+    min_sources: int = 10,
+    delay_seconds: int = 0,
 ) -> DataFrame:
     """Destinations reached from many addresses within a sliding window, whoever the subscribers are."""
     flows = keep_after_watermark(live_flows(messages, delay_seconds=delay_seconds), "dst_ip IS NOT NULL")
     counted = {"unique_ips": "src_ip", "unique_subscribers": "subscriber_id"}
     aggregate = DistinctAggregation(counted, {"num_records": ("count", "1")} | _byte_sums("tx_bytes"))
-    fan_in = aggregate(windowed(flows, seconds, every_seconds), ["window", "dst_ip"]).where(f"unique_ips >= {min_sources}")
-    return with_window_bounds(fan_in.selectExpr("window", "dst_ip", *counted, "num_records", *_as_bigint("tx_bytes")))
+    fan_in = aggregate(windowed(flows, seconds, every_seconds), ["window", "dst_ip"])
+    crowded = fan_in.where(f"unique_ips >= {min_sources}")
+    return with_window_bounds(crowded.selectExpr("window", "dst_ip", *counted, "num_records", *_as_bigint("tx_bytes")))
 
 
-def geo_traffic(messages: DataFrame, blocks: DataFrame, seconds: int = WINDOW_SECONDS, delay_seconds: int = 0) -> DataFrame:
+def geo_traffic(
+    messages: DataFrame, blocks: DataFrame, seconds: int = WINDOW_SECONDS, delay_seconds: int = 0
+) -> DataFrame:
     """Flows, subscribers and bytes per window and city of origin."""
     place, volumes = ("geo_country", "geo_city"), ("tx_bytes", "rx_bytes")
     flows = windowed(locate(live_flows(messages, delay_seconds=delay_seconds), blocks), seconds)

@@ -1,34 +1,69 @@
 """The online feature store: each pair's newest feature row, kept current from the live stream."""
 
-from pyspark.sql import DataFrame
+from typing import Self
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsieve.functions.times import MINUTE
 from flowsieve.jobs.feature_store import with_bucket
 from flowsieve.operators.feature_store import newest_per_pair
+from flowsieve.operators.ordering import latest
 from flowsieve.schemas import INT, KEYED_FEATURES, PAIR, STRING, record
 from flowsieve.sources.layouts import Layout
-from flowsieve.sources.tables import SnapshotTable
+from flowsieve.sources.tables import AppendTable, SnapshotTable
 from flowsieve.streaming.runtime import StreamJob, StreamSettings
 from flowsieve.streaming.windows import live_features
 
-ONLINE_STORE = Layout(record({**KEYED_FEATURES, "origin": STRING, "bucket": INT}), "bucket")
+_ROW = {**KEYED_FEATURES, "origin": STRING, "bucket": INT}
+STORED = Layout(record(_ROW), "bucket")
+WAITING = Layout(record({**_ROW, "after_snapshot": INT}), "after_snapshot")
 
 # The newer window wins; for one and the same window, the live row does.
 _VERSION = ("window_start", "origin = 'stream'")
 
+MERGE_SHARE = 0.1
+
+
+class OnlineStore:
+    """One row per pair, in a table that must exist.
+
+    Merging rewrites the table, which is too costly for a few rows in a large store. So updates wait beside it
+    until they amount to ``MERGE_SHARE`` of its rows. Readers see them at once either way.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.table = SnapshotTable.open(spark, path)
+        self._waiting = AppendTable.create(spark, f"{self.table.root.path}_waiting", WAITING)
+
+    @classmethod
+    def load(cls, history: DataFrame, path: str) -> Self:
+        """Fill the store with each pair's newest row of the feature history."""
+        newest = with_bucket(newest_per_pair(history)).withColumn("origin", F.lit("history"))
+        SnapshotTable.create(history.sparkSession, path, STORED).replace(newest)
+        return cls(history.sparkSession, path)
+
+    def read(self) -> DataFrame:
+        waiting = self._waiting_rows()
+        stored = self.table.read()
+        return latest(stored.union(waiting), ["bucket", *PAIR], _VERSION) if waiting.inputFiles() else stored
+
+    def upsert(self, features: DataFrame, load_id: str) -> None:
+        """Insert live feature rows, or replace stored ones that are no newer. Repeating it changes nothing."""
+        live = STORED.conform(with_bucket(features).withColumn("origin", F.lit("stream")))
+        updates = self._waiting_rows().union(live)
+        if updates.count() >= MERGE_SHARE * self.table.read().count():
+            self.table.upsert(updates, PAIR, _VERSION)
+        else:
+            self._waiting.append(live.withColumn("after_snapshot", F.lit(self.table.snapshot_number())), load_id)
 
-def load_online_store(history: DataFrame, path: str) -> SnapshotTable:
-    """Fill the store with each pair's newest row of the feature history."""
-    store = SnapshotTable.create(history.sparkSession, path, ONLINE_STORE)
-    store.replace(with_bucket(newest_per_pair(history)).withColumn("origin", F.lit("history")).hint("rebalance", "bucket"))
-    return store
+    def _waiting_rows(self) -> DataFrame:
+        return self._waiting.read([self.table.snapshot_number()]).drop("after_snapshot")
 
 
 def start_online_store(
     messages: DataFrame, path: str, settings: StreamSettings, window_seconds: int = MINUTE, delay_seconds: int = 0
 ) -> StreamJob:
-    """Upsert every closed window into a store that must exist. Applying a batch again changes nothing."""
-    store = SnapshotTable.open(messages.sparkSession, path)
-    updates = with_bucket(live_features(messages, window_seconds, delay_seconds)).withColumn("origin", F.lit("stream"))
-    return settings.for_each_load(updates, "online-store", lambda rows, _load_id: store.upsert(rows, PAIR, _VERSION))
+    """Upsert the features of every window into the store as the window closes."""
+    store = OnlineStore(messages.sparkSession, path)
+    return settings.for_each_load(live_features(messages, window_seconds, delay_seconds), "online-store", store.upsert)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
@@ -21,6 +22,9 @@ LARGE_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# A query copies the session's settings when it starts, so two must not override them at once.
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -79,7 +83,9 @@ class StreamSettings:
     trigger: Mapping[str, object] = field(default_factory=dict)
     conf: Mapping[str, str] = field(default_factory=LARGE_STATE.copy)
 
-    def to_files(self, rows: DataFrame, name: str, folder: str, file_format: str = "parquet", **options: str) -> StreamJob:
+    def to_files(
+        self, rows: DataFrame, name: str, folder: str, file_format: str = "parquet", **options: str
+    ) -> StreamJob:
         """Append a stream to a folder through Spark's exactly-once file sink."""
         return self._start(rows, name, rows.writeStream.format(file_format).options(path=folder, **options))
 
@@ -99,5 +105,5 @@ class StreamSettings:
         writer = writer.outputMode("append").option("checkpointLocation", f"{self.checkpoint_root}/{name}")
         if self.trigger:
             writer = writer.trigger(**self.trigger)
-        with overridden(rows.sparkSession, self.conf):
+        with _STARTING, overridden(rows.sparkSession, self.conf):
             return StreamJob((writer.start(),))

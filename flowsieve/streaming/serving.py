@@ -15,19 +15,17 @@ from flowsieve.model.shards import sharded
 from flowsieve.model.store import Deployment, ModelStore
 from flowsieve.model.tuning import adapt, with_sigma_threshold
 from flowsieve.operators.feature_store import with_window_date
-from flowsieve.schemas import DATE, DOUBLE, FEATURES, INT, STRING, WINDOW_AND_PAIR, record
+from flowsieve.schemas import DOUBLE, FEATURES, INT, STRING, WINDOW_AND_PAIR
 from flowsieve.session import cached, in_parallel
 from flowsieve.sources.anomalies import AnomalyLog
-from flowsieve.sources.layouts import Layout
+from flowsieve.sources.layouts import by_day
 from flowsieve.sources.tables import AppendTable
 from flowsieve.streaming.ingest import start_dead_letters
 from flowsieve.streaming.runtime import StreamJob, StreamSettings
 from flowsieve.streaming.windows import WINDOW_SECONDS, live_features
 
-SCORES = Layout(
-    record({**WINDOW_AND_PAIR, **FEATURES, "model_name": STRING, "score": DOUBLE, "is_anomaly": INT, "window_date": DATE}),
-    "window_date",
-    order=("window_start",),
+SCORES = by_day(
+    "window_date", {**WINDOW_AND_PAIR, **FEATURES, "model_name": STRING, "score": DOUBLE, "is_anomaly": INT}
 )
 
 
@@ -72,7 +70,10 @@ def _assign_models(features: DataFrame, deployments: list[Deployment]) -> DataFr
 
 @dataclass(frozen=True)
 class RetrainingPolicy:
-    """Retrain when, over the look-back, most of at least ``min_rows`` scores exceed the limit times the usual median."""
+    """Retrain when most scores of the look-back exceed ``drift_limit`` times the usual one.
+
+    There must be ``min_rows`` unflagged rows to learn from.
+    """
 
     drift_limit: float = DRIFT_LIMIT
     lookback_seconds: int = 30 * MINUTE

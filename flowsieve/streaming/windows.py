@@ -34,20 +34,24 @@ def keep_after_watermark(watermarked: DataFrame, condition: str) -> DataFrame:
     return watermarked.where(f"({condition}) OR event_time IS NULL")
 
 
-def live_flows(messages: DataFrame, time: str = "publish_time", delay_seconds: int = 0, shift_seconds: int = 0) -> DataFrame:
+def live_flows(
+    messages: DataFrame, time: str = "publish_time", delay_seconds: int = 0, shift_seconds: int = 0
+) -> DataFrame:
     """The valid flows, watermarked on ``event_time``. Heartbeats move the watermark too; rejects do not."""
     event_time = plus_seconds(f"if({IS_HEARTBEAT}, publish_time, {time})", shift_seconds)
     clocked = (
         parse_flows(messages)
         .where(f"reject_reason IS NULL OR {IS_HEARTBEAT}")
         .select(*FLOW, F.expr(f"NOT ({IS_HEARTBEAT}) AS is_flow"), event_time.alias("event_time"))
+        .withWatermark("event_time", f"{delay_seconds} seconds")
     )
-    return keep_after_watermark(clocked.withWatermark("event_time", f"{delay_seconds} seconds"), "is_flow").drop("is_flow")
+    return keep_after_watermark(clocked, "is_flow").drop("is_flow")
 
 
 def windowed(rows: DataFrame, seconds: int, every_seconds: int | None = None) -> DataFrame:
     """Add each epoch-aligned ``window`` that holds the row's ``event_time``; tumbling unless a step is given."""
-    return rows.withColumn("window", F.window("event_time", f"{seconds} seconds", f"{every_seconds or seconds} seconds"))
+    length, step = f"{seconds} seconds", f"{every_seconds or seconds} seconds"
+    return rows.withColumn("window", F.window("event_time", length, step))
 
 
 def with_window_bounds(rows: DataFrame) -> DataFrame:
@@ -60,10 +64,14 @@ def per_window_and_pair(flows: DataFrame, seconds: int, aggregate: Aggregation =
 
 
 def live_features(
-    messages: DataFrame, seconds: int = WINDOW_SECONDS, delay_seconds: int = 0, aggregate: Aggregation = aggregate_features
+    messages: DataFrame,
+    seconds: int = WINDOW_SECONDS,
+    delay_seconds: int = 0,
+    aggregate: Aggregation = aggregate_features,
 ) -> DataFrame:
     """Features per publish-time window, subscriber and destination."""
-    return with_window_bounds(per_window_and_pair(live_flows(messages, delay_seconds=delay_seconds), seconds, aggregate))
+    flows = live_flows(messages, delay_seconds=delay_seconds)
+    return with_window_bounds(per_window_and_pair(flows, seconds, aggregate))
 
 
 def end_time_features(
@@ -77,7 +85,9 @@ def end_time_features(
     return features.withColumns({bound: plus_seconds(bound, -shift) for bound in ("window_start", "window_end")})
 
 
-def deduplicated_features(messages: DataFrame, seconds: int = WINDOW_SECONDS, max_delay_seconds: int = HOUR) -> DataFrame:
+def deduplicated_features(
+    messages: DataFrame, seconds: int = WINDOW_SECONDS, max_delay_seconds: int = HOUR
+) -> DataFrame:
     """Features in which only the earliest delivery of each ``message_id`` counts.
 
     Messages must come in delivery order. Deliveries later than ``max_delay_seconds`` are discarded, which

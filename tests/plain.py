@@ -66,7 +66,9 @@ def tensors_of(tensor_rows: list[dict], model_name: str | None = None) -> dict[s
     return {row["tensor_name"]: np.reshape(row["weights"], row["dims"]) for row in chosen}
 
 
-def losses(tensors: dict, inputs: np.ndarray, noise=0.0, batch_statistics: bool = False) -> tuple[np.ndarray, np.ndarray]:
+def losses(
+    tensors: dict, inputs: np.ndarray, noise=0.0, batch_statistics: bool = False
+) -> tuple[np.ndarray, np.ndarray]:
     """Each row's mse and kl, layer by layer. Complex weights pass through, for exact numerical slopes."""
 
     def linear(layer, value):

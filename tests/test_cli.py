@@ -37,7 +37,9 @@ def test_from_archived_messages_to_a_deployed_model(spark, folder, run, capsys):
     run("archive-avro @avro @tables/logs @intake")
     run("replay-dead-letters @intake @tables/logs @replay")
     run("deduplicate-log @tables/logs @distinct")
-    assert (read_rows(spark, f"{folder}/tables/logs").count(), read_rows(spark, f"{folder}/distinct").count()) == (43, 42)
+    assert (
+        read_rows(spark, f"{folder}/tables/logs").count(), read_rows(spark, f"{folder}/distinct").count()
+    ) == (43, 42)
 
     run("backfill-avro @avro/*.avro @backfill")
     run("merge-features @backfill/aggregate @merged")

@@ -24,7 +24,9 @@ def test_times_before_the_epoch_fall_into_the_window_below(spark):
     assert tuples_of(found) == [(window, -1, date(1969, 12, 31), -1e-6, "1969-12-31T23:59:59.999999")]
 
 
-@pytest.mark.parametrize("text", ["2024-03-10T02:30:00.000001", "2024-11-03T01:30:00.500000", "0999-01-01T00:00:00.000000"])
+@pytest.mark.parametrize(
+    "text", ["2024-03-10T02:30:00.000001", "2024-11-03T01:30:00.500000", "0999-01-01T00:00:00.000000"]
+)
 def test_wire_times_survive_parsing_and_formatting_across_clock_changes(spark, text):
     parsed = spark.range(1).select(times.parse_wire_time(f"'{text}'").alias("t"))
     expected = (datetime.fromisoformat(text).replace(tzinfo=UTC), text)

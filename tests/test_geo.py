@@ -18,11 +18,15 @@ def test_every_address_gets_its_narrowest_block(spark, broadcast_limit):
     chance = random.Random(0)
     firsts = [chance.randrange(-50, 60_000) for _ in range(150)]
     spans = [(first, first + chance.choice([0, 1, 255, 256, 4_096, 20_001])) for first in firsts]
-    blocks = [block(n, *span) for n, span in enumerate([*spans, *spans[:9], (70_000, 2**24), (2**32 - 3, 2**40), (9, 3)])]
+    blocks = [
+        block(n, *span) for n, span in enumerate([*spans, *spans[:9], (70_000, 2**24), (2**32 - 3, 2**40), (9, 3)])
+    ]
     edges = {row[end] + step for row in blocks for end in ("first_ip", "last_ip") for step in (-1, 0, 1)}
     expected = []
     for number in (number for number in edges | set(range(0, 100_000, 512)) if 0 <= number < 2**32):
-        holders = [(b["last_ip"] - b["first_ip"], b["block_id"]) for b in blocks if b["first_ip"] <= number <= b["last_ip"]]
+        holders = [
+            (b["last_ip"] - b["first_ip"], b["block_id"]) for b in blocks if b["first_ip"] <= number <= b["last_ip"]
+        ]
         expected.append((str(ipaddress.IPv4Address(number)), min(holders)[1] if holders else None))
     expected += [(None, None), ("0.0.0.01", None), expected[0]]
     flows = frame(spark, [flow(src_ip=address) for address, _ in expected], FLOW_LOG)

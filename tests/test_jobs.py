@@ -84,7 +84,9 @@ def test_each_dead_letter_is_replayed_once(spark, folder):
         intake.keep(parse_flows(frame(spark, [message(0, body) for body in bodies], MESSAGE)))
         archive.replay_dead_letters(spark, f"{folder}/intake", f"{folder}/logs", f"{folder}/replay")
         assert tuples_of(logs.read(), "end_time") == [(at(2),)] * recovered
-    assert tuples_of(DeadLetters(spark, f"{folder}/replay").read(), "reject_reason", "payload") == [("bad_time", hopeless)]
+    assert tuples_of(
+        DeadLetters(spark, f"{folder}/replay").read(), "reject_reason", "payload"
+    ) == [("bad_time", hopeless)]
 
 
 def test_a_rerun_of_historical_detection_replaces_its_rows(spark, folder):
@@ -101,7 +103,9 @@ def test_the_model_job_saves_its_model_losses_and_alerts(spark, folder):
     rows = [feature_row(n, level=100 + n) for n in range(80)]
     rows += [feature_row(80, level=9e4), feature_row(81, level=9e4, dst_ip=None), feature_row(82, min_duration=None)]
     write_feature_files(frame(spark, rows, FEATURE_HISTORY), f"{folder}/in")
-    scored, model = detection.detect_anomalies(spark, f"{folder}/in", f"{folder}/models", f"{folder}/anomalies", epochs=30)
+    scored, model = detection.detect_anomalies(
+        spark, f"{folder}/in", f"{folder}/models", f"{folder}/anomalies", epochs=30
+    )
     verdicts = dict(tuples_of(scored, "feature_id", "is_anomaly"))
     assert verdicts == dict.fromkeys(range(80), 0) | {80: 1, 81: 1, 82: None}
     store, log = ModelStore(spark, f"{folder}/models"), AnomalyLog(spark, f"{folder}/anomalies")
@@ -111,7 +115,9 @@ def test_the_model_job_saves_its_model_losses_and_alerts(spark, folder):
 
 
 def test_incomplete_rows_are_set_aside_from_the_model_inputs(spark, folder):
-    write_feature_files(frame(spark, [feature_row(1), feature_row(2, avg_duration=float("inf"))], FEATURE_HISTORY), f"{folder}/in")
+    write_feature_files(
+        frame(spark, [feature_row(1), feature_row(2, avg_duration=float("inf"))], FEATURE_HISTORY), f"{folder}/in"
+    )
     (usable,) = rows_of(detection.load_model_inputs(spark, f"{folder}/in", f"{folder}/aside"))
     assert usable["inputs"] == [50, 200, 100, 50, 200, 100, 1, 9, 5]
     assert tuples_of(read_feature_files(spark, f"{folder}/aside"), "feature_id") == [(2,)]

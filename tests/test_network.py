@@ -53,7 +53,9 @@ def test_only_training_moves_the_running_statistics():
         assert after[f"enc_norm.{name}"] == pytest.approx(0.9 * before[f"enc_norm.{name}"] + 0.1 * moment)
 
 
-@pytest.mark.parametrize("rows, sizes", [(2, [2]), (64, [64]), (65, [33, 32]), (128, [64, 64]), (200, [64, 64, 36, 36])])
+@pytest.mark.parametrize(
+    "rows, sizes", [(2, [2]), (64, [64]), (65, [33, 32]), (128, [64, 64]), (200, [64, 64, 36, 36])]
+)
 def test_batches_cover_every_row_and_none_is_tiny(rows, sizes):
     batches = [range(rows)[batch] for batch in batch_slices(rows)]
     assert list(map(len, batches)) == sizes and [row for batch in batches for row in batch] == list(range(rows))

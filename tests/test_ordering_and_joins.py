@@ -19,7 +19,9 @@ def many_partitions(spark):
 
 
 def test_latest_keeps_the_whole_winning_row_with_its_nulls(spark):
-    rows = small_frame(spark, [(None, 1, 9, 1.0), (None, 2, 1, 2.0), (None, 2, 2, None)], "k int, a int, b int, v double")
+    rows = small_frame(
+        spark, [(None, 1, 9, 1.0), (None, 2, 1, 2.0), (None, 2, 2, None)], "k int, a int, b int, v double"
+    )
     assert tuples_of(latest(rows, ["k"], ["a", "b"])) == [(None, 2, 2, None)]
 
 
@@ -27,7 +29,9 @@ def test_running_sums_continue_across_slices(spark, many_partitions):
     chance = random.Random(0)
     weights = {"big": [chance.randrange(9) for _ in range(3_000)], "small": [4]}
     rows = [(group, place, weight) for group, values in weights.items() for place, weight in enumerate(values)]
-    sliced = range_slices(small_frame(spark, chance.sample(rows, len(rows)), "g string, place int, w long"), "g", "place")
+    sliced = range_slices(
+        small_frame(spark, chance.sample(rows, len(rows)), "g string, place int, w long"), "g", "place"
+    )
     assert sliced.select(SLICE).distinct().count() == 8
     assert_same_rows(
         tuples_of(running_sums(sliced, ["g"], ["place"], {"so_far": "w"}), "g", "place", "so_far", "so_far_total"),
@@ -65,9 +69,13 @@ def test_a_lookup_is_broadcast_only_while_it_is_small(spark, limit, join):
 @pytest.mark.parametrize("single_task_edges", [0, 40, 100_000])
 def test_components_follow_long_chains_and_busy_hubs(spark, single_task_edges):
     chain, spokes = [f"chain{n:03d}" for n in range(120)], [f"spoke{n}" for n in range(60)]
-    edges = [*zip(chain, chain[1:], strict=False), *((spoke, "hub") for spoke in spokes), ("", "é"), ("é", ""), ("z", "z")]
+    edges = [
+        *zip(chain, chain[1:], strict=False), *((spoke, "hub") for spoke in spokes), ("", "é"), ("é", ""), ("z", "z")
+    ]
     members = {}
-    for node, component in tuples_of(connected_components(small_frame(spark, edges, "a string, b string"), single_task_edges)):
+    for node, component in tuples_of(
+        connected_components(small_frame(spark, edges, "a string, b string"), single_task_edges)
+    ):
         members.setdefault(component, []).append(node)
     assert all(component in nodes for component, nodes in members.items())
     assert sorted(map(sorted, members.values())) == [["", "é"], chain, sorted(["hub", *spokes])]

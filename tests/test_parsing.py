@@ -39,7 +39,11 @@ CASES = {
     "bad_utf8": [b"\xff", SOUND.replace(b"s1", b"s\xc3"), SOUND.replace(b"s1", b"\xed\xa0\x80"), b"\xc0\xaf"],
     "bad_json": [
         *(b"", b"  ", b"null", b"7", b'"text"', b'""', b"[]", SOUND[:-1], b"[" + SOUND + b"]"),
-        *(SOUND + tail for tail in (b"x", b",", b",0]", b"]}", SOUND, b"," + SOUND, b',{"subscriberId":""}]}', b"\x00")),
+        *(
+            SOUND + tail for tail in (
+                b"x", b",", b",0]", b"]}", SOUND, b"," + SOUND, b',{"subscriberId":""}]}', b"\x00"
+            )
+        ),
         b"\xef\xbb\xbf" + SOUND,
         SOUND.replace(b'"', b"'"),
         SOUND.replace(b"s1", b"s\t1"),

@@ -25,7 +25,8 @@ def test_features_read_only_what_they_need_and_combine_before_both_shuffles(spar
 
 
 def test_filtering_on_the_verdict_does_not_repeat_the_parse(spark, sample_dir):
-    plan = physical_plan(records.parse_flows(spark, sample_dir))
+    with overridden(spark, {"spark.sql.debug.maxToStringFields": "1000"}):
+        plan = physical_plan(records.parse_flows(spark, sample_dir))
     assert [plan.count(call) for call in ("from_json(", "jsonObjectKeys(", "split(", "RLIKE(")] == [1, 1, 1, 3]
 
 

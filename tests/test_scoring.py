@@ -50,12 +50,17 @@ def test_sampled_scores_decode_a_standard_normal_draw(spark, data_dir):
     assert not by_id
     assert z == pytest.approx(mu + np.exp(log_var / 2) * eps)
     assert sampled == pytest.approx(np.add(*plain.losses(tensors, inputs, eps[:, None])))
-    assert abs(eps.mean()) < 5 * slack and abs(np.corrcoef(eps, mu)[0, 1]) < 5 * slack and abs(eps.var() - 1) < 8 * slack
+    assert abs(eps.mean()) < 5 * slack and abs(np.corrcoef(eps, mu)[0, 1]) < 5 * slack
+    assert abs(eps.var() - 1) < 8 * slack
 
 
 @pytest.mark.parametrize(
     "scores, passes",
-    [([], []), ([1.0], []), ([1.0, 2.0, 3.0], [(3, 0)]), ([0.1] * 30 + [90.0], [(31, 1), (30, 0)]), ([0.7] * 3, [(3, 0)])],
+    [
+        ([], []), ([1.0], []), ([1.0, 2.0, 3.0], [(3, 0)]), (
+            [0.1] * 30 + [90.0], [(31, 1), (30, 0)]
+        ), ([0.7] * 3, [(3, 0)])
+    ],
 )
 def test_clipping_stops_at_the_first_pass_that_removes_nothing(spark, scores, passes):
     found = sigma_clipping(small_frame(spark, [(value,) for value in scores], "score double"))

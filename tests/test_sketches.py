@@ -24,12 +24,17 @@ def test_distinct_contacts_per_day_and_week(spark, data_dir):
         today = [row for row in week if row["ingest_date"] == day]
         counted = [(today, "src_ip"), (week, "src_ip"), (week, "subscriber_id")]
         assert flows == len(today)
-        assert estimates == pytest.approx([len({row[name] for row in rows} - {None}) for rows, name in counted], rel=0.05)
+        assert estimates == pytest.approx(
+            [len({row[name] for row in rows} - {None}) for rows, name in counted], rel=0.05
+        )
 
 
 def test_a_summary_stays_small_however_many_sources_a_destination_has(spark):
     log = spark.range(600_000).selectExpr(
-        "'busy' AS dst_ip", "date_from_unix_date(int(id % 2)) AS ingest_date", "string(id) AS src_ip", "'' AS subscriber_id"
+        "'busy' AS dst_ip",
+        "date_from_unix_date(int(id % 2)) AS ingest_date",
+        "string(id) AS src_ip",
+        "'' AS subscriber_id",
     )
     summaries = sketches.daily_contact_summaries(log)
     assert all(len(row["sources"]) < 17_000 for row in rows_of(summaries))

@@ -162,7 +162,9 @@ def test_a_named_segment_is_published_once(spark, folder):
 
 def test_kafka_records_become_messages_with_distinct_ids(spark):
     records = [(0, 1, b"a", at(5)), (1, 0, b"b", at(6)), (1, 1, None, at(7))]
-    messages = from_kafka_records(small_frame(spark, records, "partition int, offset long, value binary, timestamp timestamp"))
+    messages = from_kafka_records(
+        small_frame(spark, records, "partition int, offset long, value binary, timestamp timestamp")
+    )
     assert messages.dtypes == frame(spark, [], MESSAGE).dtypes
     assert len(set(tuples_of(messages, "message_id"))) == 3
     assert tuples_of(messages, "payload", "publish_time") == [record[2:] for record in records]

@@ -64,8 +64,12 @@ def test_a_window_is_emitted_once_when_a_valid_flow_passes_its_end(rig):
 
 def test_estimated_features_keep_their_sketches_across_a_restart(rig):
     features = windows.live_features(rig.messages, aggregate=aggregate_estimated_features)
-    first, second = ([message(1, src_ip=f"source {n}") for n in sources] for sources in (range(2_000), range(1_000, 3_000)))
-    found = tuples_of(rig.output(features, first, [*second, CLOSING_HEARTBEAT]), "unique_ips", "unique_ports", "num_records")
+    first, second = (
+        [message(1, src_ip=f"source {n}") for n in sources] for sources in (range(2_000), range(1_000, 3_000))
+    )
+    found = tuples_of(
+        rig.output(features, first, [*second, CLOSING_HEARTBEAT]), "unique_ips", "unique_ports", "num_records"
+    )
     assert found == [(pytest.approx(3_000, rel=0.06), 1, 4_000)]
 
 
@@ -76,7 +80,9 @@ def test_end_time_windows_wait_for_slow_senders_and_accept_ancient_clocks_at_fir
     ancient = -60 * 365 * 86_400
     segments = [ended(ancient), ended(0), ended(420)], [ended(ancient), ended(119), ended(120), CLOSING_HEARTBEAT]
     found = rig.output(windows.end_time_features(rig.messages, delay_seconds=300), *segments)
-    assert sorted(tuples_of(found, "window_start", "num_records")) == [(at(start), 1) for start in (ancient, 0, 120, 360)]
+    assert sorted(tuples_of(found, "window_start", "num_records")) == [
+        (at(start), 1) for start in (ancient, 0, 120, 360)
+    ]
 
 
 def test_only_the_earliest_timely_delivery_of_a_message_counts(rig):
@@ -93,7 +99,9 @@ def test_only_the_earliest_timely_delivery_of_a_message_counts(rig):
         message(119, message_id=6, delay=3_600.000001),
     ]
     found = rig.output(windows.deduplicated_features(rig.messages), first, [*second, CLOSING_HEARTBEAT])
-    assert sorted(tuples_of(found, "window_start", "num_records", "avg_tx_bytes")) == [(at(0), 3, 2.0), (at(90_000), 1, 100.0)]
+    assert sorted(
+        tuples_of(found, "window_start", "num_records", "avg_tx_bytes")
+    ) == [(at(0), 3, 2.0), (at(90_000), 1, 100.0)]
 
 
 def test_the_feature_job_loses_and_repeats_nothing_when_a_batch_fails_halfway(spark, rig):
@@ -116,7 +124,9 @@ def test_the_archive_takes_late_flows_and_keeps_its_history(spark, rig):
     logs.append(frame(spark, [flow(7)], FLOW_LOG))
     for segment in ([message(5_000), CLOSING_HEARTBEAT], [message(1)]):
         rig.run(lambda: ingest.start_archive(rig.messages, rig.root, logs.root.path, rig.settings), *segment)
-    assert sorted(tuples_of(logs.read(), "end_time", "publish_time")) == [(at(1), None), (at(7), at(7)), (at(5_000), None)]
+    assert sorted(
+        tuples_of(logs.read(), "end_time", "publish_time")
+    ) == [(at(1), None), (at(7), at(7)), (at(5_000), None)]
     assert DeadLetters(spark, rig.root).read().count() == 0
 
 
@@ -126,7 +136,9 @@ def test_each_alert_is_stored_once_even_if_its_batch_is_repeated(spark, rig):
 
     incomplete = message(3, subscriber_id="s2", rx_bytes=None, **ATTACK)
     with crash_once(AnomalyLog, "append", when_done=True), pytest.raises(StreamingQueryException):
-        rig.run(start, message(1, **ATTACK), message(2, dst_ip=None, **ATTACK), incomplete, message(4, b""), message(130))
+        rig.run(
+            start, message(1, **ATTACK), message(2, dst_ip=None, **ATTACK), incomplete, message(4, b""), message(130)
+        )
     rig.run(start, message(131, **ATTACK), message(250), CLOSING_HEARTBEAT)
     log = AnomalyLog(spark, f"{rig.root}/anomalies")
     assert sorted(tuples_of(log.read(), "window_start", "records")) == [(at(0), 1), (at(120), 2)]
@@ -135,7 +147,9 @@ def test_each_alert_is_stored_once_even_if_its_batch_is_repeated(spark, rig):
 
 def test_quiet_times_last_across_restarts_and_are_not_extended(spark, rig):
     def alerts_after(*messages):
-        rig.run(lambda: alerts.start_throttled_alerts(rig.messages, untrained_model(), rig.root, rig.settings), *messages)
+        rig.run(
+            lambda: alerts.start_throttled_alerts(rig.messages, untrained_model(), rig.root, rig.settings), *messages
+        )
         found = alerts.read_throttled_alerts(spark, rig.root)
         return sorted(tuples_of(found, "subscriber_id", "window_start", "flagged_rows", "suppressed_rows"))
 
@@ -155,7 +169,9 @@ def test_a_new_model_takes_over_at_its_changeover_with_open_windows_intact(spark
         store.save("new", untrained_model(2, threshold=0))
         store.deploy("new", int(at(150).timestamp() * 1e6))
         rig.run(lambda: job, message(200), message(240), CLOSING_HEARTBEAT)
-    scores = tuples_of(read_rows(spark, f"{rig.root}/scores"), "window_start", "num_records", "model_name", "is_anomaly")
+    scores = tuples_of(
+        read_rows(spark, f"{rig.root}/scores"), "window_start", "num_records", "model_name", "is_anomaly"
+    )
     assert sorted(scores) == [(at(0), 1, "old", None), (at(120), 2, "old", 0), (at(240), 1, "new", 1)]
     assert tuples_of(AnomalyLog(spark, f"{rig.root}/anomalies").read(), "window_start") == [(at(240),)]
 
@@ -183,7 +199,7 @@ def test_the_live_loop_retrains_once_traffic_has_drifted_and_not_before(spark, r
 
 def test_the_online_store_keeps_each_pairs_newest_window(spark, rig):
     history = [feature_row(1, 0, dst_ip=None), feature_row(2, 600), feature_row(3, -60, subscriber_id="idle")]
-    store = online_store.load_online_store(frame(spark, history, FEATURE_HISTORY), f"{rig.root}/store")
+    store = online_store.OnlineStore.load(frame(spark, history, FEATURE_HISTORY), f"{rig.root}/store")
     first = [message(1, dst_ip=None), message(2), message(3, subscriber_id="new"), message(61, subscriber_id="new")]
     for segment in (first, [CLOSING_HEARTBEAT]):
         rig.run(lambda: online_store.start_online_store(rig.messages, f"{rig.root}/store", rig.settings), *segment)
@@ -193,24 +209,50 @@ def test_the_online_store_keeps_each_pairs_newest_window(spark, rig):
     )
 
 
+def test_small_updates_are_visible_at_once_and_merged_when_they_add_up(spark, folder):
+    def rows(start: int, *subscribers: int):
+        return frame(spark, [feature_row(n, start, subscriber_id=str(n)) for n in subscribers], FEATURE_HISTORY)
+
+    def live_subscribers() -> list[int]:
+        assert store.read().count() == 50
+        return sorted(int(name) for (name,) in tuples_of(store.read().where("origin = 'stream'"), "subscriber_id"))
+
+    store = online_store.OnlineStore.load(rows(0, *range(50)), f"{folder}/store")
+    for load_id, update in (("new", rows(60, 1)), ("new", rows(60, 1)), ("stale", rows(-60, 2))):
+        store.upsert(update, load_id)
+    assert live_subscribers() == [1] and store.table.snapshot_number() == 1
+    store.upsert(rows(0, 3, 4, 5), "enough")
+    assert live_subscribers() == [1, 3, 4, 5] and store.read().inputFiles() == store.table.read().inputFiles()
+
+
 def test_health_counts_every_delivery_but_no_heartbeat(rig):
     heartbeat = message(30) | {"payload": None}
-    segments = [message(-100, delay=101.5), message(2, b"\xff"), heartbeat], [message(40, b""), message(59), message(60)]
-    assert tuples_of(rig.output(monitoring.ingest_health(rig.messages), *segments)) == [(at(0), 4, 2, 1, 1, 0, 0, 0, 0.5, 101.5)]
+    segments = [
+        message(-100, delay=101.5), message(2, b"\xff"), heartbeat
+    ], [message(40, b""), message(59), message(60)]
+    assert tuples_of(
+        rig.output(monitoring.ingest_health(rig.messages), *segments)
+    ) == [(at(0), 4, 2, 1, 1, 0, 0, 0, 0.5, 101.5)]
 
 
 def test_fan_in_slides_and_survives_absurd_byte_counts(rig):
     first = [message(59, src_ip=None, tx_bytes=2**63 - 1), message(60, subscriber_id="s2", tx_bytes=5)]
     second = [message(120, src_ip="other", tx_bytes=None), message(121, dst_ip=None), CLOSING_HEARTBEAT]
     found = rig.output(monitoring.destination_fan_in(rig.messages, min_sources=2), first, second)
-    assert sorted(tuples_of(found, "window_start", "unique_ips", "unique_subscribers", "tx_bytes")) == [(at(0), 2, 2, None), (at(60), 2, 2, 5)]
+    assert sorted(
+        tuples_of(found, "window_start", "unique_ips", "unique_subscribers", "tx_bytes")
+    ) == [(at(0), 2, 2, None), (at(60), 2, 2, 5)]
 
 
 def test_geo_traffic_counts_each_flow_once_whatever_blocks_overlap(spark, rig):
     blocks = [{"block_id": n, "first_ip": 0, "last_ip": 255 * n, "geo_city": f"city {n}"} for n in (1, 2)]
     traffic = monitoring.geo_traffic(rig.messages, frame(spark, blocks, GEO_BLOCK))
-    found = rig.output(traffic, [message(1, src_ip="0.0.0.1"), message(2)], [message(3, src_ip="0.0.0.2"), CLOSING_HEARTBEAT])
-    assert_same_rows(tuples_of(found, "geo_city", "flows", "subscribers", "tx_bytes"), [("city 1", 2, 1, 200), (None, 1, 1, 100)])
+    found = rig.output(
+        traffic, [message(1, src_ip="0.0.0.1"), message(2)], [message(3, src_ip="0.0.0.2"), CLOSING_HEARTBEAT]
+    )
+    assert_same_rows(
+        tuples_of(found, "geo_city", "flows", "subscribers", "tx_bytes"), [("city 1", 2, 1, 200), (None, 1, 1, 100)]
+    )
 
 
 @pytest.mark.parametrize("yardstick, verdicts", [(5e4, [(0.5, False), (0.0, True)]), (None, [(None, None)] * 2)])

@@ -21,10 +21,14 @@ def test_a_long_flow_holds_its_session_open_and_the_gap_is_inclusive(spark):
 
 def test_a_spike_needs_five_windows_in_the_last_72_hours_and_must_exceed_a_flat_baseline(spark):
     def subscriber(name: str, last_minute: float, sent: int) -> list[dict]:
-        return [flow(60 * n, subscriber_id=name) for n in range(5)] + [flow(last_minute, subscriber_id=name, tx_bytes=sent)]
+        return [flow(60 * n, subscriber_id=name) for n in range(5)] + [
+            flow(last_minute, subscriber_id=name, tx_bytes=sent)
+        ]
 
     flows = subscriber("edge", 72 * HOUR, 101) + subscriber("past", 72 * HOUR + 60, 999) + subscriber("flat", 300, 100)
-    assert tuples_of(traffic.volume_spikes(frame(spark, flows, FLOW_LOG))) == [("edge", at(72 * HOUR), 111, 5, 110.0, 110.0)]
+    assert tuples_of(
+        traffic.volume_spikes(frame(spark, flows, FLOW_LOG))
+    ) == [("edge", at(72 * HOUR), 111, 5, 110.0, 110.0)]
 
 
 def test_a_scan_needs_twenty_whole_targets_that_make_up_half_the_flows(spark):
@@ -49,6 +53,8 @@ def test_a_lookup_sees_only_rows_that_were_stored_when_its_minute_began(spark):
 
 
 def test_a_flow_is_late_only_behind_a_strictly_earlier_delivery(spark):
-    messages = [message(10), message(150), message(20, delay=130), message(30, delay=121), message(40, delay=200, dst_ip=None)]
+    messages = [
+        message(10), message(150), message(20, delay=130), message(30, delay=121), message(40, delay=200, dst_ip=None)
+    ]
     found = lateness_cost(parse_flows(frame(spark, messages, MESSAGE)), allowances=[0, 30, 31])
     assert tuples_of(found) == [(0, 5, 2, 2, 1), (30, 5, 2, 2, 1), (31, 5, 0, 0, 0)]

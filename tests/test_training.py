@@ -107,7 +107,9 @@ def test_the_fitted_model_reconstructs_its_input_and_has_a_three_sigma_threshold
 def test_the_loss_falls(spark, sample_dir, complete, query):
     epochs, seen, batches, loss, least, greatest = np.array(sorted(tuples_of(query(spark, sample_dir)))).T
     assert list(epochs) == list(range(1, 21)) and set(seen) == {len(complete[0])}
-    assert (batches == np.ceil(seen / 64)).all() and (0 <= least).all() and (least <= loss).all() and (loss <= greatest).all()
+    assert (
+        batches == np.ceil(seen / 64)
+    ).all() and (0 <= least).all() and (least <= loss).all() and (loss <= greatest).all()
     assert loss[-1] < loss[0]
 
 
@@ -125,8 +127,12 @@ def test_a_model_of_normal_traffic_ranks_unseen_anomalies_higher(spark, sample_d
 
 
 def test_fine_tuning_takes_the_steps_of_adam_with_numerical_slopes(spark, awkward_dir):
-    normal = {row["feature_id"] for row in plain.table(awkward_dir, "feature_labels") if row["traffic_type"] == "normal"}
-    _, inputs = plain.complete_inputs([row for row in plain.table(awkward_dir, "feature_history") if row["feature_id"] in normal])
+    normal = {
+        row["feature_id"] for row in plain.table(awkward_dir, "feature_labels") if row["traffic_type"] == "normal"
+    }
+    _, inputs = plain.complete_inputs(
+        [row for row in plain.table(awkward_dir, "feature_history") if row["feature_id"] in normal]
+    )
     tensors, names = plain.tensors_of(plain.table(awkward_dir, "model_weights"), "serving"), Sizes().parameter_shapes
     first, second, expected = dict.fromkeys(names, 0), dict.fromkeys(names, 0), []
     for step in range(1, 12):
@@ -161,7 +167,9 @@ def test_drifted_traffic_leads_to_a_model_that_fits_it_better(spark, sample_dir,
     assert retrained and new_mean < ordinary.mean() and new_mean < new_threshold
 
 
-@pytest.mark.parametrize("days, recent_level, retrained", [(5, 110, False), (5, 300, True), (5, 9_000, False), (3, 300, False)])
+@pytest.mark.parametrize(
+    "days, recent_level, retrained", [(5, 110, False), (5, 300, True), (5, 9_000, False), (3, 300, False)]
+)
 def test_a_model_is_saved_only_past_the_limit_and_with_unflagged_rows(spark, folder, days, recent_level, retrained):
     rows = [feature_row(day, -86_400 * day, level=recent_level + day if day < 3 else 100) for day in range(days)]
     store = ModelStore(spark, folder)
@@ -170,11 +178,15 @@ def test_a_model_is_saved_only_past_the_limit_and_with_unflagged_rows(spark, fol
     if retrained:
         scores = plain.scores(store.load("next").tensors, plain.complete_inputs(rows[:3])[1])
         assert report.new_mean_score == pytest.approx(scores.mean()) and scores.mean() < report.old_mean_score
-        assert store.load("next").threshold == report.new_threshold == pytest.approx(scores.mean() + 3 * scores.std(ddof=1))
+        assert store.load("next").threshold == report.new_threshold == pytest.approx(
+            scores.mean() + 3 * scores.std(ddof=1)
+        )
 
 
 def test_every_epoch_is_a_fresh_order_cut_into_full_batches(spark, sample_dir, history, complete):
-    ids, found = sorted(row["feature_id"] for row in complete[0]), sorted(tuples_of(plans.training_batches(spark, sample_dir)))
+    ids, found = sorted(row["feature_id"] for row in complete[0]), sorted(
+        tuples_of(plans.training_batches(spark, sample_dir))
+    )
     assert [row[:2] for row in found] == [(epoch, feature_id) for epoch in (1, 2, 3) for feature_id in ids]
     assert Counter(row[2:] for row in found) == {divmod(place, 64): 3 for place in range(len(ids))}
     orders = np.reshape([batch * 64 + slot for _, _, batch, slot in found], (3, -1))
