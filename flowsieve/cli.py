@@ -280,6 +280,7 @@ def _add_argument(parser: argparse.ArgumentParser, parameter: inspect.Parameter)
     if kind is DataFrame:
         parser.add_argument(name, metavar="topic", help="a topic folder, or a Kafka topic with --kafka")
         parser.add_argument("--kafka", metavar="SERVERS", help="Kafka bootstrap servers")
+        parser.add_argument("--files-per-batch", type=int, help="work a folder's backlog off in steps")
     elif kind is StreamSettings:
         parser.add_argument("--checkpoint", dest=name, metavar="FOLDER", required=True, help="where progress is kept")
         parser.add_argument("--every", default="10 seconds", help="time between micro-batches (default: %(default)s)")
@@ -311,8 +312,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     if "spark" in inspect.signature(function).parameters:
         arguments["spark"] = spark
     if "messages" in arguments:
-        topic, kafka = arguments["messages"], arguments.pop("kafka")
-        arguments["messages"] = stream_kafka_topic(spark, kafka, topic) if kafka else FolderTopic(spark, topic).stream()
+        topic, servers, step = arguments["messages"], arguments.pop("kafka"), arguments.pop("files_per_batch")
+        source = stream_kafka_topic(spark, servers, topic) if servers else FolderTopic(spark, topic).stream(step)
+        arguments["messages"] = source
     if "settings" in arguments:
         periodic = {"processingTime": arguments.pop("every")}
         trigger = UNTIL_CAUGHT_UP if arguments.pop("until_caught_up") else periodic

@@ -21,19 +21,24 @@ def decode_flows(records: DataFrame, payload: str = "payload") -> DataFrame:
     """
     raw = f"coalesce(string({payload}), '')"
     expected = "array(" + ", ".join(f"'{key}'" for key in wire.WIRE_KEYS.values()) + ")"
-    usual_values = wire.usual_form_values("_pieces")
-    decoded = computed_once(
-        **{name: f"if(_usual, {usual_values[name]}, _other.{name})" for name in FLOW},
+    read = computed_once(
+        _pieces=f"""CASE WHEN _usual THEN split({raw}, '"') END""",
+        _object="_other",
         syntax_fault="CASE WHEN NOT _usual AND _other IS NULL THEN if(_text IS NULL, 'bad_utf8', 'bad_json') END",
-        missing_keys=f"coalesce(array_except({expected}, _other.keys), array())",
-        extra_keys=f"coalesce(array_except(_other.keys, {expected}), array())",
     )
+    usual_values = wire.usual_form_values("_pieces")
     return (
         records.withColumn("_usual", wire.is_usual_form(raw))
         .withColumn("_text", F.when(F.expr("NOT _usual"), wire.decode_utf8(raw)))
         .withColumn("_other", F.when(F.expr("_text IS NOT NULL"), wire.read_any_form("_text")))
-        .select("*", computed_once(_pieces=f"""CASE WHEN _usual THEN split({raw}, '"') END"""))
-        .select(*records.columns, decoded)
+        .select("*", read)
+        .selectExpr(
+            *records.columns,
+            *[f"if(_pieces IS NULL, _object.{name}, {usual_values[name]}) AS {name}" for name in FLOW],
+            "syntax_fault",
+            f"coalesce(array_except({expected}, _object.keys), array()) AS missing_keys",
+            f"coalesce(array_except(_object.keys, {expected}), array()) AS extra_keys",
+        )
     )
 
 

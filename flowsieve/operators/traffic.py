@@ -9,6 +9,8 @@ from flowsieve.operators.features import in_windows
 from flowsieve.operators.joins import Lookup, join_on
 from flowsieve.schemas import FEATURE_KEY, PAIR, TCP_FLAGS
 
+SOURCE_SALTS = 128
+
 
 def flag_patterns(flows: DataFrame, seconds: int = 120, min_flows: int = 10) -> DataFrame:
     """Counts of each TCP flag per window and pair. ``syn_heavy`` marks groups that are four fifths SYN."""
@@ -127,28 +129,31 @@ def port_scans(flows: DataFrame, seconds: int = 120, min_targets: int = 20) -> D
 def sessions(flows: DataFrame, gap_seconds: int = 60) -> DataFrame:
     """Runs of a pair's flows in which none starts more than the gap after all earlier ones have ended.
 
-    Flows that start within one gap-long slot always share a session. So the sessions are found on one row
-    per pair and slot, however many flows the pair has, and the source addresses are then joined to them.
+    Flows that start within one gap-long slot always share a session. So the sessions are found on a few
+    rows per pair and slot, however many flows there are, and the source addresses are then joined to them.
+    A salt from the address splits the slots of a flood over many tasks in that join.
     """
-    totals = ("flows", "tx_bytes", "rx_bytes")
-    bounds = [F.min("start_time").alias("start_time"), F.max("end_time").alias("end_time")]
-    by_source = (
-        flows.where("end_time >= start_time")
-        .withColumns({"slot": period_number("start_time", gap_seconds), "flows": F.lit(1)})
-        .groupBy(*PAIR, "slot", "src_ip")
-        .agg(*bounds, *[F.sum(name).alias(name) for name in totals])
+    cell, totals = [*PAIR, "slot", "salt"], ("flows", "tx_bytes", "rx_bytes")
+    timed = flows.where("end_time >= start_time").withColumns(
+        {
+            "slot": period_number("start_time", gap_seconds),
+            "salt": F.pmod(F.xxhash64("src_ip"), F.lit(SOURCE_SALTS)),
+            "flows": F.lit(1),
+        }
     )
-    in_order = "PARTITION BY subscriber_id, dst_ip ORDER BY slot ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    last_end = F.max("end_time").alias("end_time")
+    in_order = "PARTITION BY subscriber_id, dst_ip ORDER BY start_time, salt ROWS BETWEEN UNBOUNDED PRECEDING AND"
     idle = f"unix_micros(start_time) - unix_micros(max(end_time) OVER ({in_order} 1 PRECEDING))"
-    slots = (
-        by_source.groupBy(*PAIR, "slot")
-        .agg(*bounds)
-        .selectExpr(*PAIR, "slot", f"if({idle} <= {gap_seconds * MICROS}L, NULL, start_time) AS opening")
-        .selectExpr(*PAIR, "slot", f"max(opening) OVER ({in_order} CURRENT ROW) AS session_start")
+    starts = (
+        timed.groupBy(*cell)
+        .agg(F.min("start_time").alias("start_time"), last_end)
+        .selectExpr("*", f"if({idle} <= {gap_seconds * MICROS}L, NULL, start_time) AS opening")
+        .selectExpr(*cell, f"max(opening) OVER ({in_order} CURRENT ROW) AS session_start")
     )
+    by_source = timed.groupBy(*cell, "src_ip").agg(last_end, *[F.sum(name).alias(name) for name in totals])
     summed = DistinctAggregation(
         counted={"unique_ips": "src_ip"},
         measures={"session_end": ("max", "end_time")} | {name: ("sum", name) for name in totals},
     )
-    found = summed(join_on(by_source, slots, [*PAIR, "slot"]), [*PAIR, "session_start"])
+    found = summed(join_on(by_source, starts, cell), [*PAIR, "session_start"])
     return found.select(*PAIR, "session_start", "session_end", "flows", "unique_ips", "tx_bytes", "rx_bytes")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flowsieve.functions.values import is_complete
 from flowsieve.model import drift, evaluation, thresholds
-from flowsieve.model.scoring import score
+from flowsieve.model.scoring import score, score_with_each
 from flowsieve.model.store import CANDIDATE, SERVING, ModelStore
 from flowsieve.plans import sql_parts as sql
 from flowsieve.plans.inputs import saved_models, serving_model
@@ -13,9 +13,14 @@ from flowsieve.session import small_frame, work_folder
 from flowsieve.sources.dataset import read_table
 
 
+def _scores_per_model(spark: SparkSession, sf_dir: str) -> DataFrame:
+    models = saved_models(spark, sf_dir)
+    return score_with_each(read_table(spark, sf_dir, "feature_history"), models).select(*models)
+
+
 def anomaly_threshold(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each model's threshold by the three-sigma rule and by the four-times-mean rule."""
-    return thresholds.rule_thresholds(read_table(spark, sf_dir, "feature_history"), saved_models(spark, sf_dir))
+    return thresholds.rule_thresholds(_scores_per_model(spark, sf_dir))
 
 
 _MODEL_NAMES = "(SELECT DISTINCT model_name FROM model_weights)"
@@ -54,7 +59,7 @@ SIGMA_CLIPPING_SQL = f"""
 
 def threshold_alert_budget(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The thresholds that would keep alerts to 1, 10 and 50 per thousand feature rows."""
-    return thresholds.budget_thresholds(read_table(spark, sf_dir, "feature_history"), saved_models(spark, sf_dir))
+    return thresholds.budget_thresholds(_scores_per_model(spark, sf_dir))
 
 
 def threshold_from_labels(spark: SparkSession, sf_dir: str) -> DataFrame:

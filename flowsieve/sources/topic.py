@@ -36,7 +36,11 @@ class FolderTopic:
         return self.spark.read.schema(MESSAGE).option("recursiveFileLookup", "true").parquet(self.folder.path)
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
-        """The messages in order of publication, optionally a bounded number of files at a time."""
+        """The messages in order of publication.
+
+        ``files_per_batch`` works a backlog off in steps. It can split a segment, whose files are in no order,
+        so a windowed job then needs a delay as long as a segment.
+        """
         reader = self.spark.readStream.schema(MESSAGE).option("recursiveFileLookup", "true")
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -7,7 +7,7 @@ from flowsieve.model.autoencoder import Sizes
 from flowsieve.model.scaling import InputRanges
 from flowsieve.model.scoring import flag, score, score_with_each
 from flowsieve.model.store import ModelStore
-from flowsieve.model.thresholds import sigma_clipping
+from flowsieve.model.thresholds import rule_thresholds, sigma_clipping
 from flowsieve.plans.evaluation import threshold_alert_budget
 from flowsieve.plans.inputs import saved_models
 from flowsieve.plans.scoring import vae_sample_latent
@@ -67,6 +67,12 @@ def test_clipping_stops_at_the_first_pass_that_removes_nothing(spark, scores, pa
     assert tuples_of(found, "kept_rows", "removed_rows") == passes
 
 
+def test_both_rules_apply_to_any_column_of_losses(spark):
+    losses = small_frame(spark, [(1.0, 7.0), (2.0, None), (3.0, None)], "three double, one double")
+    expected = [("three", 3, 2.0, 1.0, 5.0, 8.0, 0, 0), ("one", 1, 7.0, None, None, 28.0, None, 0)]
+    assert tuples_of(rule_thresholds(losses)) == expected
+
+
 def test_budget_thresholds_are_scores_at_the_right_rank(spark, data_dir):
     scored = rows_of(score_with_each(read_table(spark, data_dir, "feature_history"), saved_models(spark, data_dir)))
     found = tuples_of(threshold_alert_budget(spark, data_dir))

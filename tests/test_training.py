@@ -66,6 +66,13 @@ def test_a_seed_gives_the_same_model_however_the_input_is_split(history, complet
     assert tuples_of(run.loss_history(history.sparkSession), "rows_seen") == [(len(complete[0]),)] * 2
 
 
+def test_shards_that_are_lost_from_the_cache_are_rebuilt_exactly(history):
+    with sharded(history, count=3) as shards:
+        before = train(shards, TrainingSettings(1)).model
+        shards.inputs.unpersist(blocking=True)
+        np.testing.assert_equal(train(shards, TrainingSettings(1)).model.tensors, before.tensors)
+
+
 def test_averaged_shards_still_learn(history, complete):
     with sharded(history, count=4) as shards:
         model = train(shards, TrainingSettings(200)).model
