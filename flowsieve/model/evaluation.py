@@ -12,24 +12,26 @@ from flowsieve.model.scoring import exceeds, score, score_with_each
 from flowsieve.model.store import CANDIDATE, SERVING
 from flowsieve.operators.feature_store import complete_by_day
 from flowsieve.operators.features import window_statistics
+from flowsieve.operators.joins import never_broadcast
 from flowsieve.operators.ordering import medians, range_slices, running_sums
 from flowsieve.operators.synthetic import ANOMALY_FACTOR
 from flowsieve.schemas import INPUTS
 from flowsieve.session import materialize, small_frame
 
-IS_NORMAL = "traffic_type = 'normal'"
 
-
-def known_normal(features: DataFrame, labels: DataFrame) -> DataFrame:
-    return features.join(labels.where(IS_NORMAL), "feature_id", "left_semi")
+def with_labels(features: DataFrame, labels: DataFrame) -> DataFrame:
+    """Add ``is_normal``: true for the label ``normal``, false for any other, and null without one."""
+    verdicts = labels.selectExpr("feature_id", "traffic_type = 'normal' AS is_normal")
+    return features.join(never_broadcast(verdicts), "feature_id", "left")
 
 
 def _label_curves(features: DataFrame, labels: DataFrame, models: Mapping[str, Autoencoder]) -> DataFrame:
     """Per model and distinct score, the labelled rows at that score, up to it and in all."""
-    labelled = score_with_each(features.join(labels, "feature_id"), models)
-    scores = labelled.unpivot("traffic_type", list(models), "model_name", "score")
-    counts = scores.groupBy("model_name", "score").agg(
-        F.expr(f"count_if(NOT {IS_NORMAL}) AS positives_here"), F.expr(f"count_if({IS_NORMAL}) AS negatives_here")
+    labelled = score_with_each(with_labels(features, labels).where("is_normal IS NOT NULL"), models)
+    counts = (
+        labelled.unpivot("is_normal", list(models), "model_name", "score")
+        .groupBy("model_name", "score")
+        .agg(F.expr("count_if(NOT is_normal) AS positives_here"), F.expr("count_if(is_normal) AS negatives_here"))
     )
     sums = {"positives": "positives_here", "negatives": "negatives_here"}
     return running_sums(range_slices(counts, "model_name", "score"), ["model_name"], ["score"], sums)

@@ -9,7 +9,7 @@ from flowsieve.model.scoring import anomalies, exceeds, reconstruct, score
 from flowsieve.operators.components import SINGLE_TASK_EDGES, connected_components
 from flowsieve.operators.feature_store import RERUN_ORDER, current_rows, with_window_date
 from flowsieve.operators.features import in_windows, window_statistics
-from flowsieve.operators.joins import Lookup
+from flowsieve.operators.joins import Lookup, never_broadcast
 from flowsieve.schemas import FEATURE_KEY, FLOW, INPUTS, PAIR
 from flowsieve.session import checkpoint
 
@@ -98,7 +98,7 @@ def campaigns(flagged: DataFrame, single_task_edges: int = SINGLE_TASK_EDGES) ->
     members = checkpoint(
         anchored.groupBy("subscriber_id")
         .agg(F.count("*").alias("own_links"), F.expr("count_if(anchor = subscriber_id) AS anchored"))
-        .join(groups.withColumnRenamed("node", "subscriber_id"), "subscriber_id", "left")
+        .join(never_broadcast(groups.withColumnRenamed("node", "subscriber_id")), "subscriber_id", "left")
         .withColumn("component", F.coalesce("component", "subscriber_id"))
     )
     totals = members.groupBy("component").agg(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from flowsieve.functions.addresses import great_circle_km, ipv4_number, ipv4_octets
 from flowsieve.functions.times import HOUR, MINUTE, period_number, seconds_between, utc_date
 from flowsieve.functions.values import are_finite, computed_once
-from flowsieve.operators.joins import BROADCAST_BYTES, Lookup
+from flowsieve.operators.joins import BROADCAST_BYTES, Lookup, never_broadcast
 
 PLACE = ("block_id", "geo_country", "geo_city", "latitude", "longitude")
 
@@ -55,7 +55,7 @@ def disjoint_ranges(blocks: DataFrame) -> DataFrame:
         .distinct()
         .selectExpr("*", f"explode(sequence(0, {CELL_BITS})) AS bits")
         .selectExpr("*", "shiftright(point, bits) AS prefix")
-        .join(prefixes, ["cell", "bits", "prefix"], "left")
+        .join(never_broadcast(prefixes), ["cell", "bits", "prefix"], "left")
         .where("block IS NOT NULL OR bits = 0")
         .groupBy("cell", "point")
         .agg(F.min("block").alias("block"))

@@ -24,6 +24,11 @@ def join_on(
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark a join side that grows with the data. Spark's guess from compressed file sizes can be far too low."""
+    return rows.hint("merge")
+
+
 class Lookup:
     """A flat table that is usually small but may grow with the data.
 
@@ -45,4 +50,4 @@ class Lookup:
             return join_on(rows, F.broadcast(self.rows), keys, how, where)
         salted = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
         copies = self.rows.withColumn("_salt", F.expr(f"explode(sequence(0, {SALTS - 1}))"))
-        return join_on(salted, copies.hint("merge"), [*keys, "_salt"], how, where).drop("_salt")
+        return join_on(salted, never_broadcast(copies), [*keys, "_salt"], how, where).drop("_salt")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from flowsieve.functions.times import HOUR, MICROS, MINUTE, flow_duration, period_number
 from flowsieve.operators.distinct import DistinctAggregation
 from flowsieve.operators.features import in_windows
-from flowsieve.operators.joins import Lookup, join_on
+from flowsieve.operators.joins import Lookup, join_on, never_broadcast
 from flowsieve.schemas import FEATURE_KEY, PAIR, TCP_FLAGS
 
 SOURCE_SALTS = 128
@@ -155,5 +155,5 @@ def sessions(flows: DataFrame, gap_seconds: int = 60) -> DataFrame:
         counted={"unique_ips": "src_ip"},
         measures={"session_end": ("max", "end_time")} | {name: ("sum", name) for name in totals},
     )
-    found = summed(join_on(by_source, starts, cell), [*PAIR, "session_start"])
+    found = summed(join_on(by_source, never_broadcast(starts), cell), [*PAIR, "session_start"])
     return found.select(*PAIR, "session_start", "session_end", "flows", "unique_ips", "tx_bytes", "rx_bytes")

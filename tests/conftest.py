@@ -20,6 +20,7 @@ def spark() -> SparkSession:
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
