@@ -40,6 +40,13 @@ def create_tables(spark: SparkSession, root: str):
     archive.create_tables(spark, root)
 
 
+@command
+def load_history(spark: SparkSession, flows_table: str, features_table: str, root: str):
+    """Bulk-load flows and feature rows into the tables under a root, clustered for lookups."""
+    flows, features = read_rows(spark, flows_table), read_rows(spark, features_table)
+    archive.load_history(archive.create_tables(spark, root), flows, features)
+
+
 @command
 def backfill_avro(spark: SparkSession, pattern: str, output_root: str, window_seconds: int = 60):
     """Turn archived Avro messages into JSON feature files and dead letters."""
@@ -229,6 +236,22 @@ def stream_serve(messages: DataFrame, models: str, output_root: str, settings: S
     return serving.start_serve_and_retrain(messages, store, output_root, settings, delay_seconds=delay_seconds)
 
 
+@command
+def stream_drift(
+    messages: DataFrame,
+    models: str,
+    history_table: str,
+    output: str,
+    settings: StreamSettings,
+    name: str = SERVING,
+    delay_seconds: int = 0,
+):
+    """Compare live scores with those of a feature table every ten minutes."""
+    spark = messages.sparkSession
+    model, history = ModelStore(spark, models).load(name), read_rows(spark, history_table)
+    return monitoring.start_drift_monitor(messages, model, history, output, settings, delay_seconds)
+
+
 @command
 def stream_online_store(messages: DataFrame, store: str, settings: StreamSettings, delay_seconds: int = 0):
     """Keep the online feature store current."""

@@ -35,6 +35,13 @@ def backfill_text(spark: SparkSession, pattern: str, output_root: str, window_se
     return folder
 
 
+def keep_rejected_lines(spark: SparkSession, pattern: str, output_root: str) -> DeadLetters:
+    """Store only the dead letters of JSON-lines files, so that each collector can be told what it sent."""
+    store = DeadLetters(spark, output_root)
+    store.keep(parse_text_files(spark, pattern))
+    return store
+
+
 def parse_text_files(spark: SparkSession, pattern: str) -> DataFrame:
     """Every line of the files, parsed, with its ``file_name`` and with the line as ``payload``."""
     return parse_flows(read_text_lines(spark, pattern).withColumnRenamed("line_text", "payload"))

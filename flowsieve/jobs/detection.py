@@ -35,26 +35,16 @@ def load_model_inputs(spark: SparkSession, pattern: str, set_aside_folder: str)
 
 
 def fit_model(
-    features: DataFrame,
-    store: ModelStore,
-    name: str,
-    epochs: int | None = None,
-    seed: int = 0,
-    scaled: bool = False,
-    saves: ModelStore | None = None,
-) -> Autoencoder:
-    """Train on all complete rows, fit the three-sigma threshold, and save the model and its loss history.
+    features: DataFrame, epochs: int | None = None, seed: int = 0, scaled: bool = False, saves: ModelStore | None = None
+) -> tuple[Autoencoder, DataFrame]:
+    """Train on all complete rows and fit the three-sigma threshold. Returns the model and its loss history.
 
     Without ``epochs``, training lasts a few thousand optimiser steps. With ``scaled``, the inputs are scaled
-    to their ranges, which are saved in the model. With ``saves``, an interrupted run continues.
+    to their ranges, which become part of the model. With ``saves``, an interrupted run continues.
     """
-    if name in store.names():
-        raise FileExistsError(f"a model named {name} is already saved")
     with sharded(features, InputRanges.fit(features) if scaled else None) as shards:
         run = train(shards, TrainingSettings(epochs_for_steps(shards) if epochs is None else epochs, seed), saves)
-        model = with_sigma_threshold(shards, run.model)
-    store.save(name, model, run.loss_history(features.sparkSession))
-    return model
+        return with_sigma_threshold(shards, run.model), run.loss_history(features.sparkSession)
 
 
 def detect_anomalies(
@@ -68,11 +58,19 @@ def detect_anomalies(
     scaled: bool = False,
     saves: ModelStore | None = None,
 ) -> tuple[DataFrame, Autoencoder]:
-    """``fit_model`` on feature files, then append the rows that it flags. Returns all rows, scored, and the model."""
+    """``fit_model`` on feature files, append the rows that it flags, and save it with its loss history.
+
+    The model is saved last. A run that dies before that trains the same model again and appends nothing twice.
+    Returns all rows, scored, and the model.
+    """
+    store = ModelStore(spark, models)
+    if name in store.names():
+        raise FileExistsError(f"a model named {name} is already saved")
     features = materialize(read_feature_files(spark, pattern))
-    model = fit_model(features, ModelStore(spark, models), name, epochs, seed, scaled, saves)
+    model, loss_history = fit_model(features, epochs, seed, scaled, saves)
     flagged = flag(features, model)
-    AnomalyLog(spark, anomalies_table).append(flagged)
+    AnomalyLog(spark, anomalies_table).append(flagged, f"training-{model.fingerprint()}")
+    store.save(name, model, loss_history)
     return flagged, model
 
 

@@ -8,6 +8,7 @@ from the standard normal. The row is anomalous if the score is strictly above th
 
 from __future__ import annotations
 
+import hashlib
 import math
 from dataclasses import dataclass
 
@@ -98,6 +99,10 @@ class Autoencoder:
     def ranges(self) -> InputRanges | None:
         return InputRanges.from_tensors(self.tensors) if "input.low" in self.tensors else None
 
+    def fingerprint(self) -> str:
+        """A name that only models with the same values share."""
+        return hashlib.sha256(b"".join(self.tensors[name].tobytes() for name in sorted(self.tensors))).hexdigest()
+
     def updated(self, tensors: dict[str, np.ndarray]) -> Autoencoder:
         return Autoencoder(self.tensors | tensors)
 

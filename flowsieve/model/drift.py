@@ -1,11 +1,9 @@
 """How far inputs and scores have moved from those of earlier days."""
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowsieve.functions.values import double_literal, is_complete
+from flowsieve.functions.values import is_complete
 from flowsieve.model.autoencoder import Autoencoder
 from flowsieve.model.scaling import input_values
 from flowsieve.model.scoring import exceeds, score
@@ -30,25 +28,21 @@ def input_drift(features: DataFrame, limit: float = 0.2) -> DataFrame:
     """
     dated = complete_by_day(features)
     baseline = in_baseline(dated)
-    values = input_values(None)
-    stacked = dated.where(baseline).selectExpr(f"posexplode(array({', '.join(values.values())})) AS (input, value)")
+    stacked = f"posexplode(array({', '.join(input_values(None).values())})) AS (input, value)"
+    values = dated.selectExpr("window_date", stacked)
     deciles = {f"edge{k}": f"({k} * n + {BINS - 1}) DIV {BINS}" for k in range(1, BINS)}
-    edges = {row.input: row[2:] for row in order_statistics(stacked, ["input"], "value", deciles).collect()}
-    bins = [
-        " + ".join(f"int({value} > {double_literal(edge)})" for edge in edges.get(position, [math.inf]))
-        for position, value in enumerate(values.values())
-    ]
+    per_input = sorted(order_statistics(values.where(baseline), ["input"], "value", deciles).collect())
+    edges = [F.get(F.lit([row[name] for row in per_input]), "input") for name in deciles]
     histograms = (
-        dated.selectExpr("window_date", f"posexplode(array({', '.join(bins)})) AS (input, bin)")
+        values.withColumn("bin", sum((F.col("value") > edge).cast("int") for edge in edges))
         .groupBy("window_date", "input")
         .agg(F.count("*").alias("row_count"), *[F.expr(f"count_if(bin = {k}) AS rows{k}") for k in range(BINS)])
-        .withColumn("in_baseline", baseline.cast("int"))
+        .withColumn("in_baseline", baseline)
     )
-    expected = f"(sum(rows{{0}} * in_baseline) OVER {{1}} + 1) / (sum(row_count * in_baseline) OVER {{1}} + {BINS})"
     shares = histograms.selectExpr(
         "*",
         *[f"(rows{k} + 1) / (row_count + {BINS}) AS seen{k}" for k in range(BINS)],
-        *[f"{expected.format(k, '(PARTITION BY input)')} AS expected{k}" for k in range(BINS)],
+        *[f"({_pooled(f'rows{k}')} + 1) / ({_pooled('row_count')} + {BINS}) AS expected{k}" for k in range(BINS)],
     )
     return shares.select(
         "window_date",
@@ -58,6 +52,11 @@ def input_drift(features: DataFrame, limit: float = 0.2) -> DataFrame:
     ).withColumn("drifted", F.col("psi") > limit)
 
 
+def _pooled(count: str) -> str:
+    """SQL for a daily count of one input, summed over the baseline days."""
+    return f"sum(if(in_baseline, {count}, 0)) OVER (PARTITION BY input)"
+
+
 def score_drift(features: DataFrame, model: Autoencoder) -> DataFrame:
     """Per day, the share of flagged rows and the exact Kolmogorov-Smirnov distance from the baseline's scores.
 

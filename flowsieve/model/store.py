@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from collections.abc import Mapping
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -63,6 +64,8 @@ class ModelStore:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.root = Location(spark, path)
+        self._schedule = self.root / "_deployments"
+        self._deployment = cache(lambda name: Deployment(**(self._schedule / name).read_json()))
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(MODEL_TENSOR).parquet(self.root.path).select(*MODEL_TENSOR.names)
@@ -96,10 +99,9 @@ class ModelStore:
         """Put a saved model into service. Running streams take it up with their next micro-batch."""
         if name not in self.names():
             raise KeyError(f"no saved model is named {name}")
-        schedule = self.root / "_deployments"
-        (schedule / f"{len(schedule.names()):09d}").create_json(Deployment(name, from_micros, usual_score)._asdict())
+        entry = self._schedule / f"{len(self._schedule.names()):09d}"
+        entry.create_json(Deployment(name, from_micros, usual_score)._asdict())
 
     def deployments(self) -> list[Deployment]:
         """In the order they were made. Of those that cover a window, the last is in charge."""
-        schedule = self.root / "_deployments"
-        return [Deployment(**(schedule / name).read_json()) for name in schedule.names()]
+        return [self._deployment(name) for name in self._schedule.names()]

@@ -32,8 +32,12 @@ class _Anomalies[Table: (AppendTable, SnapshotTable)]:
     def _store(self, flagged: DataFrame, write: Callable[[Table, DataFrame], None]) -> None:
         storable = self.table.layout.has_required_values()
         with cached(as_alerts(flagged)) as alerts:
-            shares = [(self.table, alerts.where(storable)), (self.quarantine, alerts.where(~storable))]
-            in_parallel(alerts.sparkSession, [partial(write, table, rows) for table, rows in shares])
+            # Alerts are sparse: without rebalancing, every input split would leave a file of a few rows.
+            writes = [
+                partial(write, table, alerts.where(belongs).hint("rebalance", table.layout.partition))
+                for table, belongs in ((self.table, storable), (self.quarantine, ~storable))
+            ]
+            in_parallel(alerts.sparkSession, writes)
 
 
 class AnomalyLog(_Anomalies[AppendTable]):

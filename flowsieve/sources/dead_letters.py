@@ -34,10 +34,12 @@ class DeadLetters:
     def keep(self, parsed: DataFrame, load_id: str | None = None) -> None:
         """Store the rejects among parsed records. Repeating a ``load_id`` stores nothing twice."""
         load_id = load_id or f"batch-{uuid.uuid4().hex}"
+        # Rejects are sparse: without rebalancing, every input split would leave files of a few rows.
+        letters = rejects(parsed).hint("rebalance", "stage")
         add_load(
             self.folder,
             load_id,
-            write=lambda path: _LAYOUT.write(rejects(parsed), path),
+            write=lambda path: _LAYOUT.write(letters, path),
             place=lambda partition: f"{partition.removeprefix('stage=')}/{load_id}",
         )
 

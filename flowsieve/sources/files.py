@@ -25,6 +25,11 @@ FEATURE_JSON = {
 }
 
 
+def has_files(scan: DataFrame) -> bool:
+    """Whether a scan reads any file, without bringing millions of names over to Python."""
+    return len(scan._jdf.inputFiles()) > 0
+
+
 def _load(reader: DataFrameReader, pattern: str) -> DataFrame:
     try:
         rows = reader.option("recursiveFileLookup", "true").load(pattern)
@@ -32,7 +37,7 @@ def _load(reader: DataFrameReader, pattern: str) -> DataFrame:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         raise FileNotFoundError(f"no file matches {pattern}") from error
-    if not rows.inputFiles():
+    if not has_files(rows):
         raise FileNotFoundError(f"no file matches {pattern}")
     return rows
 

@@ -7,6 +7,7 @@ repeated. ``AppendTable`` holds rows that never change; ``SnapshotTable`` holds
 from __future__ import annotations
 
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Iterable, Sequence
 from functools import partial
 from typing import Self
@@ -138,8 +139,11 @@ class SnapshotTable(_Table):
         ]
 
     def snapshot_number(self) -> int:
-        """How many changes have been committed."""
-        return int(max((self.root / "_snapshots").names(), default=0))
+        """How many changes have been committed. Their files are numbered without gaps, so none are listed."""
+        beyond = 1
+        while self._snapshot_file(beyond).exists():
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, lo=beyond // 2, key=lambda n: not self._snapshot_file(n).exists())
 
     def _snapshot_file(self, number: int) -> Location:
         return self.root / "_snapshots" / f"{number:012d}"

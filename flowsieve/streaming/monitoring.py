@@ -1,4 +1,4 @@
-"""Live views of the feed. Each function turns a stream of messages into a stream of closed windows."""
+"""Live views of the feed: from a stream of messages to a stream of closed windows."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from flowsieve.functions.times import MINUTE, seconds_between
 from flowsieve.functions.values import is_complete
 from flowsieve.model.autoencoder import Autoencoder
+from flowsieve.model.drift import median_score
 from flowsieve.model.scoring import exceeds, score
 from flowsieve.operators.distinct import DistinctAggregation
 from flowsieve.operators.features import aggregate_statistics
@@ -13,6 +14,7 @@ from flowsieve.operators.geo import locate
 from flowsieve.operators.parsing import parse_flows
 from flowsieve.schemas import REJECT_STAGES
 from flowsieve.sources.topic import IS_HEARTBEAT
+from flowsieve.streaming.runtime import StreamJob, StreamSettings
 from flowsieve.streaming.windows import (
     WINDOW_SECONDS,
     keep_after_watermark,
@@ -100,3 +102,16 @@ def live_score_drift(
         .selectExpr("window.start AS period_start", "* EXCEPT (window)")
         .withColumn("drifted", ~F.col("share_above").between(*STEADY_SHARE))
     )
+
+
+def start_drift_monitor(
+    messages: DataFrame,
+    model: Autoencoder,
+    history: DataFrame,
+    monitoring_table: str,
+    settings: StreamSettings,
+    delay_seconds: int = 0,
+) -> StreamJob:
+    """Append ``live_score_drift`` against the history's median score to a Parquet table as each period closes."""
+    periods = live_score_drift(messages, model, median_score(history, model), delay_seconds=delay_seconds)
+    return settings.to_files(periods, "score-drift", monitoring_table)

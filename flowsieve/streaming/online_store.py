@@ -10,6 +10,7 @@ from flowsieve.jobs.feature_store import with_bucket
 from flowsieve.operators.feature_store import newest_per_pair
 from flowsieve.operators.ordering import latest
 from flowsieve.schemas import INT, KEYED_FEATURES, PAIR, STRING, record
+from flowsieve.sources.files import has_files
 from flowsieve.sources.layouts import Layout
 from flowsieve.sources.tables import AppendTable, SnapshotTable
 from flowsieve.streaming.runtime import StreamJob, StreamSettings
@@ -46,7 +47,7 @@ class OnlineStore:
     def read(self) -> DataFrame:
         waiting = self._waiting_rows()
         stored = self.table.read()
-        return latest(stored.union(waiting), ["bucket", *PAIR], _VERSION) if waiting.inputFiles() else stored
+        return latest(stored.union(waiting), ["bucket", *PAIR], _VERSION) if has_files(waiting) else stored
 
     def upsert(self, features: DataFrame, load_id: str) -> None:
         """Insert live feature rows, or replace stored ones that are no newer. Repeating it changes nothing."""

@@ -61,11 +61,9 @@ def start_scoring(
 
 def _assign_models(features: DataFrame, deployments: list[Deployment]) -> DataFrame:
     """Add ``model_name``. The first deployment also takes any window that none covers."""
-    in_charge = F.lit(deployments[0].model_name)
-    for name, from_micros, _ in deployments[1:]:
-        covered = F.lit(True) if from_micros is None else F.unix_micros("window_start") >= from_micros
-        in_charge = F.when(covered, name).otherwise(in_charge)
-    return features.withColumn("model_name", in_charge)
+    start = F.unix_micros("window_start")
+    claims = [F.lit(name) if since is None else F.when(start >= since, name) for name, since, _ in deployments]
+    return features.withColumn("model_name", F.coalesce(*reversed(claims), F.lit(deployments[0].model_name)))
 
 
 @dataclass(frozen=True)

@@ -77,7 +77,10 @@ def live_features(
 def end_time_features(
     messages: DataFrame, seconds: int = WINDOW_SECONDS, delay_seconds: int = END_TIME_DELAY_SECONDS
 ) -> DataFrame:
-    """Features per window of the time at which flows ended, waiting ``delay_seconds`` for slow senders."""
+    """Features per window of the time at which flows ended, waiting ``delay_seconds`` for slow senders.
+
+    Senders' clocks move the watermark here, so one that runs far ahead makes everybody else's flows late.
+    """
     # Spark's watermark starts at the epoch, and senders' clocks can lie before it. Moving all times
     # forward by a whole number of windows keeps such flows from being late before anything has arrived.
     shift = (_SECONDS_BEFORE_EPOCH // seconds + 1) * seconds

@@ -6,14 +6,14 @@ from flowsieve.cli import COMMANDS, main
 from flowsieve.model.store import ModelStore
 from flowsieve.operators.parsing import parse_flows, valid_flows
 from flowsieve.operators.synthetic import TrafficProfile
-from flowsieve.schemas import FEATURE_HISTORY, MESSAGE
-from flowsieve.sources.files import write_avro_messages
+from flowsieve.schemas import FEATURE_HISTORY, FLOW_LOG, MESSAGE
+from flowsieve.sources.files import read_feature_files, write_avro_messages
 from flowsieve.sources.tables import read_rows
 from flowsieve.sources.topic import FolderTopic
 from flowsieve.streaming.ingest import read_streamed_features
 from flowsieve.streaming.runtime import StreamSettings
 from flowsieve.streaming.synthetic_feed import start_synthetic_feed
-from tests.builders import at, feature_row, frame, message, payload, untrained_model
+from tests.builders import at, feature_row, flow, frame, message, payload, untrained_model
 from tests.comparing import tuples_of
 
 
@@ -76,6 +76,34 @@ def test_streaming_commands_work_off_a_topic(spark, folder, run):
     assert not spark.streams.active
 
 
+def test_flows_can_be_loaded_published_and_backfilled(spark, folder, run):
+    frame(spark, [flow()], FLOW_LOG).write.parquet(f"{folder}/flows")
+    frame(spark, [feature_row(1)], FEATURE_HISTORY).write.parquet(f"{folder}/history")
+    run("load-history @flows @history @tables")
+    run("publish-flows @tables/logs @topic")
+    published = FolderTopic(spark, f"{folder}/topic").read()
+    write_avro_messages(published, f"{folder}/avro")
+    published.selectExpr("string(payload)").write.text(f"{folder}/text")
+    run("backfill-new-files @avro @incremental")
+    run("backfill-text @text @backfill --window-seconds 10")
+    assert tuples_of(read_rows(spark, f"{folder}/incremental/features"), "max_tx_bytes") == [(100,)]
+    assert tuples_of(read_feature_files(spark, f"{folder}/backfill/aggregate"), "window_end") == [(at(10),)]
+
+
+def test_the_other_streaming_commands_start_and_end_on_an_empty_topic(spark, folder, run, awkward_dir):
+    ModelStore(spark, f"{folder}/models").save("serving", untrained_model())
+    run("deploy @models serving")
+    for line in (
+        "stream-alerts @topic @models @alerts",
+        "stream-serve @topic @models @serving",
+        f"stream-drift @topic @models {awkward_dir}/feature_history.parquet @drift",
+        f"stream-geo @topic {awkward_dir}/geo_blocks.parquet @map --files-per-batch 3",
+        *[f"stream-view @topic {view} @{view}" for view in ("fan-in", "estimated", "by-end-time", "deduplicated")],
+    ):
+        run(f"{line} --checkpoint @progress --until-caught-up")
+    assert not spark.streams.active
+
+
 def test_synthetic_traffic_is_published_at_once_or_as_a_feed(spark, folder, run):
     run("publish-synthetic @batch 10 --anomalous-share 1")
     settings = StreamSettings(f"{folder}/progress")

@@ -99,13 +99,14 @@ def test_a_rerun_of_historical_detection_replaces_its_rows(spark, folder):
         assert read_rows(spark, f"{folder}/features").count() == 3
 
 
-def test_the_model_job_saves_its_model_losses_and_alerts(spark, folder):
+def test_the_model_job_saves_its_model_losses_and_alerts_once(spark, folder):
     rows = [feature_row(n, level=100 + n) for n in range(80)]
     rows += [feature_row(80, level=9e4), feature_row(81, level=9e4, dst_ip=None), feature_row(82, min_duration=None)]
     write_feature_files(frame(spark, rows, FEATURE_HISTORY), f"{folder}/in")
-    scored, model = detection.detect_anomalies(
-        spark, f"{folder}/in", f"{folder}/models", f"{folder}/anomalies", epochs=30
-    )
+    arguments = spark, f"{folder}/in", f"{folder}/models", f"{folder}/anomalies"
+    with crash_once(ModelStore, "save"), pytest.raises(Crash):
+        detection.detect_anomalies(*arguments, epochs=30)
+    scored, model = detection.detect_anomalies(*arguments, epochs=30)
     verdicts = dict(tuples_of(scored, "feature_id", "is_anomaly"))
     assert verdicts == dict.fromkeys(range(80), 0) | {80: 1, 81: 1, 82: None}
     store, log = ModelStore(spark, f"{folder}/models"), AnomalyLog(spark, f"{folder}/anomalies")

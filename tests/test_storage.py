@@ -94,7 +94,7 @@ def test_an_upsert_replaces_outdated_rows_and_leaves_other_days_alone(spark, fol
         merge(*load)
         assert sorted(tuples_of(table.read(), "feature_id", "avg_duration")) == [(2, None), (3, 5.0)]
     assert table.read(["2024-01-02"]).inputFiles() == other_day
-    assert len(table.superseded_folders()) == 3
+    assert table.snapshot_number() == 4 and len(table.superseded_folders()) == 3
     assert not any(stale in path for stale in table.superseded_folders() for path in table.read().inputFiles())
 
 
