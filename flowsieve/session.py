@@ -28,7 +28,7 @@ RECOMMENDED_CONF = {
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the recommended settings. Results are the same on any other session."""
+    """A session with the recommended settings. They affect speed and storage, not results."""
     builder = SparkSession.builder.appName("flowsieve").config(map={**RECOMMENDED_CONF, **(conf or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
     # A stream keeps a state store per shuffle partition, and the default of 200 is far too many for one machine.

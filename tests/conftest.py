@@ -9,6 +9,16 @@ from pyspark.sql import SparkSession
 from flowsieve.session import build_session
 from tests.awkward import write_awkward_tables, write_tables
 
+QUICK_ON_TINY_INPUTS = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.leafNodeDefaultParallelism": "3",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
@@ -20,7 +30,7 @@ def spark() -> SparkSession:
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
+            **QUICK_ON_TINY_INPUTS,
         },
     )
     session.sparkContext.setLogLevel("ERROR")

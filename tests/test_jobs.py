@@ -1,5 +1,6 @@
 """Batch jobs from files to outputs, also when they are repeated or die. Bad payloads are made up."""
 
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -45,6 +46,17 @@ def test_the_text_backfill_spans_files_and_keeps_the_bytes_of_bad_lines(spark, t
     )
 
 
+@pytest.mark.parametrize("clock", ["0001-01-01T00:00:00", "1582-10-10T00:00:00", "9999-12-31T23:58:00"])
+def test_clocks_at_the_ends_of_the_calendar_survive_storage(spark, tmp_path, clock):
+    body, seconds = payload(endTime=clock), int(datetime.fromisoformat(f"{clock}Z").timestamp())
+    (tmp_path / "a.json").write_bytes(body)
+    features = read_feature_files(spark, backfill.backfill_text(spark, f"{tmp_path}/*.json", f"{tmp_path}/out"))
+    assert tuples_of(features.selectExpr("unix_seconds(window_end)")) == [(seconds + 120,)]
+    logs = archive.create_tables(spark, str(tmp_path)).logs
+    archive.archive_messages(frame(spark, [message(0, body)], MESSAGE), logs.root.path, f"{tmp_path}/out")
+    assert tuples_of(logs.read().selectExpr("unix_seconds(end_time)")) == [(seconds,)]
+
+
 def test_late_files_are_merged_once_even_if_a_run_dies(spark, folder):
     def run():
         return backfill_new_files(spark, f"{folder}/in", f"{folder}/out").read()
