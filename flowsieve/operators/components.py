@@ -3,36 +3,32 @@
 After Łącki, Mirrokni and Włodarczyk, "Connected Components at Scale via Local Contractions" (2018).
 """
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowsieve.operators.joins import Lookup
 from flowsieve.session import checkpoint
 
-SINGLE_TASK_EDGES = 100_000
-
 
-def connected_components(edges: DataFrame, single_task_edges: int = SINGLE_TASK_EDGES) -> DataFrame:
-    """Give each ``node`` that shares an edge (text columns ``a`` and ``b``) with another a ``component``.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Give each ``node`` that shares an edge (columns ``a`` and ``b``) with another a ``component``.
 
-    A component is named after one of its nodes. In every pass each node merges into whichever of itself and
-    its neighbours hashes lowest, which removes a constant share of the nodes however long the chains are.
-    Passes go on until at most ``single_task_edges`` are left, few enough to finish in a single step.
+    A component is named after one of its nodes. In every pass each node merges into whichever of itself and its
+    neighbours ranks lowest, until no edge is left. The first pass ranks nodes by value, which settles cliques at
+    once. Later passes rank them by a hash, which removes a constant share of them however long the chains are.
     """
-    merges = []
+    merges: list[Lookup] = []
     edges = checkpoint(_simple(edges))
-    while edges.count() > single_task_edges:
+    while not merges or edges.count():
+        rank = f"xxhash64({(len(merges) - 1) // 2}, other)" if merges else "0"
         reach = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, other)")
-        lowest = F.expr(f"min(struct(xxhash64({len(merges)}, other), other)).other AS component")
-        merges.append(Lookup(reach.groupBy("node").agg(lowest)))
-        renamed = merges[-1].attach(edges.selectExpr("a AS node", "b"), ["node"])
-        renamed = merges[-1].attach(renamed.selectExpr("component AS a", "b AS node"), ["node"])
+        merge = Lookup(reach.groupBy("node").agg(F.expr(f"min(struct({rank}, other)).other AS component")))
+        renamed = merge.attach(edges.selectExpr("a AS node", "b"), ["node"])
+        renamed = merge.attach(renamed.selectExpr("component AS a", "b AS node"), ["node"])
         edges = checkpoint(_simple(renamed.selectExpr("a", "component AS b")))
+        merges.append(merge)
 
-    labels = edges.coalesce(1).mapInArrow(_union_find, "node string, component string")
+    labels = merges.pop().rows
     for merge in reversed(merges):
         members = merge.rows.selectExpr("node AS member", "component AS node")
         resolved = Lookup(labels).attach(members, ["node"], "left")
@@ -42,21 +38,3 @@ def connected_components(edges: DataFrame, single_task_edges: int = SINGLE_TASK_
 
 def _simple(edges: DataFrame) -> DataFrame:
     return edges.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-
-
-def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parents: dict[str, str] = {}
-
-    def root(node: str) -> str:
-        while parents.setdefault(node, node) != node:
-            parents[node] = parents[parents[node]]
-            node = parents[node]
-        return node
-
-    for batch in batches:
-        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist(), strict=True):
-            low, high = sorted((root(a), root(b)))
-            parents[high] = low
-    nodes = list(parents)
-    columns = [pa.array(nodes, pa.string()), pa.array([root(node) for node in nodes], pa.string())]
-    yield pa.record_batch(columns, names=["node", "component"])

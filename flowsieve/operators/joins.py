@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from flowsieve.session import checkpoint
 
 BROADCAST_BYTES = 64 << 20
-SALTS = 16
+ROWS_PER_SALT = 500_000
+
+# These bound the two helper tables of a large lookup. They affect its speed, never its rows.
+FILTER_WORDS = 1 << 21
+HEAVY_KEYS = 100_000
+
+_SAMPLED_ROWS_PER_SALT = 100
 
 
 def join_on(
@@ -29,25 +35,73 @@ def never_broadcast(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
+def thin_out(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Without shuffling ``rows``, drop most of those whose keys are not in ``wanted`` and none of the others.
+
+    This is a blocked Bloom filter: a key sets three bits in one of ``FILTER_WORDS`` 64-bit words.
+    """
+    hashed = _key_hash(wanted, keys)
+    word = F.pmod(hashed, F.lit(FILTER_WORDS))
+    first, second, third = (
+        F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(hashed, shift).cast("int"))
+        for shift in (40, 46, 52)
+    )
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    return rows.join(F.broadcast(words), (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits), "semi")
+
+
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    where: Column | None = None,
+    rows_per_salt: int = ROWS_PER_SALT,
+) -> DataFrame:
+    """``join_on`` by a shuffle that gives a key one task for every ``rows_per_salt`` of its ``rows``.
+
+    A sample tells which keys are that heavy. Only their rows of ``table`` are copied, once per task.
+    """
+    hashed, share = _key_hash(table, keys), min(1.0, _SAMPLED_ROWS_PER_SALT / rows_per_salt)
+    sampled = rows.select(hashed.alias("_heavy")).sample(share, seed=0)
+    salts = sampled.groupBy("_heavy").agg(F.ceil(F.count("*") / (share * rows_per_salt)).cast("int").alias("_salts"))
+    heavy = F.broadcast(checkpoint(salts.where("_salts > 1").orderBy(F.desc("_salts")).limit(HEAVY_KEYS)))
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        marked = side.join(heavy, hashed == F.col("_heavy"), "left")
+        return marked.withColumn("_salt", F.expr(salt)).drop("_heavy", "_salts")
+
+    dealt = salted(rows, "spark_partition_id() % coalesce(_salts, 1)")
+    copies = salted(table, "explode(sequence(0, coalesce(_salts, 1) - 1))")
+    return join_on(dealt, never_broadcast(copies), [*keys, "_salt"], how, where).drop("_salt")
+
+
+def _key_hash(table: DataFrame, keys: Sequence[str]) -> Column:
+    """A hash of the keys in the types that ``table`` gives them, so that both sides of a join agree on it."""
+    return F.xxhash64(*[F.col(key).try_cast(table.schema[key].dataType) for key in keys])
+
+
 class Lookup:
     """A flat table that is usually small but may grow with the data.
 
-    It is computed once and measured. Up to ``limit`` bytes it is broadcast. Beyond that it is joined
-    by a salted shuffle, so that the rows of a very common key go to many tasks.
+    It is computed once and measured. Up to ``limit`` bytes it is broadcast. Beyond that, rows that cannot
+    match are thinned out and the rest are joined by a shuffle that splits heavy keys.
     """
 
     def __init__(self, rows: DataFrame, limit: int = BROADCAST_BYTES):
         self.rows = checkpoint(rows)
         widths = [f"coalesce(octet_length({name}), 0)" for name, kind in rows.dtypes if kind in ("string", "binary")]
         row_bytes = " + ".join([f"{16 * len(rows.columns)}L", *widths])
-        self.is_small = self.rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= limit
+        size = self.rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
+        self.is_empty, self.is_small = size == 0, size <= limit
 
     def attach(
         self, rows: DataFrame, keys: Sequence[str], how: str = "inner", where: Column | None = None
     ) -> DataFrame:
-        """``join_on`` with this table as the right side of an inner, left or semi join."""
+        """``join_on`` with this table as the right side of an inner, left, semi or anti join."""
         if self.is_small:
             return join_on(rows, F.broadcast(self.rows), keys, how, where)
-        salted = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
-        copies = self.rows.withColumn("_salt", F.expr(f"explode(sequence(0, {SALTS - 1}))"))
-        return join_on(salted, never_broadcast(copies), [*keys, "_salt"], how, where).drop("_salt")
+        if how == "inner" or how.endswith("semi"):
+            rows = thin_out(rows, self.rows, keys)
+        return salted_join(rows, self.rows, keys, how, where)

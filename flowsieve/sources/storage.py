@@ -28,6 +28,11 @@ class Location:
     def _system(self):
         return self._handle.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    @property
+    def qualified(self) -> str:
+        """The absolute path with its file system, which means the same on every machine."""
+        return self._system.makeQualified(self._handle).toString()
+
     @property
     def parent(self) -> Location:
         return Location(self.spark, self._system.makeQualified(self._handle).getParent().toString())
