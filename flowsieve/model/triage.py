@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from flowsieve.functions.times import MINUTE, plus_seconds, seconds_between
 from flowsieve.model.autoencoder import Autoencoder
 from flowsieve.model.scoring import anomalies, exceeds, reconstruct, score
-from flowsieve.operators.components import SINGLE_TASK_EDGES, connected_components
+from flowsieve.operators.components import connected_components
 from flowsieve.operators.feature_store import RERUN_ORDER, current_rows, with_window_date
 from flowsieve.operators.features import in_windows, window_statistics
 from flowsieve.operators.joins import Lookup, never_broadcast
@@ -85,7 +85,7 @@ def flows_behind_anomalies(flows: DataFrame, model: Autoencoder, seconds: int =
     return evidence.select("window_start", "score", *FLOW)
 
 
-def campaigns(flagged: DataFrame, single_task_edges: int = SINGLE_TASK_EDGES) -> DataFrame:
+def campaigns(flagged: DataFrame) -> DataFrame:
     """Group subscribers that are linked through shared flagged destinations, by chains of any length.
 
     A destination is represented by its least subscriber, its *anchor*. That leaves one edge per link
@@ -94,7 +94,7 @@ def campaigns(flagged: DataFrame, single_task_edges: int = SINGLE_TASK_EDGES) ->
     links = checkpoint(flagged.where("dst_ip IS NOT NULL").select(*PAIR).distinct())
     anchors = Lookup(links.groupBy("dst_ip").agg(F.min("subscriber_id").alias("anchor")))
     anchored = anchors.attach(links, ["dst_ip"])
-    groups = connected_components(anchored.selectExpr("subscriber_id AS a", "anchor AS b"), single_task_edges)
+    groups = connected_components(anchored.selectExpr("subscriber_id AS a", "anchor AS b"))
     members = checkpoint(
         anchored.groupBy("subscriber_id")
         .agg(F.count("*").alias("own_links"), F.expr("count_if(anchor = subscriber_id) AS anchored"))
