@@ -14,6 +14,7 @@ ROWS_PER_SALT = 500_000
 FILTER_WORDS = 1 << 21
 HEAVY_KEYS = 100_000
 
+FILTER_SHIFTS = (40, 46, 52)
 _SAMPLED_ROWS_PER_SALT = 100
 
 
@@ -35,18 +36,17 @@ def never_broadcast(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
-def thin_out(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Without shuffling ``rows``, drop most of those whose keys are not in ``wanted`` and none of the others.
+def bloom_bits(hashed: Column) -> Column:
+    """The bits that a hash sets in its 64-bit word of a blocked Bloom filter."""
+    places = [F.shiftrightunsigned(hashed, shift).cast("int") % 64 for shift in FILTER_SHIFTS]
+    first, second, third = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    return first.bitwiseOR(second).bitwiseOR(third)
 
-    This is a blocked Bloom filter: a key sets three bits in one of ``FILTER_WORDS`` 64-bit words.
-    """
+
+def thin_out(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Without shuffling ``rows``, drop most of those whose keys are not in ``wanted`` and none of the others."""
     hashed = _key_hash(wanted, keys)
-    word = F.pmod(hashed, F.lit(FILTER_WORDS))
-    first, second, third = (
-        F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(hashed, shift).cast("int"))
-        for shift in (40, 46, 52)
-    )
-    bits = first.bitwiseOR(second).bitwiseOR(third)
+    word, bits = F.pmod(hashed, F.lit(FILTER_WORDS)), bloom_bits(hashed)
     words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     return rows.join(F.broadcast(words), (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits), "semi")
 
