@@ -7,11 +7,17 @@ The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels``
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowsieve.llm.decontamination import find_leaks
 from flowsieve.llm.encoding import tokenizer_file
+from flowsieve.llm.html_extraction import fit_extractor, weakly_labelled
+from flowsieve.llm.jaccard_join import similarity_classes
+from flowsieve.llm.language_id import fit_language_model
 from flowsieve.llm.mixing import cyclic_weights, plan_mix
+from flowsieve.llm.pivot_search import quantize, top_inner_products
 from flowsieve.llm.quality import QualityModel, fit_quality_model
 from flowsieve.llm.secret_scan import ENTROPY, RULES, secret_spans
 from flowsieve.llm.token_records import read_token_records, write_token_records
+from flowsieve.llm.warc import page_catalog, read_warc, write_warc
 from flowsieve.session import spread, work_folder
 from flowsieve.sources.dataset import table_path
 
@@ -43,6 +49,36 @@ def token_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     return export_tokens(corpus_table(spark, sf_dir, "documents"))
 
 
+def warc_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Archive every page, and catalogue the responses and revisits that are read back."""
+    archives = write_warc(spread(corpus_table(spark, sf_dir, "pages")), work_folder(spark, "warc"))
+    return page_catalog(read_warc(archives))
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which documents hold which benchmark items, copied or edited, and where."""
+    return find_leaks(spread(corpus_table(spark, sf_dir, "documents")), corpus_table(spark, sf_dir, "benchmark"))
+
+
+def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every fiftieth embedding, the five others with the greatest inner product, in steps of 1/256."""
+    vectors = corpus_table(spark, sf_dir, "embeddings").select("vec_id", quantize("embedding", 256).alias("vector"))
+    return top_inner_products(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's main language, by a model that a quarter of the documents were held out from."""
+    docs, held_out = corpus_table(spark, sf_dir, "documents"), in_fold(2, 4)
+    found = fit_language_model(docs.where(~held_out)).identify("text")
+    labelled = spread(docs).select("doc_id", held_out.alias("held_out"), found.alias("found"))
+    return labelled.selectExpr("doc_id", "held_out", "found.lang AS lang_pred", "found.score AS score")
+
+
+def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's class and number of links, at a Jaccard similarity of 0.8 or more over five-word shingles."""
+    return similarity_classes(spread(corpus_table(spark, sf_dir, "documents")))
+
+
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The words taken of each document when sources weigh 1, 2 and 3 in turn and are read at most three times."""
     plan = plan_mix(spread(corpus_table(spark, sf_dir, "documents")), cyclic_weights(SOURCE_WEIGHTS))
@@ -81,3 +117,11 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = spread(corpus_table(spark, sf_dir, "documents"))
     scored = docs.select("doc_id", in_fold(0, 5).alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= MIN_QUALITY).cast("int"))
+
+
+def page_main_text(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each page's article as plain text, by an extractor trained from the pages themselves."""
+    pages = corpus_table(spark, sf_dir, "pages")
+    text = fit_extractor(weakly_labelled(pages)).main_text("html")
+    extracted = spread(pages).select("page_id", "url", text.alias("text"))
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))

@@ -64,20 +64,21 @@ def each_row(batches: Iterable[pa.RecordBatch], at_once: int = 128) -> Iterator[
             yield from batch.slice(start, at_once).to_pylist()
 
 
-def runs(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
-    """The stretches of rows with one value in the integer column ``key``, which the caller keeps bounded.
+def runs(batches: Iterable[pa.RecordBatch], *key: str) -> Iterator[pa.RecordBatch]:
+    """The stretches of rows that agree in the integer ``key`` columns. The caller keeps their size bounded.
 
     For many small groups this costs far less than ``applyInArrow``, which opens a stream for each.
     """
     held, current = [], None
     for batch in filter(len, batches):
-        keys = batch[key].to_numpy()
-        for start, end in pairwise([0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist(), len(keys)]):
-            if held and keys[start] != current:
+        keys = np.column_stack([batch[name].to_numpy() for name in key])
+        changes = np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1
+        for start, end in pairwise([0, *changes.tolist(), len(keys)]):
+            if held and (start or (keys[0] != current).any()):
                 yield pa.concat_batches(held)
                 held = []
             held.append(batch.slice(start, end - start))
-            current = keys[start]
+        current = keys[-1]
     if held:
         yield pa.concat_batches(held)
 
