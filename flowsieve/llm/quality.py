@@ -77,7 +77,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, settings: QualitySetti
             draws.integer("shard", 0, settings.shards - 1).alias("shard"),
             F.xxhash64("doc_id", "text").alias("key"),
             "label",
-            _sparse_vector("text", settings).alias("vector"),
+            sparse_vector("text", settings).alias("vector"),
         ).select("shard", "key", "label", "vector.*")
     )
     state = np.zeros((2, 1 << settings.hash_bits))
@@ -165,7 +165,10 @@ def _features(texts: Sequence[str], settings: QualitySettings) -> Iterator[tuple
         yield np.arange(len(texts)), buckets(mix(constant.astype(np.uint64))), np.full(len(texts), 0.25)
 
 
-def _sparse_vector(text: Column | str, settings: QualitySettings) -> Column:
+def sparse_vector(text: Column | str, settings: QualitySettings | None = None) -> Column:
+    """A text's features as ascending ``buckets`` and their ``values``."""
+    settings = settings or QualitySettings()
+
     @F.arrow_udf("struct<buckets: array<int>, values: array<float>>")
     def hashed_ngrams(column: pa.Array) -> pa.Array:
         vectors = []

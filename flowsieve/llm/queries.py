@@ -55,6 +55,16 @@ def warc_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     return page_catalog(read_warc(archives))
 
 
+PAGE_CATALOG_SQL = """
+    WITH payloads AS (
+        SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes, sha256(coalesce(html, '')) AS payload_digest,
+               if(payload_bytes >= 100, min(page_id) OVER (PARTITION BY html), page_id) AS first_id
+        FROM pages)
+    SELECT page_id, payload_bytes, payload_digest, if(first_id = page_id, 'response', 'revisit') AS record_type,
+           nullif(first_id, page_id) AS refers_to
+    FROM payloads"""
+
+
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which documents hold which benchmark items, copied or edited, and where."""
     return find_leaks(spread(corpus_table(spark, sf_dir, "documents")), corpus_table(spark, sf_dir, "benchmark"))
@@ -66,6 +76,16 @@ def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     return top_inner_products(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
 
 
+NEAREST_EMBEDDINGS_SQL = """
+    WITH vectors AS (
+        SELECT vec_id, list_transform(embedding, lambda x: floor(256 * x::DOUBLE)) AS vector FROM embeddings
+        WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding))
+    SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INT AS rank, vec_id, score
+    FROM (SELECT q.vec_id AS query_id, c.vec_id, list_inner_product(q.vector, c.vector)::BIGINT AS score
+          FROM vectors q JOIN vectors c ON q.vec_id <> c.vec_id WHERE q.vec_id % 50 = 0)
+    QUALIFY rank <= 5"""
+
+
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's main language, by a model that a quarter of the documents were held out from."""
     docs, held_out = corpus_table(spark, sf_dir, "documents"), in_fold(2, 4)
@@ -86,6 +106,23 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     return per_row.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "copies")
 
 
+MIX_TARGETS_SQL = r"""
+    WITH RECURSIVE sized AS (
+        SELECT doc_id, source, coalesce(len(regexp_extract_all(text, '[^\x20\x09-\x0D]+')), 0) AS size FROM documents),
+    sources AS (
+        SELECT source, sum(size)::BIGINT AS source_size,
+               (row_number() OVER (ORDER BY source NULLS LAST) - 1) % 3 + 1 AS weight
+        FROM sized GROUP BY source),
+    levels(level) AS (
+        SELECT 0::DOUBLE
+        UNION
+        SELECT (sum(source_size) - sum(if(level * weight > 3 * source_size, 3 * source_size, 0)))
+               / sum(if(level * weight > 3 * source_size, 0, weight))
+        FROM levels, sources GROUP BY level)
+    SELECT doc_id, size, source_size, least(3 * source_size, weight * (SELECT max(level) FROM levels)) AS target
+    FROM sized JOIN sources ON sized.source IS NOT DISTINCT FROM sources.source"""
+
+
 def secret_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document, the secrets of each known form, a digest of their places, and those with the entropy findings."""
 
@@ -105,6 +142,16 @@ def secret_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+SECRET_COUNTS_SQL = """
+    SELECT doc_id,
+           len([found FOR found IN regexp_extract_all(
+                   text, '(?i:password|passwd|secret|token|api_?key)["'']? *[:=] *["'']?([A-Za-z0-9+/_.=-]+)', 1)
+                IF length(found) >= 8]) AS n_assign,
+           len([found FOR found IN regexp_extract_all(text, 'AKIA[A-Z0-9]+') IF length(found) >= 16]) AS n_access,
+           len([found FOR found IN regexp_extract_all(text, '[0-9a-f]+') IF length(found) >= 32]) AS n_hex
+    FROM (SELECT doc_id, coalesce(text, '') AS text FROM documents)"""
+
+
 def quality_model(spark: SparkSession, sf_dir: str) -> QualityModel:
     """The classifier learned from the dataset's labels, with a fifth of them held out."""
     labels = corpus_table(spark, sf_dir, "labels").where(~in_fold(0, 5)).selectExpr("doc_id", "quality AS label")

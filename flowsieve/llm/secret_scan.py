@@ -140,14 +140,16 @@ def window_entropies(candidate: str, window: int) -> Iterator[float]:
 
 
 def _random_stretches(candidate: re.Match, kind: CharacterClass) -> list[list[int]]:
+    """The high-entropy windows, merged. Each reaches a window further, as a key's ends may be dull by chance."""
     stretches: list[list[int]] = []
-    for start, bits in enumerate(window_entropies(candidate[0], kind.window), candidate.start()):
+    for place, bits in enumerate(window_entropies(candidate[0], kind.window), candidate.start()):
         if bits < kind.min_bits:
             continue
+        start, end = max(place - kind.window, candidate.start()), min(place + 2 * kind.window, candidate.end())
         if stretches and start <= stretches[-1][1]:
-            stretches[-1][1] = start + kind.window
+            stretches[-1][1] = end
         else:
-            stretches.append([start, start + kind.window])
+            stretches.append([start, end])
     return stretches
 
 
