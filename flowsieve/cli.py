@@ -11,20 +11,17 @@ from datetime import UTC, datetime, timedelta
 from typing import Literal, get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from flowsieve.jobs import archive, backfill, detection, feature_store, incremental, publish
 from flowsieve.model.drift import median_score
 from flowsieve.model.store import SERVING, ModelStore
 from flowsieve.operators.features import aggregate_estimated_features
-from flowsieve.operators.synthetic import TrafficProfile, sessions_at_rate
 from flowsieve.session import build_session
 from flowsieve.sources.files import read_avro_messages, read_feature_files
 from flowsieve.sources.tables import read_rows
 from flowsieve.sources.topic import FolderTopic, stream_kafka_topic
 from flowsieve.streaming import alerts, ingest, monitoring, online_store, serving, windows
 from flowsieve.streaming.runtime import UNTIL_CAUGHT_UP, StreamJob, StreamSettings
-from flowsieve.streaming.synthetic_feed import start_synthetic_feed
 
 COMMANDS: dict[str, Callable] = {}
 
@@ -89,15 +86,6 @@ def publish_flows(spark: SparkSession, source_table: str, topic: str, segment: s
     publish.publish_flows(read_rows(spark, source_table), topic, segment)
 
 
-@command
-def publish_synthetic(
-    spark: SparkSession, topic: str, sessions: int, per_minute: int = 1_000, anomalous_share: float = 0.0, seed: int = 0
-):
-    """Publish the flows of a number of synthetic sessions that start now."""
-    starts = sessions_at_rate(spark, sessions, per_minute, F.current_timestamp())
-    publish.publish_synthetic_flows(starts, TrafficProfile(seed, anomalous_share=anomalous_share), topic)
-
-
 @command
 def publish_heartbeat(spark: SparkSession, topic: str):
     """Tell the readers of a quiet topic the time, so that their windows close."""
@@ -283,20 +271,6 @@ def stream_geo(messages: DataFrame, blocks_table: str, output: str, settings: St
     return settings.to_files(monitoring.geo_traffic(messages, blocks, delay_seconds=delay_seconds), "geo", output)
 
 
-@command
-def stream_synthetic(
-    spark: SparkSession,
-    topic: str,
-    settings: StreamSettings,
-    per_minute: int = 1_000,
-    anomalous_share: float = 0.0,
-    seed: int = 0,
-):
-    """Feed a topic folder with synthetic sessions at a steady rate."""
-    profile = TrafficProfile(seed, anomalous_share=anomalous_share)
-    return start_synthetic_feed(spark, topic, per_minute, profile, settings)
-
-
 def _add_argument(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     name, kind = parameter.name, parameter.annotation
     option = f"--{name.replace('_', '-')}"

@@ -1,10 +1,9 @@
-"""Publish real or synthetic flows to the topic that the streaming jobs read."""
+"""Publish flows to the topic that the streaming jobs read."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsieve.functions.wire import encode_flow
-from flowsieve.operators.synthetic import TrafficProfile, synthetic_flows
 from flowsieve.sources.topic import FolderTopic, as_messages, heartbeat
 
 
@@ -13,14 +12,6 @@ def publish_flows(flows: DataFrame, topic: str, segment: str | None = None) -> N
     FolderTopic(flows.sparkSession, topic).publish(as_messages(flows, encode_flow(), F.current_timestamp()), segment)
 
 
-def publish_synthetic_flows(
-    sessions: DataFrame, profile: TrafficProfile, topic: str, segment: str | None = None
-) -> None:
-    """Publish the flows of synthetic sessions, each with the time at which it ends."""
-    messages = as_messages(synthetic_flows(sessions, profile), encode_flow(fraction=False), F.col("end_time"))
-    FolderTopic(sessions.sparkSession, topic).publish(messages, segment)
-
-
 def publish_heartbeat(spark: SparkSession, topic: str) -> None:
     """Tell the readers of a quiet topic the time, so that they can close their windows."""
     FolderTopic(spark, topic).publish(heartbeat(spark, F.current_timestamp()))

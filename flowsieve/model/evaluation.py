@@ -14,10 +14,12 @@ from flowsieve.operators.feature_store import complete_by_day
 from flowsieve.operators.features import window_statistics
 from flowsieve.operators.joins import never_broadcast
 from flowsieve.operators.ordering import medians, range_slices, running_sums
-from flowsieve.operators.synthetic import ANOMALY_FACTOR
 from flowsieve.schemas import INPUTS
 from flowsieve.session import materialize, small_frame
 
+# How many times its usual bytes anomalous traffic moves.
+ANOMALY_FACTOR = 20
+
 
 def with_labels(features: DataFrame, labels: DataFrame) -> DataFrame:
     """Add ``is_normal``: true for the label ``normal``, false for any other, and null without one."""

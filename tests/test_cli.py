@@ -4,15 +4,11 @@ import pytest
 
 from flowsieve.cli import COMMANDS, main
 from flowsieve.model.store import ModelStore
-from flowsieve.operators.parsing import parse_flows, valid_flows
-from flowsieve.operators.synthetic import TrafficProfile
 from flowsieve.schemas import FEATURE_HISTORY, FLOW_LOG, MESSAGE
 from flowsieve.sources.files import read_feature_files, write_avro_messages
 from flowsieve.sources.tables import read_rows
 from flowsieve.sources.topic import FolderTopic
 from flowsieve.streaming.ingest import read_streamed_features
-from flowsieve.streaming.runtime import StreamSettings
-from flowsieve.streaming.synthetic_feed import start_synthetic_feed
 from tests.builders import at, feature_row, flow, frame, message, payload, untrained_model
 from tests.comparing import tuples_of
 
@@ -104,17 +100,6 @@ def test_the_other_streaming_commands_start_and_end_on_an_empty_topic(spark, fol
     assert not spark.streams.active
 
 
-def test_synthetic_traffic_is_published_at_once_or_as_a_feed(spark, folder, run):
-    run("publish-synthetic @batch 10 --anomalous-share 1")
-    settings = StreamSettings(f"{folder}/progress")
-    with start_synthetic_feed(spark, f"{folder}/feed", 600, TrafficProfile(anomalous_share=1), settings) as job:
-        while not FolderTopic(spark, f"{folder}/feed").folder.names():
-            job.queries[0].awaitTermination(1)
-    for name in ("batch", "feed"):
-        messages = FolderTopic(spark, f"{folder}/{name}").read()
-        assert valid_flows(parse_flows(messages)).where("tx_bytes % 20 = 0").count() == messages.count() >= 50
-
-
 def test_a_ready_made_query_can_be_written_out(spark, folder, run, awkward_dir):
     run(f"query traffic.port_scan_windows {awkward_dir} --output @scans")
     assert "unique_targets" in read_rows(spark, f"{folder}/scans").columns
