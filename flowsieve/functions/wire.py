@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from flowsieve.functions import strict_json
 from flowsieve.schemas import FLOW, LONG
 
 # The JSON key of each column, in the order senders usually write them.
@@ -25,9 +26,6 @@ INTEGER_KEYS = tuple(key for name, key in WIRE_KEYS.items() if FLOW[name] == LON
 _PLAIN_TEXT = r'"[#-~]*+"'
 _BACKSLASH = r"'\\'"
 _SHORT_INTEGER = r"-?(?:0|[1-9][0-9]{0,17})"
-_STANDARD_JSON = (
-    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'unreadable')"
-)
 
 
 def encode_flow(fraction: bool = True) -> Column:
@@ -74,25 +72,12 @@ def usual_form_values(pieces: str) -> dict[str, str]:
 def read_any_form(text: str) -> Column:
     """A struct of the twelve values and the ``keys`` present, with times as text.
 
-    It is null unless the text is exactly one standard JSON object whose integer fields hold 64-bit
-    integers or null. ``from_json`` alone overlooks whatever follows the first value, so the text is
-    parsed as the first item of a list whose second holds the text's digest. No text contains its own
-    digest, so only a single value leaves it in second place. Integers are read as variants, which
-    lets the last value of a repeated key count whatever the type of the earlier ones.
+    It is null unless the text is exactly one standard JSON object whose integer fields hold 64-bit integers or null.
     """
-    fields = ", ".join(f"{key} {'VARIANT' if key in INTEGER_KEYS else 'STRING'}" for key in WIRE_KEYS.values())
-    integers = ", ".join(f"get(doc.items, 0).{key}" for key in INTEGER_KEYS)
     values = ", ".join(
-        f"cast(get(doc.items, 0).{key} AS {'BIGINT' if key in INTEGER_KEYS else 'STRING'}) AS {name}"
+        f"{strict_json.as_number(key, 'BIGINT') if key in INTEGER_KEYS else strict_json.as_text(key)} AS {name}"
         for name, key in WIRE_KEYS.items()
     )
-    return F.expr(f"""
-        transform(
-            array(from_json(concat('{{"items":[', {text}, ',{{"subscriberId":"', md5({text}), '"}}]}}'),
-                            'items ARRAY<STRUCT<{fields}>>, unreadable STRING', {_STANDARD_JSON})),
-            doc -> CASE WHEN doc.unreadable IS NULL
-                         AND get(doc.items, 0) IS NOT NULL
-                         AND get(doc.items, 1).subscriberId = md5({text})
-                         AND forall(array({integers}), v -> v IS NULL OR schema_of_variant(v) IN ('BIGINT', 'VOID'))
-                        THEN struct({values}, json_object_keys({text}) AS keys) END
-        )[0]""")
+    typed = " AND ".join(strict_json.is_number_or_null(key, "BIGINT") for key in INTEGER_KEYS)
+    flow = f"CASE WHEN {typed} THEN struct({values}, {strict_json.KEYS} AS keys) END"
+    return strict_json.read_object(text, list(WIRE_KEYS.values()), flow)

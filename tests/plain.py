@@ -20,6 +20,21 @@ def _refuse(constant: str):
     raise ValueError(constant)
 
 
+class _Fraction(float):
+    """A JSON number with a fraction or exponent, which remembers how it was written."""
+
+    def __init__(self, text: str):
+        self.text = text
+
+
+def _compact(value) -> str:
+    if isinstance(value, list):
+        return f"[{','.join(map(_compact, value))}]"
+    if isinstance(value, dict):
+        return "{" + ",".join(f"{_compact(key)}:{_compact(item)}" for key, item in value.items()) + "}"
+    return value.text if isinstance(value, _Fraction) else json.dumps(value, ensure_ascii=False)
+
+
 def _time(text) -> datetime | None:
     if not isinstance(text, str) or not re.fullmatch(r"[0-9]{4}[-0-9]+T[0-9:.]+", text):
         return None
@@ -32,7 +47,7 @@ def _time(text) -> datetime | None:
 def parse(payload: bytes) -> dict | str:
     """The flow in a payload, or the reason for rejecting it."""
     try:
-        record = json.loads(payload.decode(), parse_constant=_refuse)
+        record = json.loads(payload.decode(), parse_constant=_refuse, parse_float=_Fraction)
     except UnicodeDecodeError:
         return "bad_utf8"
     except ValueError:
@@ -49,7 +64,7 @@ def parse(payload: bytes) -> dict | str:
     flow = {}
     for name, key in WIRE_KEYS.items():
         is_final = key in INTEGER_KEYS or record[key] is None or isinstance(record[key], str)
-        flow[name] = record[key] if is_final else json.dumps(record[key], separators=(",", ":"), ensure_ascii=False)
+        flow[name] = record[key] if is_final else _compact(record[key])
     times = {name: _time(flow[name]) for name in ("start_time", "end_time")}
     return "bad_time" if None in times.values() else flow | times
 

@@ -23,6 +23,7 @@ CASES = {
         b" \n" + SOUND + b"\t\r\n",
         json.dumps(wire_record(flow()), sort_keys=True, indent=2).encode(),
         b'{"txBytes": "first", ' + SOUND[1:],
+        b'{"txBytes": {"a": 1, "a": 2}, ' + SOUND[1:],
         SOUND[:-1] + b', "txBytes": null}',
         SOUND.replace(b"srcIP", rb"src\u0049P"),
         SOUND.replace(b"100,", b"-0,"),
@@ -53,6 +54,7 @@ CASES = {
         SOUND.replace(b"100,", b"1e2,"),
         SOUND.replace(b'"SYN"', b"NaN"),
         SOUND[:-1] + b",}",
+        SOUND[:-1] + b", 1.5: 2}",
         SOUND[:-1] + b', "note": Infinity}',
         *(payload(txBytes=value) for value in ("100", "", 1.5, 1.0, True, [1], {}, 2**63, -(2**63) - 1)),
         b'{"txBytes": "100"}',
@@ -61,6 +63,7 @@ CASES = {
         b"{}",
         payload(publishTime="2024-01-01T00:00:00"),
         payload(unreadable=None),
+        payload(vlan=10**2_000),
         payload(vlan=1, subscriberId=None),
         SOUND.replace(b"srcIP", b"srcIp"),
         SOUND.replace(b'"tcpFlag": "SYN", ', b""),
@@ -106,6 +109,12 @@ def test_randomly_damaged_payloads_are_judged_like_a_standard_json_parser_would(
         assert outcome == plain.parse(body), body
 
 
+def test_a_number_in_a_text_field_keeps_its_own_text(spark):
+    written = [b"12345678.5", b"0.0001", b"1e999", b'[ 1.50, {"a\\" 2": -2E+3}, "7" ]']
+    found = outcomes(spark, [SOUND.replace(b'"SYN"', number) for number in written])
+    assert [row["tcp_flag"] for row in found] == ["12345678.5", "0.0001", "1e999", '[1.50,{"a\\" 2":-2E+3},"7"]']
+
+
 def test_archived_messages_may_repeat_their_publish_time(spark):
     found = outcomes(spark, [payload(publishTime={"any": 1}), payload(timestamp=1)], parse_archived_flows)
     assert found == [plain.parse(SOUND), "bad_keys"]
