@@ -7,20 +7,33 @@ import argparse
 import inspect
 import pkgutil
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 from typing import Literal, get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowsieve.jobs import archive, backfill, detection, feature_store, incremental, publish
+from flowsieve.jobs import archive, backfill, detection, feature_import, feature_store, incremental, publish, recluster
 from flowsieve.model.drift import median_score
+from flowsieve.model.evaluation import with_labels
 from flowsieve.model.store import SERVING, ModelStore
+from flowsieve.model.training import MAX_EPOCHS, TrainingSettings
+from flowsieve.operators import hunting
 from flowsieve.operators.features import aggregate_estimated_features
 from flowsieve.session import build_session
+from flowsieve.sources.broker import BrokerTopic
 from flowsieve.sources.files import read_avro_messages, read_feature_files
-from flowsieve.sources.tables import read_rows
-from flowsieve.sources.topic import FolderTopic, stream_kafka_topic
-from flowsieve.streaming import alerts, ingest, monitoring, online_store, serving, windows
+from flowsieve.sources.tables import KeyedTable, read_rows
+from flowsieve.sources.topic import FolderTopic
+from flowsieve.streaming import (
+    alerts,
+    deduplication,
+    ingest,
+    monitoring,
+    online_store,
+    reconciliation,
+    serving,
+    windows,
+)
 from flowsieve.streaming.runtime import UNTIL_CAUGHT_UP, StreamJob, StreamSettings
 
 COMMANDS: dict[str, Callable] = {}
@@ -45,15 +58,15 @@ def load_history(spark: SparkSession, flows_table: str, features_table: str, roo
 
 
 @command
-def backfill_avro(spark: SparkSession, pattern: str, output_root: str, window_seconds: int = 60):
-    """Turn archived Avro messages into JSON feature files and dead letters."""
-    backfill.backfill_avro(spark, pattern, output_root, window_seconds)
+def backfill_avro(spark: SparkSession, pattern: str, output_root: str, window_seconds: int = 60, run: str = ""):
+    """Turn archived Avro messages into JSON feature files and dead letters, replacing those of the same run."""
+    backfill.backfill_avro(spark, pattern, output_root, window_seconds, run)
 
 
 @command
-def backfill_text(spark: SparkSession, pattern: str, output_root: str, window_seconds: int = 120):
-    """Turn JSON-lines flow files into JSON feature files and dead letters."""
-    backfill.backfill_text(spark, pattern, output_root, window_seconds)
+def backfill_text(spark: SparkSession, pattern: str, output_root: str, window_seconds: int = 120, run: str = ""):
+    """Turn JSON-lines flow files into JSON feature files and dead letters, replacing those of the same run."""
+    backfill.backfill_text(spark, pattern, output_root, window_seconds, run)
 
 
 @command
@@ -81,9 +94,23 @@ def deduplicate_log(spark: SparkSession, log_table: str, output_table: str):
 
 
 @command
-def publish_flows(spark: SparkSession, source_table: str, topic: str, segment: str | None = None):
-    """Publish a table of flows to a topic folder."""
-    publish.publish_flows(read_rows(spark, source_table), topic, segment)
+def recluster_log(
+    spark: SparkSession, log_table: str, first_unfinished_day: str, file_bytes: int = recluster.TARGET_FILE_BYTES
+):
+    """Rewrite the finished days of a log table that have gained rows into files sorted for lookups."""
+    recluster.recluster_log(spark, log_table, date.fromisoformat(first_unfinished_day), file_bytes)
+
+
+@command
+def publish_flows(spark: SparkSession, source_table: str, topic: str, segment: str | None = None, kafka: str = ""):
+    """Publish a table of flows to a topic folder, or to a topic on the given Kafka servers."""
+    publish.publish_flows(read_rows(spark, source_table), BrokerTopic(topic, kafka) if kafka else topic, segment)
+
+
+@command
+def replay_archive(spark: SparkSession, pattern: str, topic: str, kafka: str | None = None, folder: str | None = None):
+    """Publish Avro archives with their original ids and times to Kafka servers, or store the records in a folder."""
+    publish.replay_archive(spark, pattern, BrokerTopic(topic, kafka, folder))
 
 
 @command
@@ -99,15 +126,27 @@ def merge_features(spark: SparkSession, pattern: str, table: str):
 
 
 @command
-def export_latest(spark: SparkSession, features_table: str, output_table: str):
+def import_feature_files(spark: SparkSession, pattern: str, features_table: str):
+    """Add feature files with camel-case keys and their window in the file name to a feature table."""
+    feature_import.import_feature_files(spark, pattern, features_table)
+
+
+@command
+def export_latest(spark: SparkSession, features_table: str, output_table: str, buckets: int = feature_store.BUCKETS):
     """Export each pair's newest complete feature row."""
-    feature_store.export_latest(read_rows(spark, features_table), output_table)
+    feature_store.export_latest(read_rows(spark, features_table), output_table, buckets)
 
 
 @command
-def load_online_store(spark: SparkSession, features_table: str, store: str):
+def load_online_store(spark: SparkSession, features_table: str, store: str, buckets: int = feature_store.BUCKETS):
     """Fill the online feature store from a feature table."""
-    online_store.OnlineStore.load(read_rows(spark, features_table), store)
+    online_store.OnlineStore.load(read_rows(spark, features_table), store, buckets)
+
+
+@command
+def compact(spark: SparkSession, table: str):
+    """Fold the updates of the online store, or of a correctable table, into its files."""
+    KeyedTable.open(spark, table).compact()
 
 
 @command
@@ -117,14 +156,16 @@ def train(
     models: str,
     anomalies_table: str,
     name: str = SERVING,
-    epochs: int | None = None,
+    epochs: int = MAX_EPOCHS,
+    until_converged: bool = False,
     seed: int = 0,
     scaled: bool = False,
     state_folder: str | None = None,
 ):
-    """Train and save a model on JSON feature files, and store the rows that it flags."""
+    """Train and save a model on JSON feature files or a feature table, and store the rows that it flags."""
     saves = ModelStore(spark, state_folder) if state_folder else None
-    detection.detect_anomalies(spark, pattern, models, anomalies_table, name, epochs, seed, scaled, saves)
+    settings = TrainingSettings(epochs, seed, until_converged=until_converged)
+    detection.detect_anomalies(spark, pattern, models, anomalies_table, name, settings, scaled, saves)
 
 
 @command
@@ -161,6 +202,24 @@ def retrain_on_drift(
     print(detection.retrain_on_drift(read_rows(spark, features_table), store.load(name), store, new_name, drift_limit))
 
 
+@command
+def reconcile_alerts(
+    spark: SparkSession, log_table: str, models: str, features_table: str, anomalies_table: str, name: str = SERVING
+):
+    """Correct the features and alerts of stream-correctable with the flows that came too late for them."""
+    tables = reconciliation.CorrectableTables(spark, features_table, anomalies_table)
+    reconciliation.correct(read_rows(spark, log_table), ModelStore(spark, models).load(name), tables)
+
+
+@command
+def retro_hunt(
+    spark: SparkSession, log_table: str, features_table: str, labels_table: str, output: str, margin_hours: int = 24
+):
+    """Write everyone who contacted a destination around confirmed anomalous traffic to a Parquet folder."""
+    reviewed = with_labels(read_rows(spark, features_table), read_rows(spark, labels_table))
+    hunting.retro_hunt(read_rows(spark, log_table), reviewed, 3_600 * margin_hours).write.parquet(output)
+
+
 @command
 def query(spark: SparkSession, name: str, dataset: str, output: str | None = None):
     """Run a ready-made query, such as traffic.byte_spikes, and show its first rows or write it as Parquet."""
@@ -200,6 +259,32 @@ def stream_detect(
     return alerts.start_detection(messages, model, anomalies_table, output_root, settings, delay_seconds=delay_seconds)
 
 
+@command
+def stream_correctable(
+    messages: DataFrame,
+    models: str,
+    log_table: str,
+    features_table: str,
+    anomalies_table: str,
+    output_root: str,
+    settings: StreamSettings,
+    name: str = SERVING,
+):
+    """Archive live flows, and store features and alerts that reconcile-alerts can correct."""
+    spark = messages.sparkSession
+    tables = reconciliation.CorrectableTables(spark, features_table, anomalies_table)
+    model = ModelStore(spark, models).load(name)
+    return reconciliation.start_correctable_detection(messages, model, tables, log_table, output_root, settings)
+
+
+@command
+def stream_deduplicated(
+    messages: DataFrame, output_root: str, settings: StreamSettings, remember_days: int | None = None
+):
+    """Write features in which each message id counts once."""
+    return deduplication.start_deduplicated_features(messages, output_root, settings, remember_days=remember_days)
+
+
 @command
 def stream_alerts(
     messages: DataFrame,
@@ -249,7 +334,7 @@ def stream_online_store(messages: DataFrame, store: str, settings: StreamSetting
 @command
 def stream_view(
     messages: DataFrame,
-    view: Literal["health", "fan-in", "estimated", "by-end-time", "deduplicated"],
+    view: Literal["health", "fan-in", "estimated", "by-end-time"],
     output: str,
     settings: StreamSettings,
 ):
@@ -259,7 +344,6 @@ def stream_view(
         "fan-in": monitoring.destination_fan_in,
         "estimated": lambda stream: windows.live_features(stream, aggregate=aggregate_estimated_features),
         "by-end-time": windows.end_time_features,
-        "deduplicated": windows.deduplicated_features,
     }
     return settings.to_files(views[view](messages), view, output)
 
@@ -277,7 +361,7 @@ def _add_argument(parser: argparse.ArgumentParser, parameter: inspect.Parameter)
     if kind is DataFrame:
         parser.add_argument(name, metavar="topic", help="a topic folder, or a Kafka topic with --kafka")
         parser.add_argument("--kafka", metavar="SERVERS", help="Kafka bootstrap servers")
-        parser.add_argument("--files-per-batch", type=int, help="work a folder's backlog off in steps")
+        parser.add_argument("--segments-per-step", type=int, help="work a folder's backlog off in steps")
     elif kind is StreamSettings:
         parser.add_argument("--checkpoint", dest=name, metavar="FOLDER", required=True, help="where progress is kept")
         parser.add_argument("--every", default="10 seconds", help="time between micro-batches (default: %(default)s)")
@@ -309,13 +393,28 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     if "spark" in inspect.signature(function).parameters:
         arguments["spark"] = spark
     if "messages" in arguments:
-        topic, servers, step = arguments["messages"], arguments.pop("kafka"), arguments.pop("files_per_batch")
-        source = stream_kafka_topic(spark, servers, topic) if servers else FolderTopic(spark, topic).stream(step)
-        arguments["messages"] = source
-    if "settings" in arguments:
-        periodic = {"processingTime": arguments.pop("every")}
-        trigger = UNTIL_CAUGHT_UP if arguments.pop("until_caught_up") else periodic
-        arguments["settings"] = StreamSettings(arguments["settings"], trigger)
-    started = function(**arguments)
-    if isinstance(started, StreamJob):
-        started.await_termination()
+        _run_stream(spark, function, **arguments)
+    else:
+        function(**arguments)
+
+
+def _run_stream(
+    spark: SparkSession,
+    start: Callable[..., StreamJob],
+    messages: str,
+    kafka: str | None,
+    segments_per_step: int | None,
+    settings: str,
+    every: str,
+    until_caught_up: bool,
+    **arguments: object,
+) -> None:
+    def run(source: DataFrame, trigger: dict) -> None:
+        start(messages=source, settings=StreamSettings(settings, trigger), **arguments).await_termination()
+
+    if segments_per_step and kafka:
+        raise ValueError("only a topic folder has segments")
+    for step in FolderTopic(spark, messages).backlog(segments_per_step) if segments_per_step else ():
+        run(step, UNTIL_CAUGHT_UP)
+    source = BrokerTopic(messages, kafka).stream(spark) if kafka else FolderTopic(spark, messages).stream()
+    run(source, UNTIL_CAUGHT_UP if until_caught_up else {"processingTime": every})

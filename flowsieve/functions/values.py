@@ -24,6 +24,16 @@ def is_complete() -> Column:
     return are_finite(*INPUTS)
 
 
+def widened(count: str) -> str:
+    """SQL for a byte count as a decimal, so that a few absurd ones cannot stop a job by overflowing a sum."""
+    return f"cast({count} AS DECIMAL(20))"
+
+
+def narrowed(*names: str) -> list[str]:
+    """SQL that turns sums of ``widened`` counts back into integers; null where they do not fit."""
+    return [f"try_cast({name} AS BIGINT) AS {name}" for name in names]
+
+
 def computed_once(**columns: Column | str) -> Column:
     """Expand into the named columns, behind a one-row generator.
 

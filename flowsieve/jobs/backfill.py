@@ -1,38 +1,39 @@
-"""Turn files of wire flows into JSON feature files and dead letters.
+"""Turn files of wire flows into JSON feature files, split by window day, and dead letters.
 
-A job writes its features last and in one step. If it dies it can be run again on the same output root;
-if it has finished, it refuses to.
+Any number of runs can share an output root. A run is named, by default after its input pattern. Running it again,
+after a crash or after success, replaces what it wrote before and touches no file of another run.
 """
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from flowsieve.operators.features import stamp_processing_time, window_features
 from flowsieve.operators.parsing import parse_archived_flows, parse_flows, valid_flows, without_valid_payloads
-from flowsieve.session import cached
+from flowsieve.session import in_parallel, materialize
 from flowsieve.sources.dead_letters import DeadLetters
-from flowsieve.sources.files import read_avro_messages, read_text_lines, write_feature_files
+from flowsieve.sources.files import read_avro_messages, read_text_lines, replace_feature_run
 from flowsieve.sources.storage import Location
 
 _NOT_IN_FEATURES = ("dst_port", "tcp_flag", "protocol_name", "protocol_number")
 
 
-def backfill_avro(spark: SparkSession, pattern: str, output_root: str, window_seconds: int = 60) -> str:
+def backfill_avro(
+    spark: SparkSession, pattern: str, output_root: str, window_seconds: int = 60, run: str | None = None
+) -> str:
     """Features of archived messages by publish time. Returns their folder, ``aggregate/anomaly``."""
-    folder = _unused_folder(spark, output_root, "aggregate/anomaly")
-    with cached(_narrow(parse_archived_flows(read_avro_messages(spark, pattern)))) as parsed:
-        DeadLetters(spark, output_root).keep(parsed, "avro-backfill")
-        write_feature_files(window_features(valid_flows(parsed), "publish_time", window_seconds), folder)
-    return folder
+    parsed = _stored_once(parse_archived_flows(read_avro_messages(spark, pattern)))
+    features = window_features(valid_flows(parsed), "publish_time", window_seconds)
+    return _replace_run(parsed, features, output_root, "aggregate/anomaly", run or _name_after(pattern))
 
 
-def backfill_text(spark: SparkSession, pattern: str, output_root: str, window_seconds: int = 120) -> str:
+def backfill_text(
+    spark: SparkSession, pattern: str, output_root: str, window_seconds: int = 120, run: str | None = None
+) -> str:
     """Features of JSON-lines files by flow end time. Returns their folder, ``aggregate``."""
-    folder = _unused_folder(spark, output_root, "aggregate")
-    with cached(_narrow(parse_text_files(spark, pattern))) as parsed:
-        DeadLetters(spark, output_root).keep(parsed, "text-backfill")
-        features = window_features(valid_flows(parsed), "end_time", window_seconds)
-        write_feature_files(stamp_processing_time(features), folder)
-    return folder
+    parsed = _stored_once(parse_text_files(spark, pattern))
+    features = stamp_processing_time(window_features(valid_flows(parsed), "end_time", window_seconds))
+    return _replace_run(parsed, features, output_root, "aggregate", run or _name_after(pattern))
 
 
 def keep_rejected_lines(spark: SparkSession, pattern: str, output_root: str) -> DeadLetters:
@@ -47,12 +48,17 @@ def parse_text_files(spark: SparkSession, pattern: str) -> DataFrame:
     return parse_flows(read_text_lines(spark, pattern).withColumnRenamed("line_text", "payload"))
 
 
-def _narrow(parsed: DataFrame) -> DataFrame:
-    return without_valid_payloads(parsed).drop(*_NOT_IN_FEATURES)
+def _name_after(pattern: str) -> str:
+    return f"files-{hashlib.sha256(pattern.encode()).hexdigest()[:16]}"
 
 
-def _unused_folder(spark: SparkSession, output_root: str, name: str) -> str:
-    folder = Location(spark, output_root) / name
-    if folder.exists():
-        raise FileExistsError(f"{folder.path} holds the output of a finished run; choose another output root")
-    return folder.path
+def _stored_once(parsed: DataFrame) -> DataFrame:
+    """Both outputs read the parse from shared storage, each only its own columns."""
+    return materialize(without_valid_payloads(parsed).drop(*_NOT_IN_FEATURES))
+
+
+def _replace_run(parsed: DataFrame, features: DataFrame, output_root: str, name: str, run: str) -> str:
+    spark = parsed.sparkSession
+    folder, dead_letters = (Location(spark, output_root) / name).path, DeadLetters(spark, output_root)
+    in_parallel(spark, [lambda: dead_letters.replace(parsed, run), lambda: replace_feature_run(features, folder, run)])
+    return folder

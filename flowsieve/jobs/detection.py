@@ -3,14 +3,15 @@
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from flowsieve.functions.times import MINUTE
+from flowsieve.functions.times import MINUTE, plus_seconds
 from flowsieve.model.autoencoder import Autoencoder
 from flowsieve.model.scaling import InputRanges, input_vectors
 from flowsieve.model.scoring import exceeds, flag, score
 from flowsieve.model.shards import sharded
 from flowsieve.model.store import ModelStore
-from flowsieve.model.training import TrainingSettings, epochs_for_steps, train
+from flowsieve.model.training import TrainingSettings, train
 from flowsieve.model.tuning import adapt, summarize_scores, with_sigma_threshold
 from flowsieve.operators.feature_store import complete_by_day, is_recent, with_window_date
 from flowsieve.operators.features import stamp_processing_time, window_features, with_window_end
@@ -20,7 +21,7 @@ from flowsieve.session import in_parallel, materialize
 from flowsieve.sources.anomalies import AnomalyLog, AnomalySnapshot
 from flowsieve.sources.files import read_feature_files, write_feature_files
 from flowsieve.sources.layouts import FEATURE_RECORD, by_day
-from flowsieve.sources.tables import SnapshotTable
+from flowsieve.sources.tables import SnapshotTable, is_table, read_rows
 
 DRIFT_LIMIT = 1.5
 
@@ -35,15 +36,15 @@ def load_model_inputs(spark: SparkSession, pattern: str, set_aside_folder: str)
 
 
 def fit_model(
-    features: DataFrame, epochs: int | None = None, seed: int = 0, scaled: bool = False, saves: ModelStore | None = None
+    features: DataFrame, settings: TrainingSettings, scaled: bool = False, saves: ModelStore | None = None
 ) -> tuple[Autoencoder, DataFrame]:
     """Train on all complete rows and fit the three-sigma threshold. Returns the model and its loss history.
 
-    Without ``epochs``, training lasts a few thousand optimiser steps. With ``scaled``, the inputs are scaled
-    to their ranges, which become part of the model. With ``saves``, an interrupted run continues.
+    With ``scaled``, the inputs are scaled to their ranges, which become part of the model. With ``saves``, an
+    interrupted run continues.
     """
     with sharded(features, InputRanges.fit(features) if scaled else None) as shards:
-        run = train(shards, TrainingSettings(epochs_for_steps(shards) if epochs is None else epochs, seed), saves)
+        run = train(shards, settings, saves)
         return with_sigma_threshold(shards, run.model), run.loss_history(features.sparkSession)
 
 
@@ -53,21 +54,23 @@ def detect_anomalies(
     models: str,
     anomalies_table: str,
     name: str = "trained",
-    epochs: int | None = None,
-    seed: int = 0,
+    settings: TrainingSettings = TrainingSettings(),
     scaled: bool = False,
     saves: ModelStore | None = None,
+    window_seconds: int = MINUTE,
 ) -> tuple[DataFrame, Autoencoder]:
-    """``fit_model`` on feature files, append the rows that it flags, and save it with its loss history.
+    """``fit_model`` on feature files or a table, append the rows that it flags, and save it with its loss history.
 
     The model is saved last. A run that dies before that trains the same model again and appends nothing twice.
-    Returns all rows, scored, and the model.
+    Rows without a ``window_end`` are taken to last ``window_seconds``. Returns all rows, scored, and the model.
     """
     store = ModelStore(spark, models)
     if name in store.names():
         raise FileExistsError(f"a model named {name} is already saved")
-    features = materialize(read_feature_files(spark, pattern))
-    model, loss_history = fit_model(features, epochs, seed, scaled, saves)
+    stored = read_rows(spark, pattern) if is_table(spark, pattern) else materialize(read_feature_files(spark, pattern))
+    known_end = F.col("window_end") if "window_end" in stored.columns else F.lit(None)
+    features = stored.withColumn("window_end", F.coalesce(known_end, plus_seconds("window_start", window_seconds)))
+    model, loss_history = fit_model(features, settings, scaled, saves)
     flagged = flag(features, model)
     AnomalyLog(spark, anomalies_table).append(flagged, f"training-{model.fingerprint()}")
     store.save(name, model, loss_history)
@@ -75,11 +78,11 @@ def detect_anomalies(
 
 
 def flag_history(
-    history: DataFrame, model: Autoencoder, anomalies_table: str, window_seconds: int = MINUTE
+    history: DataFrame, model: Autoencoder, anomalies_table: str, load_id: str, window_seconds: int = MINUTE
 ) -> DataFrame:
-    """Append the stored feature rows that a saved model flags. Returns all rows, scored."""
+    """Append the stored feature rows that a saved model flags, once per model and ``load_id``. Returns all, scored."""
     flagged = flag(with_window_end(history.drop("window_end"), window_seconds), model)
-    AnomalyLog(history.sparkSession, anomalies_table).append(flagged)
+    AnomalyLog(history.sparkSession, anomalies_table).append(flagged, f"{load_id}-{model.fingerprint()}")
     return flagged
 
 

@@ -1,7 +1,8 @@
 """The stored feature tables: one keyed by window for analysis, one keyed by pair for online lookup."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from flowsieve.functions.values import is_complete
 from flowsieve.operators.feature_store import RERUN_ORDER, newest_per_pair, with_window_date
@@ -13,7 +14,7 @@ from flowsieve.sources.tables import SnapshotTable
 BUCKETS = 16
 
 BY_WINDOW = by_day("window_date", {"feature_id": LONG, **KEYED_FEATURES, "processing_time": TIMESTAMP})
-LATEST_BY_PAIR = Layout(record({"feature_id": LONG, **KEYED_FEATURES, "bucket": INT}), "bucket")
+LATEST_BY_PAIR = Layout(record({"feature_id": LONG, **KEYED_FEATURES, "bucket": INT}), "bucket", key=PAIR)
 CONTACT_SUMMARIES = Layout(
     record({"dst_ip": STRING, "flows": LONG, "sources": BINARY, "subscribers": BINARY, "ingest_date": DATE}),
     "ingest_date",
@@ -21,11 +22,6 @@ CONTACT_SUMMARIES = Layout(
 )
 
 
-def with_bucket(rows: DataFrame) -> DataFrame:
-    """Add the hash bucket of the pair, so that a lookup opens a single partition."""
-    return rows.withColumn("bucket", F.pmod(F.xxhash64(*PAIR), F.lit(BUCKETS)).cast("int"))
-
-
 def merge_features(load: DataFrame, path: str) -> SnapshotTable:
     """Upsert feature rows into the table keyed by window and pair. The latest run wins, in any order of loads."""
     table = SnapshotTable.create(load.sparkSession, path, BY_WINDOW)
@@ -33,10 +29,10 @@ def merge_features(load: DataFrame, path: str) -> SnapshotTable:
     return table
 
 
-def export_latest(history: DataFrame, path: str) -> SnapshotTable:
+def export_latest(history: DataFrame, path: str, buckets: int = BUCKETS) -> SnapshotTable:
     """Replace the snapshot that holds each pair's newest complete feature row."""
-    table = SnapshotTable.create(history.sparkSession, path, LATEST_BY_PAIR)
-    table.replace(with_bucket(newest_per_pair(history.where(is_complete()))))
+    table = SnapshotTable.create(history.sparkSession, path, replace(LATEST_BY_PAIR, buckets=buckets))
+    table.replace(newest_per_pair(history.where(is_complete())))
     return table
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from flowsieve.functions.times import HOUR, period_number
 from flowsieve.operators.distinct import DistinctAggregation
 from flowsieve.operators.features import FLOW_MEASURES, FLOW_STATISTICS, SOURCE_COUNTS, in_windows
+from flowsieve.operators.joins import Lookup
 from flowsieve.operators.parsing import parse_archived_flows, valid_flows, without_valid_payloads
 from flowsieve.schemas import DOUBLE, FEATURE_KEY, FLOW, INT, KEYED_FEATURES, LONG, STRING, record
 from flowsieve.session import in_parallel
@@ -34,8 +35,9 @@ def backfill_new_files(spark: SparkSession, pattern: str, output_root: str, wind
     """Merge the Avro files that no earlier run has read into the table ``features``, and return that table.
 
     Distinct counts cannot be added up, so every run stores a mergeable summary of its flows, and the
-    features of the hours it touches are worked out again from the summaries. ``revisions`` counts the runs
-    that contributed to a row. A run that dies is repeated on the same files, and stores its summary once.
+    rows that it touches are worked out again from the summaries; the rest of their hours is carried over.
+    ``revisions`` counts the runs that contributed to a row. A run that dies is repeated on the same files, and
+    stores its summary once.
     """
     summaries = AppendTable.create(spark, f"{output_root}/summaries", SUMMARIES)
     features = SnapshotTable.create(spark, f"{output_root}/features", REVISED_FEATURES)
@@ -48,8 +50,10 @@ def backfill_new_files(spark: SparkSession, pattern: str, output_root: str, wind
         summaries.append(_AGGREGATION.summarize(flows, _KEYS), load_id)
         hours = [row[0] for row in flows.select("window_hour").distinct().collect()]
         if hours:
-            measured = _AGGREGATION.finish(_AGGREGATION.merge(summaries.read(hours), _KEYS), _KEYS)
-            features.replace_partitions(measured.selectExpr(*_KEYS, *_AGGREGATION.counted, *FLOW_STATISTICS))
+            touched = Lookup(flows.select(*FEATURE_KEY).distinct())
+            merged = _AGGREGATION.merge(touched.attach(summaries.read(hours), FEATURE_KEY, "semi"), _KEYS)
+            revised = _AGGREGATION.finish(merged, _KEYS).selectExpr(*_KEYS, *_AGGREGATION.counted, *FLOW_STATISTICS)
+            features.replace_partitions(revised.unionByName(touched.attach(features.read(hours), FEATURE_KEY, "anti")))
 
     def merge(parsed: DataFrame, load_id: str) -> None:
         in_parallel(spark, [lambda: dead_letters.keep(parsed, load_id), lambda: update_features(parsed, load_id)])

@@ -1,15 +1,26 @@
-"""Publish flows to the topic that the streaming jobs read."""
+"""Publish flows or archived messages to the topic that the streaming jobs read."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsieve.functions.wire import encode_flow
+from flowsieve.sources.broker import BrokerTopic
+from flowsieve.sources.files import read_avro_messages
 from flowsieve.sources.topic import FolderTopic, as_messages, heartbeat
 
 
-def publish_flows(flows: DataFrame, topic: str, segment: str | None = None) -> None:
-    """Publish every flow as it is, with the current time. Name the ``segment`` to make the job safe to repeat."""
-    FolderTopic(flows.sparkSession, topic).publish(as_messages(flows, encode_flow(), F.current_timestamp()), segment)
+def publish_flows(flows: DataFrame, topic: str | BrokerTopic, segment: str | None = None) -> None:
+    """Publish every flow as it is, with the current time, to a topic folder or a broker.
+
+    Name the ``segment`` to make publishing to a folder safe to repeat.
+    """
+    destination = FolderTopic(flows.sparkSession, topic) if isinstance(topic, str) else topic
+    destination.publish(as_messages(flows, encode_flow(), F.current_timestamp()), segment)
+
+
+def replay_archive(spark: SparkSession, pattern: str, topic: BrokerTopic) -> None:
+    """Publish every message of Avro archives byte for byte, with its original id and time. Nothing is parsed."""
+    topic.publish(read_avro_messages(spark, pattern, with_ids=True))
 
 
 def publish_heartbeat(spark: SparkSession, topic: str) -> None:

@@ -10,6 +10,7 @@ from flowsieve.model.scoring import exceeds, score
 from flowsieve.operators.feature_store import complete_by_day, in_baseline
 from flowsieve.operators.ordering import MIDDLE, SLICE, order_statistics, range_slices, running_sums
 from flowsieve.schemas import INPUTS
+from flowsieve.session import materialize
 
 BINS = 10
 
@@ -72,7 +73,7 @@ def score_drift(features: DataFrame, model: Autoencoder) -> DataFrame:
     gap_at = "abs(own / own_total - base_at / base_total)"
     gap_below = "abs((own - here) / own_total - base_below / base_total)"
     return (
-        running_sums(with_base, ["window_date"], ["score"], {"own": "here"})
+        running_sums(materialize(with_base), ["window_date"], ["score"], {"own": "here"})
         .groupBy("window_date")
         .agg(
             F.sum("here").alias("scored_rows"),

@@ -1,15 +1,21 @@
-"""Rule-based views of the flow archive: flags, protocols, spikes, long flows, scans and sessions."""
+"""Rule-based views of the flow archive: flags, protocols, spikes, long flows, scans and sessions.
+
+A sum of bytes that does not fit 64 bits is reported as null.
+"""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowsieve.functions.times import HOUR, MICROS, MINUTE, flow_duration, period_number
+from flowsieve.functions.values import narrowed, widened
 from flowsieve.operators.distinct import DistinctAggregation
 from flowsieve.operators.features import in_windows
 from flowsieve.operators.joins import Lookup, join_on, never_broadcast
 from flowsieve.schemas import FEATURE_KEY, PAIR, TCP_FLAGS
+from flowsieve.session import materialize
 
 SOURCE_SALTS = 128
+VOLUMES = ("tx_bytes", "rx_bytes")
 
 
 def flag_patterns(flows: DataFrame, seconds: int = 120, min_flows: int = 10) -> DataFrame:
@@ -33,7 +39,7 @@ def protocol_mix(flows: DataFrame, prior_hours: int = 24) -> DataFrame:
     hourly = (
         flows.where("end_time IS NOT NULL")
         .groupBy(period_number("end_time", HOUR).alias("hour"), "protocol_name")
-        .agg(F.count("*").alias("flows"), F.sum("tx_bytes").alias("tx_bytes"), F.sum("rx_bytes").alias("rx_bytes"))
+        .agg(F.count("*").alias("flows"), *[F.expr(f"sum({widened(name)}) AS {name}") for name in VOLUMES])
     )
     # Each hour hands its count to itself and to the hours that look back at it.
     totals = (
@@ -52,8 +58,7 @@ def protocol_mix(flows: DataFrame, prior_hours: int = 24) -> DataFrame:
             f"timestamp_seconds(hour * {HOUR}) AS hour_start",
             "protocol_name",
             "flows",
-            "tx_bytes",
-            "rx_bytes",
+            *narrowed(*VOLUMES),
             "flows / hour_flows AS flow_share",
             "coalesce(own_prior_flows, 0) / prior_flows AS prior_share",
         )
@@ -71,7 +76,7 @@ def volume_spikes(flows: DataFrame, baseline_hours: int = 72, min_windows: int =
     volumes = (
         flows.where("end_time IS NOT NULL")
         .groupBy("subscriber_id", period_number("end_time", MINUTE).alias("minute"))
-        .agg(F.expr("sum(coalesce(tx_bytes, 0) + coalesce(rx_bytes, 0)) AS total_bytes"))
+        .agg(F.expr(f"sum({widened('coalesce(tx_bytes, 0)')} + coalesce(rx_bytes, 0)) AS total_bytes"))
     )
     twice = volumes.selectExpr("*", f"pmod(minute, {span}) AS place", "explode(array(true, false)) AS is_own")
     group = f"PARTITION BY subscriber_id, minute - place + if(is_own, 0, {span})"
@@ -99,6 +104,7 @@ def volume_spikes(flows: DataFrame, baseline_hours: int = 72, min_windows: int =
             f"(head_sum + tail_sum) / n + {sigmas}D * sqrt(({squares}) / (n - 1)) AS threshold",
         )
         .where("total_bytes > threshold")
+        .withColumn("total_bytes", F.col("total_bytes").try_cast("long"))
     )
 
 
@@ -133,27 +139,25 @@ def sessions(flows: DataFrame, gap_seconds: int = 60) -> DataFrame:
     rows per pair and slot, however many flows there are, and the source addresses are then joined to them.
     A salt from the address splits the slots of a flood over many tasks in that join.
     """
-    cell, totals = [*PAIR, "slot", "salt"], ("flows", "tx_bytes", "rx_bytes")
+    cell, totals = [*PAIR, "slot", "salt"], ("flows", *VOLUMES)
     timed = flows.where("end_time >= start_time").withColumns(
-        {
-            "slot": period_number("start_time", gap_seconds),
-            "salt": F.pmod(F.xxhash64("src_ip"), F.lit(SOURCE_SALTS)),
-            "flows": F.lit(1),
-        }
+        {"slot": period_number("start_time", gap_seconds), "salt": F.pmod(F.xxhash64("src_ip"), F.lit(SOURCE_SALTS))}
     )
-    last_end = F.max("end_time").alias("end_time")
+    span = F.min("start_time").alias("start_time"), F.max("end_time").alias("end_time")
+    volumes = [F.expr(f"sum({widened(name)}) AS {name}") for name in VOLUMES]
+    by_source = materialize(timed.groupBy(*cell, "src_ip").agg(*span, F.count("*").alias("flows"), *volumes))
+
     in_order = "PARTITION BY subscriber_id, dst_ip ORDER BY start_time, salt ROWS BETWEEN UNBOUNDED PRECEDING AND"
     idle = f"unix_micros(start_time) - unix_micros(max(end_time) OVER ({in_order} 1 PRECEDING))"
     starts = (
-        timed.groupBy(*cell)
-        .agg(F.min("start_time").alias("start_time"), last_end)
+        by_source.groupBy(*cell)
+        .agg(*span)
         .selectExpr("*", f"if({idle} <= {gap_seconds * MICROS}L, NULL, start_time) AS opening")
         .selectExpr(*cell, f"max(opening) OVER ({in_order} CURRENT ROW) AS session_start")
     )
-    by_source = timed.groupBy(*cell, "src_ip").agg(last_end, *[F.sum(name).alias(name) for name in totals])
     summed = DistinctAggregation(
         counted={"unique_ips": "src_ip"},
         measures={"session_end": ("max", "end_time")} | {name: ("sum", name) for name in totals},
     )
     found = summed(join_on(by_source, never_broadcast(starts), cell), [*PAIR, "session_start"])
-    return found.select(*PAIR, "session_start", "session_end", "flows", "unique_ips", "tx_bytes", "rx_bytes")
+    return found.selectExpr(*PAIR, "session_start", "session_end", "flows", "unique_ips", *narrowed(*VOLUMES))

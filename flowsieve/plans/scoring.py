@@ -73,7 +73,7 @@ DAILY_BATCH_LOSS_SQL = f"""
 def flag_anomalies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score and flag every stored feature row, appending the flagged ones to an anomalies table."""
     table = f"{work_folder(spark, 'detection')}/anomalies"
-    flagged = flag_history(read_table(spark, sf_dir, "feature_history"), serving_model(spark, sf_dir), table)
+    flagged = flag_history(read_table(spark, sf_dir, "feature_history"), serving_model(spark, sf_dir), table, "history")
     return flagged.select("feature_id", *FEATURE_KEY, "mse", "kl", "score", "is_anomaly")
 
 
@@ -85,7 +85,7 @@ FLAGGED_HISTORY_SQL = f"""
 def sink_anomalies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The anomalies table that flagging the stored feature rows leaves behind."""
     table = f"{work_folder(spark, 'detection')}/anomalies"
-    flag_history(read_table(spark, sf_dir, "feature_history"), serving_model(spark, sf_dir), table)
+    flag_history(read_table(spark, sf_dir, "feature_history"), serving_model(spark, sf_dir), table, "history")
     return AnomalyLog(spark, table).read()
 
 

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from flowsieve.model import triage
+from flowsieve.model.evaluation import with_labels
 from flowsieve.model.scoring import anomalies
+from flowsieve.operators.hunting import retro_hunt
 from flowsieve.plans import sql_parts as sql
 from flowsieve.plans.inputs import serving_model
 from flowsieve.schemas import FLOW, INPUTS
@@ -99,3 +101,21 @@ CAMPAIGNS_SQL = f"""
                count(*) AS links
         FROM named GROUP BY campaign)
     SELECT DISTINCT subscriber_id, totals.* FROM named JOIN totals USING (campaign)"""
+
+
+def job_retro_hunt(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Everyone who contacted a destination within a day of traffic to it that was confirmed as anomalous."""
+    reviewed = with_labels(read_table(spark, sf_dir, "feature_history"), read_table(spark, sf_dir, "feature_labels"))
+    return retro_hunt(read_table(spark, sf_dir, "flow_log"), reviewed)
+
+
+HUNTED_CONTACTS_SQL = """
+    WITH indicators AS (
+        SELECT * FROM feature_history JOIN feature_labels USING (feature_id) WHERE traffic_type <> 'normal')
+    SELECT dst_ip, subscriber_id, count(*) AS flows, min(end_time) AS first_seen, max(end_time) AS last_seen,
+           sum(tx_bytes)::DOUBLE AS tx_bytes, sum(rx_bytes)::DOUBLE AS rx_bytes,
+           EXISTS (FROM indicators i WHERE i.dst_ip = f.dst_ip AND i.subscriber_id = f.subscriber_id) AS already_known
+    FROM flow_log f
+    WHERE EXISTS (FROM indicators i WHERE i.dst_ip = f.dst_ip AND end_time >= window_start - INTERVAL 24 HOUR
+                                      AND end_time < window_start + INTERVAL 60 SECOND + INTERVAL 24 HOUR)
+    GROUP BY dst_ip, subscriber_id"""

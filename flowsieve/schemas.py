@@ -5,7 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import types as T
 
 BINARY, DATE, DOUBLE, TIMESTAMP = T.BinaryType(), T.DateType(), T.DoubleType(), T.TimestampType()
-INT, LONG, STRING = T.IntegerType(), T.LongType(), T.StringType()
+BOOLEAN, INT, LONG, STRING = T.BooleanType(), T.IntegerType(), T.LongType(), T.StringType()
 
 
 def record(columns: dict[str, T.DataType], required: Collection[str] = ()) -> T.StructType:

@@ -7,6 +7,7 @@ from flowsieve import schemas
 TABLES = {
     "flow_log": schemas.FLOW_LOG,
     "flow_messages": schemas.MESSAGE,
+    "flow_feed": schemas.MESSAGE,
     "flow_lines": schemas.FLOW_LINE,
     "feature_history": schemas.FEATURE_HISTORY,
     "feature_labels": schemas.FEATURE_LABEL,

@@ -1,16 +1,16 @@
 """Rejected records, kept byte for byte under ``badletters/json`` and ``badletters/row``."""
 
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from flowsieve.operators.parsing import reject_stage, rejects
 from flowsieve.schemas import BINARY, LONG, STRING, TIMESTAMP, record
-from flowsieve.sources.files import ANY_FILE_AGE
 from flowsieve.sources.layouts import Layout
+from flowsieve.sources.loads import ANY_FILE_AGE, add_load, replace_load
 from flowsieve.sources.storage import Location
-from flowsieve.sources.tables import add_load
 
 # A message has an id and a publish time, a line has a file name; what a source lacks stays null.
 _STORED = {
@@ -34,14 +34,11 @@ class DeadLetters:
     def keep(self, parsed: DataFrame, load_id: str | None = None) -> None:
         """Store the rejects among parsed records. Repeating a ``load_id`` stores nothing twice."""
         load_id = load_id or f"batch-{uuid.uuid4().hex}"
-        # Rejects are sparse: without rebalancing, every input split would leave files of a few rows.
-        letters = rejects(parsed).hint("rebalance", "stage")
-        add_load(
-            self.folder,
-            load_id,
-            write=lambda path: _LAYOUT.write(letters, path),
-            place=lambda partition: f"{partition.removeprefix('stage=')}/{load_id}",
-        )
+        add_load(self.folder, load_id, partial(_write, parsed), lambda partition: f"{_stage(partition)}/{load_id}")
+
+    def replace(self, parsed: DataFrame, load_id: str) -> None:
+        """Store the rejects among parsed records in place of those that ``load_id`` brought before."""
+        replace_load(self.folder, load_id, partial(_write, parsed), _stage)
 
     def read(self) -> DataFrame:
         return self._load(self.spark.read)
@@ -53,3 +50,12 @@ class DeadLetters:
     def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         letters = reader.schema(record(_STORED)).option("recursiveFileLookup", "true").parquet(self.folder.path)
         return letters.withColumn("stage", reject_stage())
+
+
+def _write(parsed: DataFrame, folder: str) -> None:
+    # Rejects are sparse: without rebalancing, every input split would leave files of a few rows.
+    _LAYOUT.write(rejects(parsed).hint("rebalance", "stage"), folder)
+
+
+def _stage(partition: str) -> str:
+    return partition.removeprefix("stage=")

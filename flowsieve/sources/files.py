@@ -4,20 +4,22 @@ Every reader declares its schema and fails at once if its pattern matches nothin
 """
 
 import re
+from datetime import UTC, datetime, timedelta
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from flowsieve.schemas import AVRO_ENVELOPE, FEATURE_FILE
+from flowsieve.functions.times import utc_date
+from flowsieve.schemas import AVRO_ENVELOPE, DATE, FEATURE_FILE, LONG, STRING, record
+from flowsieve.session import small_frame
+from flowsieve.sources.loads import ANY_FILE_AGE, replace_load
 from flowsieve.sources.storage import Location
 
 # The class name works on every Spark 4 installation; the short name "avro" needs an extra package.
 AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
 
-# By default a file stream skips files that are a week older than the newest it has seen.
-ANY_FILE_AGE = "36500d"
-
 FEATURE_JSON = {
     "ignoreNullFields": "false",
     "timeZone": "UTC",
@@ -42,9 +44,10 @@ def _load(reader: DataFrameReader, pattern: str) -> DataFrame:
     return rows
 
 
-def read_avro_messages(spark: SparkSession, pattern: str) -> DataFrame:
-    """Archived messages as ``payload`` and ``publish_time``."""
-    return _load(spark.read.format(AVRO_FORMAT).schema(AVRO_ENVELOPE), pattern).withColumnRenamed("data", "payload")
+def read_avro_messages(spark: SparkSession, pattern: str, with_ids: bool = False) -> DataFrame:
+    """Archived messages as ``payload`` and ``publish_time``; if asked, also ``message_id``, null if none was kept."""
+    schema = StructType([*AVRO_ENVELOPE, *record({"message_id": LONG} if with_ids else {})])
+    return _load(spark.read.format(AVRO_FORMAT).schema(schema), pattern).withColumnRenamed("data", "payload")
 
 
 def stream_avro_messages(spark: SparkSession, pattern: str) -> DataFrame:
@@ -55,31 +58,68 @@ def stream_avro_messages(spark: SparkSession, pattern: str) -> DataFrame:
 
 
 def write_avro_messages(messages: DataFrame, folder: str) -> None:
-    """Archive messages in a new folder."""
-    envelopes = messages.selectExpr("payload AS data", "publish_time")
+    """Archive messages, with their ids if they have any, in a new folder."""
+    envelopes = messages.selectExpr("payload AS data", "publish_time", *{"message_id"}.intersection(messages.columns))
     Location(messages.sparkSession, folder).create(envelopes.write.format(AVRO_FORMAT).save)
 
 
 def read_text_lines(spark: SparkSession, pattern: str) -> DataFrame:
     """Every line, blank ones too, as ``file_name`` and ``line_text``.
 
-    File names are relative to the part of the pattern before its first wildcard.
+    File names are relative to the part of the pattern before its first wildcard. A byte-order mark at the very
+    start of a file is taken to belong to the file, not to its first line.
     """
     root = re.sub(r"/?[^/]*[*?\[{].*", "", pattern) or "."
     skipped = Location(spark, root).depth()
     lines = _load(spark.read.format("text"), pattern)
     url_prefix = rf"^[^/]*(?://[^/]*)?/(?:[^/]+/){{0,{skipped}}}"
     relative = F.regexp_replace(F.col("_metadata.file_path"), url_prefix, "")
-    # In a path, unlike a query string, a plus sign stands for itself.
-    file_name = F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B")))
-    return lines.select(file_name.alias("file_name"), F.col("value").alias("line_text"))
+    return lines.select(decoded_path(relative).alias("file_name"), F.col("value").alias("line_text"))
+
+
+def decoded_path(url: Column) -> Column:
+    """Undo the percent-encoding of a path, in which, unlike in a query string, a plus sign stands for itself."""
+    return F.url_decode(F.replace(url, F.lit("+"), F.lit("%2B")))
+
+
+def _feature_reader(spark: SparkSession, schema: StructType) -> DataFrameReader:
+    return spark.read.format("json").schema(schema).options(timeZone="UTC", mode="FAILFAST")
 
 
 def read_feature_files(spark: SparkSession, pattern: str) -> DataFrame:
-    """Feature rows; columns that the files lack are null. A malformed line is an error."""
-    return _load(spark.read.format("json").schema(FEATURE_FILE).options(timeZone="UTC", mode="FAILFAST"), pattern)
+    """Feature rows; columns that the files lack are null. A malformed line, or one of the older form, is an error."""
+    rows = _load(_feature_reader(spark, StructType([*FEATURE_FILE, *record({"subscriberId": STRING})])), pattern)
+    refusal = "raise_error('feature files with camel-case keys must be imported first')"
+    return rows.where(f"subscriberId IS NULL OR {refusal} IS NULL").drop("subscriberId")
 
 
 def write_feature_files(features: DataFrame, folder: str) -> None:
     """Write one JSON record per line, null fields included, into a new folder."""
     Location(features.sparkSession, folder).create(features.write.options(**FEATURE_JSON).json)
+
+
+def replace_feature_run(features: DataFrame, folder: str, run: str) -> None:
+    """Write such records under ``window_date=<day>/run=<run>``, in place of all that this run wrote before."""
+    writer = features.withColumn("window_date", utc_date("window_start")).write.options(**FEATURE_JSON)
+    replace_load(Location(features.sparkSession, folder), f"run={run}", writer.partitionBy("window_date").json)
+
+
+def read_feature_range(
+    spark: SparkSession, folder: str, start: datetime | None = None, end: datetime | None = None
+) -> DataFrame:
+    """The rows of all runs whose window begins from ``start`` until before ``end``, with ``window_date`` and ``run``.
+
+    No file of a day outside that range is listed or opened. The times need a time zone.
+    """
+    root, schema = Location(spark, folder), StructType([*FEATURE_FILE, *record({"window_date": DATE, "run": STRING})])
+    days, in_range = [name for name in root.names() if name.startswith("window_date=")], F.lit(True)
+    if start:
+        days = [name for name in days if name >= f"window_date={start.astimezone(UTC).date()}"]
+        in_range &= F.col("window_start") >= start
+    if end:
+        days = [name for name in days if name <= f"window_date={(end - timedelta.resolution).astimezone(UTC).date()}"]
+        in_range &= F.col("window_start") < end
+    if not days:
+        return small_frame(spark, [], schema)
+    reader = _feature_reader(spark, schema).option("basePath", root.path)
+    return reader.load([(root / name).path for name in days]).where(in_range)

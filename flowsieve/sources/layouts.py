@@ -26,17 +26,27 @@ LOOKUP_ORDER = ("dst_ip", "subscriber_id")
 
 @dataclass(frozen=True)
 class Layout:
-    """A table's declaration. Non-nullable fields of ``schema`` are required."""
+    """A table's declaration. Non-nullable fields of ``schema`` are required.
+
+    A table with one row per ``key`` keeps that with the greatest ``version``, and hides it if its column ``removed``
+    is true. With ``buckets``, the partition column is a hash of the key, so that a lookup opens a single partition.
+    """
 
     schema: StructType
     partition: str
     order: tuple[str, ...] = LOOKUP_ORDER
+    key: tuple[str, ...] = ()
+    version: tuple[str, ...] = ()
+    removed: str | None = None
+    buckets: int | None = None
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """The declared columns in order and type; optional ones that ``rows`` lacks become null.
 
         Parquet does not enforce required columns, so a null in one fails the query here.
         """
+        if self.buckets:
+            rows = rows.withColumn(self.partition, F.pmod(F.xxhash64(*self.key), F.lit(self.buckets)))
         present, columns = set(rows.columns), []
         for field in self.schema:
             if field.name not in present and not field.nullable:
@@ -51,13 +61,15 @@ class Layout:
         filled = [f"{field.name} IS NOT NULL" for field in self.schema if not field.nullable]
         return F.expr(" AND ".join(filled) or "true")
 
-    def cluster(self, rows: DataFrame) -> DataFrame:
+    def cluster(self, rows: DataFrame, files: int | None = None) -> DataFrame:
         """Give each output file its own range of the sort order, so that a lookup skips most files.
 
         A hash of the row and its source partition ends the key, which lets a very busy pair span many files.
         """
         tagged = rows.withColumn("_tiebreak", F.xxhash64(F.spark_partition_id(), *rows.columns))
-        return tagged.repartitionByRange(self.partition, *self.order, "_tiebreak").drop("_tiebreak")
+        order = self.partition, *self.order, "_tiebreak"
+        ranges = tagged.repartitionByRange(files, *order) if files else tagged.repartitionByRange(*order)
+        return ranges.drop("_tiebreak")
 
     def write(self, rows: DataFrame, folder: str) -> None:
         """Write sorted files into one subfolder of a new folder per partition."""
@@ -65,11 +77,12 @@ class Layout:
         ordered.write.partitionBy(self.partition).parquet(folder)
 
     def to_json(self) -> dict:
-        return {"schema": self.schema.jsonValue(), "partition": self.partition, "order": list(self.order)}
+        return vars(self) | {"schema": self.schema.jsonValue()}
 
     @classmethod
     def from_json(cls, stored: dict) -> Layout:
-        return cls(StructType.fromJson(stored["schema"]), stored["partition"], tuple(stored["order"]))
+        values = {name: tuple(value) if isinstance(value, list) else value for name, value in stored.items()}
+        return cls(**values | {"schema": StructType.fromJson(stored["schema"])})
 
 
 LOG_RECORD = {**FLOW, "duration": DOUBLE, "publish_time": TIMESTAMP, "processing_time": TIMESTAMP}

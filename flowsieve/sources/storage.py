@@ -48,12 +48,13 @@ class Location:
         """The bytes in this file, or in all files under this folder."""
         return self._system.getContentSummary(self._handle).getLength()
 
-    def names(self) -> list[str]:
-        """The sorted names in this folder, without those that Spark treats as hidden."""
+    def names(self, oldest_first: bool = False) -> list[str]:
+        """The names in this folder, by default sorted, without those that Spark treats as hidden."""
         if not self.exists():
             return []
-        found = (status.getPath().getName() for status in self._system.listStatus(self._handle))
-        return sorted(name for name in found if not name.startswith(("_", ".")))
+        entries = self._system.listStatus(self._handle)
+        found = sorted((oldest_first and entry.getModificationTime(), entry.getPath().getName()) for entry in entries)
+        return [name for _, name in found if not name.startswith(("_", "."))]
 
     def make_folder(self) -> None:
         self._system.mkdirs(self._handle)

@@ -1,7 +1,8 @@
 """Partitioned Parquet tables in shared folders.
 
 Writes only ever add files, so a job that dies at any point leaves the stored rows intact and can be
-repeated. ``AppendTable`` holds rows that never change; ``SnapshotTable`` holds rows that get replaced.
+repeated. ``AppendTable`` holds rows that never change; ``SnapshotTable`` holds partitions that get replaced;
+``KeyedTable`` holds single rows that get replaced.
 """
 
 from __future__ import annotations
@@ -9,36 +10,26 @@ from __future__ import annotations
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Iterable, Sequence
-from functools import partial
+from functools import partial, reduce
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flowsieve.operators.joins import Lookup
 from flowsieve.operators.ordering import latest
 from flowsieve.session import small_frame
 from flowsieve.sources.layouts import Layout
+from flowsieve.sources.loads import ANY_FILE_AGE, add_load
 from flowsieve.sources.storage import Location
 
-_DECLARATION = "_table.json"
+REWRITES = "_rewrites"
+_DECLARATION, _REPLACED_LOADS = "_table.json", "_replaces.json"
 
 
 class TableNotFound(FileNotFoundError):
     """No table has been created at a path."""
 
 
-def add_load(root: Location, load_id: str, write: Callable[[str], None], place: Callable[[str], str]) -> None:
-    """Add the output of a partitioned ``write`` to ``root`` exactly once per ``load_id``.
-
-    The load is staged whole under ``_loads``; then each of its partition folders moves to the path that
-    ``place`` names. A repeat finds the staging folder, writes nothing and moves what is still there.
-    """
-    staged = root / "_loads" / load_id
-    if not staged.exists():
-        staged.create(write)
-    for partition in staged.names():
-        (staged / partition).move_to(root / place(partition))
-
-
 class _Table:
     def __init__(self, spark: SparkSession, path: str, layout: Layout):
         self.spark = spark
@@ -64,36 +55,96 @@ class _Table:
         if not declaration.exists():
             raise TableNotFound(f"no table at {path}; create it first")
         stored = declaration.read_json()
-        if stored["kind"] != cls.__name__:
-            raise ValueError(f"the table at {path} is a {stored['kind']}, not a {cls.__name__}")
+        if (kind := stored.pop("kind")) != cls.__name__:
+            raise ValueError(f"the table at {path} is a {kind}, not a {cls.__name__}")
         return cls(spark, path, Layout.from_json(stored))
 
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
+    def _scan(self, folders: Sequence[str], base: Location | None = None, extra: Sequence[str] = ()) -> DataFrame:
         if not folders:
             return small_frame(self.spark, [], self.layout.schema)
-        reader = self.spark.read.schema(self.layout.schema).option("basePath", self.root.path)
-        return reader.parquet(*folders).selectExpr(*self.layout.schema.names)
+        reader = self.spark.read.schema(self.layout.schema).option("basePath", (base or self.root).path)
+        return reader.parquet(*folders).selectExpr(*self.layout.schema.names, *extra)
 
 
 class AppendTable(_Table):
-    """Laid out as ``<partition>=<value>/load=<id>/``, which any Parquet reader can open."""
+    """Laid out as ``<partition>=<value>/load=<id>/``, which any Parquet reader can open.
+
+    A rewrite of a partition's loads lies in a hidden folder. ``read`` takes it in their place, while streams and other
+    readers go on seeing the loads, so nobody meets a row twice or misses a file.
+    """
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> None:
         """Add rows. Repeating a ``load_id`` adds nothing twice."""
         load_id = load_id or f"batch-{uuid.uuid4().hex}"
         add_load(self.root, load_id, partial(self.layout.write, rows), lambda folder: f"{folder}/load={load_id}")
 
-    def read(self, partitions: Iterable | None = None) -> DataFrame:
-        """All rows, or those with the given partition values; other partitions are not even listed."""
-        if partitions is None:
-            return self._scan([self.root.path])
-        wanted = [self.root / f"{self.layout.partition}={value}" for value in partitions]
-        return self._scan([folder.path for folder in wanted if folder.exists()])
+    def read(self, partitions: Iterable | None = None, extra: Sequence[str] = ()) -> DataFrame:
+        """All rows, or those with the given partition values; other partitions are not even listed.
+
+        ``extra`` are further SQL expressions, which may use the files' ``_metadata``.
+        """
+        rewritten = set((self.root / REWRITES).names())
+        if partitions is None and not rewritten:
+            return self._scan([self.root.path], extra=extra)
+        rewrites, loads = [], []
+        for name in map(self._folder_name, self.partitions() if partitions is None else partitions):
+            if name in rewritten:
+                rewrite, _, new = self._state(name)
+                rewrites += rewrite
+                loads += [f"{name}/{load}" for load in new]
+            elif (self.root / name).exists():
+                loads.append(name)
+        return self._scan_both(rewrites, loads, extra)
 
     def stream(self) -> DataFrame:
         """The rows as they are appended, without the partition column."""
-        reader = self.spark.readStream.schema(self.layout.schema).option("recursiveFileLookup", "true")
-        return reader.parquet(self.root.path).drop(self.layout.partition)
+        reader = self.spark.readStream.schema(self.layout.schema)
+        files = reader.options(recursiveFileLookup="true", maxFileAge=ANY_FILE_AGE).parquet(self.root.path)
+        return files.drop(self.layout.partition)
+
+    def partitions(self) -> list[str]:
+        """The partition values, as folder names spell them."""
+        return sorted({name.partition("=")[2] for name in (*self.root.names(), *(self.root / REWRITES).names())})
+
+    def has_new_loads(self, partition: object) -> bool:
+        """Whether a partition has rows that no rewrite holds."""
+        return bool(self._state(self._folder_name(partition))[2])
+
+    def rewrite(self, partition: object, write: Callable[[DataFrame, int, str], None]) -> None:
+        """Let ``write``, given a partition's rows, their stored bytes and a new folder, lay those rows out afresh."""
+        name = self._folder_name(partition)
+        earlier, replaced, new = self._state(name)
+        loads = [f"{name}/{load}" for load in new]
+        stored = [*(self.root / REWRITES / path for path in earlier), *(self.root / path for path in loads)]
+
+        def fill(folder: str) -> None:
+            write(self._scan_both(earlier, loads), sum(part.size() for part in stored), folder)
+            (Location(self.spark, folder) / _REPLACED_LOADS).create_json(replaced + new)
+
+        (self.root / REWRITES / name / f"load={len(replaced + new):012d}").create(fill)
+
+    def superseded_folders(self) -> list[str]:
+        """Folders that ``read`` no longer needs. Once a retention job has removed any, no other reader will do."""
+        folders = []
+        for name in (self.root / REWRITES).names():
+            present = set((self.root / name).names())
+            folders += [self.root / name / load for load in self._state(name)[1] if load in present]
+            folders += [self.root / REWRITES / name / older for older in (self.root / REWRITES / name).names()[:-1]]
+        return [folder.path for folder in folders]
+
+    def _folder_name(self, partition: object) -> str:
+        return f"{self.layout.partition}={partition}"
+
+    def _state(self, name: str) -> tuple[list[str], list[str], list[str]]:
+        """A partition's latest rewrite if it has one, the loads that this replaces, and its other loads."""
+        rewrite = [f"{name}/{number}" for number in (self.root / REWRITES / name).names()[-1:]]
+        replaced = (self.root / REWRITES / rewrite[0] / _REPLACED_LOADS).read_json() if rewrite else []
+        return rewrite, replaced, sorted(set((self.root / name).names()).difference(replaced))
+
+    def _scan_both(self, rewrites: Sequence[str], loads: Sequence[str], extra: Sequence[str] = ()) -> DataFrame:
+        parts = [(base, paths) for base, paths in ((self.root / REWRITES, rewrites), (self.root, loads)) if paths]
+        scans = [self._scan([(base / path).path for path in paths], base, extra) for base, paths in parts]
+        return reduce(DataFrame.union, scans) if scans else self._scan([])
 
 
 class SnapshotTable(_Table):
@@ -160,10 +211,72 @@ class SnapshotTable(_Table):
         self._snapshot_file(number + 1).create_json(current | written if keep_others else written)
 
 
+class KeyedTable(SnapshotTable):
+    """Holds, for each of its layout's keys, the row with the greatest version.
+
+    Every update is committed in one way: as a new folder under ``_updates``. Readers lay those over the snapshot, and
+    ``compact``, to be run on a schedule and also beside a writer, folds them into it. Applying an update twice changes
+    nothing, so neither a retry nor a compaction that dies halfway does harm.
+    """
+
+    def update(self, rows: DataFrame, load_id: str) -> None:
+        """Insert rows, or replace stored ones with a lower version. No stored row is read."""
+        folder = self.root / "_updates" / f"load={load_id}"
+        if not folder.exists():
+            folder.create(self.layout.conform(rows).hint("rebalance").write.parquet)
+
+    def read(self, partitions: Sequence | None = None) -> DataFrame:
+        """The current rows, or those with the given partition values."""
+        rows = self._resolved(self._pending(), partitions)
+        return rows.where(f"NOT {self.layout.removed}") if self.layout.removed else rows
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows``, which must be unique in the key, the whole table."""
+        pending = self._pending()
+        super().replace(rows)
+        self._mark_folded(pending)
+
+    def compact(self) -> None:
+        """Rewrite the partitions that have updates, so that readers no longer need those."""
+        if pending := self._pending():
+            touched = [row[0] for row in self._updates(pending).select(self.layout.partition).distinct().collect()]
+            self.replace_partitions(self._resolved(pending, touched))
+            self._mark_folded(pending)
+
+    def superseded_folders(self) -> list[str]:
+        folded = set((self.root / "_folded").names()).intersection((self.root / "_updates").names())
+        return super().superseded_folders() + [f"{self.root.path}/_updates/{name}" for name in sorted(folded)]
+
+    def _pending(self) -> list[str]:
+        return sorted(set((self.root / "_updates").names()).difference((self.root / "_folded").names()))
+
+    def _mark_folded(self, names: Sequence[str]) -> None:
+        for name in names:
+            (self.root / "_folded" / name).make_folder()
+
+    def _updates(self, names: Sequence[str]) -> DataFrame:
+        return self.spark.read.schema(self.layout.schema).parquet(*[f"{self.root.path}/_updates/{n}" for n in names])
+
+    def _resolved(self, pending: Sequence[str], partitions: Sequence | None) -> DataFrame:
+        """Only the stored rows that an update contests are shuffled."""
+        stored, key = super().read(partitions), self.layout.key
+        if not pending:
+            return stored
+        updates = self._updates(pending)
+        if partitions is not None:
+            updates = updates.where(updates[self.layout.partition].isin(list(partitions)))
+        updated = Lookup(updates.select(*key).distinct())
+        contested = updated.attach(stored, key, "semi").union(updates)
+        return updated.attach(stored, key, "anti").union(latest(contested, key, self.layout.version))
+
+
+def is_table(spark: SparkSession, path: str) -> bool:
+    return (Location(spark, path) / _DECLARATION).exists()
+
+
 def read_rows(spark: SparkSession, path: str) -> DataFrame:
-    """The rows of a table of either kind, or of plain Parquet files."""
-    declaration = Location(spark, path) / _DECLARATION
-    if not declaration.exists():
+    """The rows of a table of any kind, or of plain Parquet files."""
+    if not is_table(spark, path):
         return spark.read.parquet(path)
-    kind = SnapshotTable if declaration.read_json()["kind"] == SnapshotTable.__name__ else AppendTable
-    return kind.open(spark, path).read()
+    kinds = {kind.__name__: kind for kind in (AppendTable, SnapshotTable, KeyedTable)}
+    return kinds[(Location(spark, path) / _DECLARATION).read_json()["kind"]].open(spark, path).read()

@@ -1,17 +1,21 @@
-"""Streams of flow messages, from a folder of segments or from Kafka.
+"""Flow messages, and a topic of them in a folder of segments.
 
 A message has ``message_id``, ``payload``, ``publish_time`` and ``delivered_at``. One without a payload
 is a *heartbeat*: it says that time has reached its ``publish_time``, which lets windows close on a
 topic that has gone quiet.
 """
 
+import re
 import secrets
 import uuid
+from collections.abc import Iterator, Sequence
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsieve.schemas import MESSAGE
+from flowsieve.sources.loads import ANY_FILE_AGE
 from flowsieve.sources.storage import Location
 
 IS_HEARTBEAT = "payload IS NULL"
@@ -31,20 +35,28 @@ class FolderTopic:
         if not target.exists():
             target.create(messages.select(*MESSAGE.names).write.parquet)
 
-    def read(self) -> DataFrame:
-        """Everything published so far."""
-        return self.spark.read.schema(MESSAGE).option("recursiveFileLookup", "true").parquet(self.folder.path)
+    def read(self, segments: Sequence[str] | None = None) -> DataFrame:
+        """Everything published so far, or the named segments."""
+        return self.spark.read.schema(MESSAGE).option("recursiveFileLookup", "true").parquet(self._pattern(segments))
 
-    def stream(self, files_per_batch: int | None = None) -> DataFrame:
-        """The messages in order of publication.
+    def stream(self, segments: Sequence[str] | None = None) -> DataFrame:
+        """The messages in order of publication, however old, in micro-batches of whole segments."""
+        reader = self.spark.readStream.schema(MESSAGE).options(recursiveFileLookup="true", maxFileAge=ANY_FILE_AGE)
+        return reader.parquet(self._pattern(segments))
 
-        ``files_per_batch`` works a backlog off in steps. It can split a segment, whose files are in no order,
-        so a windowed job then needs a delay as long as a segment.
+    def backlog(self, segments_per_step: int) -> Iterator[DataFrame]:
+        """Streams that admit what has been published in steps, oldest first.
+
+        Run a job on each until it has caught up, and then on ``stream``, always with the same checkpoint. A step never
+        splits a segment, whose files are in no order and would make one another late.
         """
-        reader = self.spark.readStream.schema(MESSAGE).option("recursiveFileLookup", "true")
-        if files_per_batch is not None:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return reader.parquet(self.folder.path)
+        return map(self.stream, batched(self.folder.names(oldest_first=True), segments_per_step))
+
+    def _pattern(self, segments: Sequence[str] | None) -> str:
+        if segments is None:
+            return self.folder.path
+        escaped = [re.sub(r"[][*?{},\\]", r"\\\g<0>", name) for name in segments]
+        return f"{self.folder.path}/{{{','.join(escaped)}}}"
 
 
 def as_messages(rows: DataFrame, payload: Column, publish_time: Column) -> DataFrame:
@@ -65,19 +77,3 @@ def heartbeat(spark: SparkSession, time: Column) -> DataFrame:
 
 def without_heartbeats(messages: DataFrame) -> DataFrame:
     return messages.where(f"NOT ({IS_HEARTBEAT})")
-
-
-def from_kafka_records(records: DataFrame) -> DataFrame:
-    """Rows of Spark's Kafka source as messages, identified by partition and offset."""
-    return records.selectExpr(
-        "shiftleft(bigint(`partition`), 48) + `offset` AS message_id",
-        "value AS payload",
-        "timestamp AS publish_time",
-        "current_timestamp() AS delivered_at",
-    )
-
-
-def stream_kafka_topic(spark: SparkSession, servers: str, topic: str) -> DataFrame:
-    """Subscribe to a Kafka topic. Needs the ``spark-sql-kafka`` package."""
-    options = {"kafka.bootstrap.servers": servers, "subscribe": topic}
-    return from_kafka_records(spark.readStream.format("kafka").options(**options).load())

@@ -12,10 +12,17 @@ from flowsieve.model.autoencoder import Autoencoder
 from flowsieve.model.scoring import anomalies, flag
 from flowsieve.operators.features import aggregate_statistics
 from flowsieve.sources.anomalies import AnomalyLog
+from flowsieve.sources.loads import ANY_FILE_AGE
 from flowsieve.sources.storage import Location
 from flowsieve.streaming.ingest import start_dead_letters
 from flowsieve.streaming.runtime import StreamJob, StreamSettings
-from flowsieve.streaming.windows import WINDOW_SECONDS, live_features, live_flows, per_window_and_pair
+from flowsieve.streaming.windows import (
+    WINDOW_SECONDS,
+    live_features,
+    live_flows,
+    per_window_and_pair,
+    with_window_bounds,
+)
 
 QUIET_SECONDS = 600
 
@@ -61,13 +68,16 @@ def start_throttled_alerts(
     windows = (
         flagged.groupBy("window", "subscriber_id")
         .agg(F.count("*").alias("flagged_rows"), F.max("score").alias("max_score"))
-        .selectExpr("subscriber_id", "unix_seconds(window.start) AS start", "flagged_rows", "max_score")
+        .transform(with_window_bounds)
+        .selectExpr("subscriber_id", "unix_seconds(window_start) AS start", "flagged_rows", "max_score")
     )
     Location(spark, handover).make_folder()
     decisions = (
         spark.readStream.schema(windows.schema)
+        .option("maxFileAge", ANY_FILE_AGE)
         .parquet(handover)
-        .withColumn("event_time", F.timestamp_seconds("start"))
+        # This clock only expires state. Windows before the epoch, where the watermark starts, must not be late.
+        .withColumn("event_time", F.timestamp_seconds(F.greatest("start", F.lit(1))))
         .withWatermark("event_time", f"{window_seconds} seconds")
         .groupBy("subscriber_id")
         .applyInPandasWithState(
@@ -83,7 +93,7 @@ def start_throttled_alerts(
             "timestamp_seconds(alert) AS alert_start",
         )
     )
-    return StreamJob.of(
+    return settings.chain(
         lambda: settings.to_files(windows, "flagged-windows", handover),
         lambda: settings.to_files(decisions, "decisions", f"{output_root}/decisions"),
     )

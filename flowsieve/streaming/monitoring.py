@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowsieve.functions.times import MINUTE, seconds_between
-from flowsieve.functions.values import is_complete
+from flowsieve.functions.values import is_complete, narrowed, widened
 from flowsieve.model.autoencoder import Autoencoder
 from flowsieve.model.drift import median_score
 from flowsieve.model.scoring import exceeds, score
@@ -17,9 +17,11 @@ from flowsieve.sources.topic import IS_HEARTBEAT
 from flowsieve.streaming.runtime import StreamJob, StreamSettings
 from flowsieve.streaming.windows import (
     WINDOW_SECONDS,
+    event_window,
     keep_after_watermark,
     live_flows,
     per_window_and_pair,
+    watermarked,
     windowed,
     with_window_bounds,
 )
@@ -28,12 +30,7 @@ STEADY_SHARE = (0.3, 0.7)
 
 
 def _byte_sums(*names: str) -> dict[str, tuple[str, str]]:
-    """Decimal sums, so that absurd byte counts in a few messages cannot stop a stream by overflowing."""
-    return {name: ("sum", f"cast({name} AS DECIMAL(20))") for name in names}
-
-
-def _as_bigint(*names: str) -> list[str]:
-    return [f"try_cast({name} AS BIGINT) AS {name}" for name in names]
+    return {name: ("sum", widened(name)) for name in names}
 
 
 def ingest_health(messages: DataFrame, seconds: int = MINUTE, delay_seconds: int = 0) -> DataFrame:
@@ -42,9 +39,9 @@ def ingest_health(messages: DataFrame, seconds: int = MINUTE, delay_seconds: int
         "reject_reason",
         F.expr(f"NOT ({IS_HEARTBEAT}) AS is_message"),
         seconds_between("publish_time", "delivered_at").alias("delay"),
-        F.col("delivered_at").alias("event_time"),
+        "delivered_at",
     )
-    deliveries = keep_after_watermark(judged.withWatermark("event_time", f"{delay_seconds} seconds"), "is_message")
+    deliveries = keep_after_watermark(watermarked(judged, "delivered_at", delay_seconds), "is_message")
     health = windowed(deliveries, seconds).groupBy("window").agg(
         F.count("*").alias("messages"),
         F.expr("count_if(reject_reason IS NULL) AS valid_flows"),
@@ -68,7 +65,7 @@ def destination_fan_in(
     aggregate = DistinctAggregation(counted, {"num_records": ("count", "1")} | _byte_sums("tx_bytes"))
     fan_in = aggregate(windowed(flows, seconds, every_seconds), ["window", "dst_ip"])
     crowded = fan_in.where(f"unique_ips >= {min_sources}")
-    return with_window_bounds(crowded.selectExpr("window", "dst_ip", *counted, "num_records", *_as_bigint("tx_bytes")))
+    return with_window_bounds(crowded.selectExpr("window", "dst_ip", *counted, "num_records", *narrowed("tx_bytes")))
 
 
 def geo_traffic(
@@ -78,8 +75,8 @@ def geo_traffic(
     place, volumes = ("geo_country", "geo_city"), ("tx_bytes", "rx_bytes")
     flows = windowed(locate(live_flows(messages, delay_seconds=delay_seconds), blocks), seconds)
     aggregate = DistinctAggregation({"subscribers": "subscriber_id"}, {"flows": ("count", "1")} | _byte_sums(*volumes))
-    return aggregate(flows, ["window", *place]).selectExpr(
-        "window.start AS window_start", *place, "flows", "subscribers", *_as_bigint(*volumes)
+    return with_window_bounds(aggregate(flows, ["window", *place])).selectExpr(
+        "window_start", *place, "flows", "subscribers", *narrowed(*volumes)
     )
 
 
@@ -93,13 +90,14 @@ def live_score_drift(
     minutes = per_window_and_pair(live_flows(messages, delay_seconds=delay_seconds), MINUTE, aggregate_statistics)
     return (
         score(minutes.where(is_complete()), model)
-        .groupBy(F.window("window", f"{period_seconds} seconds"))
+        .groupBy(event_window("window", period_seconds))
         .agg(
             F.count("*").alias("scored_rows"),
             F.count_if(exceeds(model)).alias("flagged_rows"),
             F.avg((F.col("score") > F.lit(yardstick).cast("double")).cast("int")).alias("share_above"),
         )
-        .selectExpr("window.start AS period_start", "* EXCEPT (window)")
+        .transform(with_window_bounds)
+        .selectExpr("window_start AS period_start", "* EXCEPT (window_start, window_end)")
         .withColumn("drifted", ~F.col("share_above").between(*STEADY_SHARE))
     )
 

@@ -1,65 +1,48 @@
 """The online feature store: each pair's newest feature row, kept current from the live stream."""
 
+from dataclasses import replace
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsieve.functions.times import MINUTE
-from flowsieve.jobs.feature_store import with_bucket
+from flowsieve.jobs.feature_store import BUCKETS
 from flowsieve.operators.feature_store import newest_per_pair
-from flowsieve.operators.ordering import latest
 from flowsieve.schemas import INT, KEYED_FEATURES, PAIR, STRING, record
-from flowsieve.sources.files import has_files
 from flowsieve.sources.layouts import Layout
-from flowsieve.sources.tables import AppendTable, SnapshotTable
+from flowsieve.sources.tables import KeyedTable
 from flowsieve.streaming.runtime import StreamJob, StreamSettings
 from flowsieve.streaming.windows import live_features
 
-_ROW = {**KEYED_FEATURES, "origin": STRING, "bucket": INT}
-STORED = Layout(record(_ROW), "bucket")
-WAITING = Layout(record({**_ROW, "after_snapshot": INT}), "after_snapshot")
-
 # The newer window wins; for one and the same window, the live row does.
-_VERSION = ("window_start", "origin = 'stream'")
-
-MERGE_SHARE = 0.1
+STORED = Layout(
+    record({**KEYED_FEATURES, "origin": STRING, "bucket": INT}),
+    "bucket",
+    key=PAIR,
+    version=("window_start", "origin = 'stream'"),
+)
 
 
 class OnlineStore:
-    """One row per pair, in a table that must exist.
-
-    Merging rewrites the table, which is too costly for a few rows in a large store. So updates wait beside it
-    until they amount to ``MERGE_SHARE`` of its rows. Readers see them at once either way.
-    """
+    """One row per pair, in a ``KeyedTable`` that must exist. Every reader sees an update as soon as it is made."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = SnapshotTable.open(spark, path)
-        self._waiting = AppendTable.create(spark, f"{self.table.root.path}_waiting", WAITING)
+        self.table = KeyedTable.open(spark, path)
 
     @classmethod
-    def load(cls, history: DataFrame, path: str) -> Self:
+    def load(cls, history: DataFrame, path: str, buckets: int = BUCKETS) -> Self:
         """Fill the store with each pair's newest row of the feature history."""
-        newest = with_bucket(newest_per_pair(history)).withColumn("origin", F.lit("history"))
-        SnapshotTable.create(history.sparkSession, path, STORED).replace(newest)
+        table = KeyedTable.create(history.sparkSession, path, replace(STORED, buckets=buckets))
+        table.replace(newest_per_pair(history).withColumn("origin", F.lit("history")))
         return cls(history.sparkSession, path)
 
     def read(self) -> DataFrame:
-        waiting = self._waiting_rows()
-        stored = self.table.read()
-        return latest(stored.union(waiting), ["bucket", *PAIR], _VERSION) if has_files(waiting) else stored
+        return self.table.read()
 
     def upsert(self, features: DataFrame, load_id: str) -> None:
         """Insert live feature rows, or replace stored ones that are no newer. Repeating it changes nothing."""
-        live = STORED.conform(with_bucket(features).withColumn("origin", F.lit("stream")))
-        updates = self._waiting_rows().union(live)
-        if updates.count() >= MERGE_SHARE * self.table.read().count():
-            self.table.upsert(updates, PAIR, _VERSION)
-        else:
-            self._waiting.append(live.withColumn("after_snapshot", F.lit(self.table.snapshot_number())), load_id)
-
-    def _waiting_rows(self) -> DataFrame:
-        return self._waiting.read([self.table.snapshot_number()]).drop("after_snapshot")
+        self.table.update(features.withColumn("origin", F.lit("stream")), load_id)
 
 
 def start_online_store(

@@ -101,6 +101,13 @@ class StreamSettings:
 
         return self._start(rows, name, rows.writeStream.foreachBatch(handle))
 
+    def chain(self, upstream: Callable[[], StreamJob], downstream: Callable[[], StreamJob]) -> StreamJob:
+        """Start a query and one that follows its output. If they stop when caught up, the first finishes first."""
+        if self.trigger != UNTIL_CAUGHT_UP:
+            return StreamJob.of(upstream, downstream)
+        upstream().await_termination()
+        return downstream()
+
     def _start(self, rows: DataFrame, name: str, writer: DataStreamWriter) -> StreamJob:
         writer = writer.outputMode("append").option("checkpointLocation", f"{self.checkpoint_root}/{name}")
         if self.trigger:

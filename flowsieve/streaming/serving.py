@@ -1,5 +1,6 @@
 """Scoring a stream with whichever model is in service, and retraining that model while the stream runs."""
 
+import logging
 from dataclasses import dataclass
 from datetime import date, timedelta
 from functools import cache, reduce
@@ -13,7 +14,7 @@ from flowsieve.model.drift import median_score
 from flowsieve.model.scoring import flag
 from flowsieve.model.shards import sharded
 from flowsieve.model.store import Deployment, ModelStore
-from flowsieve.model.tuning import adapt, with_sigma_threshold
+from flowsieve.model.tuning import NoImprovement, adapt, with_sigma_threshold
 from flowsieve.operators.feature_store import with_window_date
 from flowsieve.schemas import DOUBLE, FEATURES, INT, STRING, WINDOW_AND_PAIR
 from flowsieve.session import cached, in_parallel
@@ -123,6 +124,10 @@ def _retrain_if_drifted(scores: AppendTable, store: ModelStore, policy: Retraini
     name = f"retrained-{until_micros // MICROS}"
     if name not in store.names():
         model = store.load(in_service.model_name)
-        with sharded(recent.where("is_anomaly = 0"), model.ranges) as shards:
-            store.save(name, with_sigma_threshold(shards, adapt(shards, model)))
+        try:
+            with sharded(recent.where("is_anomaly = 0"), model.ranges) as shards:
+                store.save(name, with_sigma_threshold(shards, adapt(shards, model)))
+        except NoImprovement:
+            logging.getLogger(__name__).warning("scores have drifted, but %s cannot be improved", in_service.model_name)
+            return
     store.deploy(name, until_micros, median_score(recent, store.load(name)))

@@ -4,14 +4,12 @@ A window closes when the watermark, the greatest event time among valid flows mi
 end. Its state is then released, and flows that come for it afterwards are dropped.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowsieve.functions.times import HOUR, MICROS, plus_seconds
+from flowsieve.functions.times import plus_seconds
 from flowsieve.operators.features import aggregate_features
 from flowsieve.operators.parsing import parse_flows
 from flowsieve.schemas import FLOW, PAIR
@@ -20,43 +18,50 @@ from flowsieve.sources.topic import IS_HEARTBEAT
 WINDOW_SECONDS = 120
 END_TIME_DELAY_SECONDS = 600
 
-# Seconds from the year 1, the earliest that a wire time can name, to the epoch.
-_SECONDS_BEFORE_EPOCH = 62_135_596_800
+# Spark's watermark starts at the epoch, which would make earlier times late before anything has arrived. So event
+# time runs ahead of real time by the seconds from the year 1, the earliest that a wire time can name, to the epoch.
+_LEAD_SECONDS = 62_135_596_800
 
 Aggregation = Callable[[DataFrame, Sequence[str]], DataFrame]
 
 
-def keep_after_watermark(watermarked: DataFrame, condition: str) -> DataFrame:
+def watermarked(rows: DataFrame, time: str, delay_seconds: int) -> DataFrame:
+    """Add ``event_time``, the clock of a stream's windows, from the SQL expression ``time``."""
+    clocked = rows.withColumn("event_time", plus_seconds(time, _LEAD_SECONDS))
+    return clocked.withWatermark("event_time", f"{delay_seconds} seconds")
+
+
+def event_window(time: str, seconds: int, every_seconds: int | None = None) -> Column:
+    """The windows that hold an ``event_time`` or a shorter window, aligned to the epoch in real time."""
+    step = every_seconds or seconds
+    return F.window(time, f"{seconds} seconds", f"{step} seconds", f"{_LEAD_SECONDS % step} seconds")
+
+
+def keep_after_watermark(rows: DataFrame, condition: str) -> DataFrame:
     """Filter rows that must first move the watermark.
 
     Catalyst moves a filter in front of the watermark unless it mentions the event time, which is never null.
     """
-    return watermarked.where(f"({condition}) OR event_time IS NULL")
+    return rows.where(f"({condition}) OR event_time IS NULL")
 
 
-def live_flows(
-    messages: DataFrame, time: str = "publish_time", delay_seconds: int = 0, shift_seconds: int = 0
-) -> DataFrame:
-    """The valid flows, watermarked on ``event_time``. Heartbeats move the watermark too; rejects do not."""
-    event_time = plus_seconds(f"if({IS_HEARTBEAT}, publish_time, {time})", shift_seconds)
-    clocked = (
-        parse_flows(messages)
-        .where(f"reject_reason IS NULL OR {IS_HEARTBEAT}")
-        .select(*FLOW, F.expr(f"NOT ({IS_HEARTBEAT}) AS is_flow"), event_time.alias("event_time"))
-        .withWatermark("event_time", f"{delay_seconds} seconds")
-    )
-    return keep_after_watermark(clocked, "is_flow").drop("is_flow")
+def live_flows(messages: DataFrame, time: str = "publish_time", delay_seconds: int = 0) -> DataFrame:
+    """The valid flows, watermarked on ``time``. Heartbeats move the watermark too; rejects do not."""
+    kept = parse_flows(messages).where(f"reject_reason IS NULL OR {IS_HEARTBEAT}")
+    marked = kept.selectExpr(*FLOW, f"NOT ({IS_HEARTBEAT}) AS is_flow", "publish_time")
+    clocked = watermarked(marked, f"if(is_flow, {time}, publish_time)", delay_seconds)
+    return keep_after_watermark(clocked, "is_flow").drop("is_flow", "publish_time")
 
 
 def windowed(rows: DataFrame, seconds: int, every_seconds: int | None = None) -> DataFrame:
-    """Add each epoch-aligned ``window`` that holds the row's ``event_time``; tumbling unless a step is given."""
-    length, step = f"{seconds} seconds", f"{every_seconds or seconds} seconds"
-    return rows.withColumn("window", F.window("event_time", length, step))
+    """Add each ``window`` that holds the row's ``event_time``; tumbling unless a step is given."""
+    return rows.withColumn("window", event_window("event_time", seconds, every_seconds))
 
 
 def with_window_bounds(rows: DataFrame) -> DataFrame:
-    """Replace ``window`` by ``window_start`` and ``window_end``. No windowed aggregation can follow."""
-    return rows.selectExpr("window.start AS window_start", "window.end AS window_end", "* EXCEPT (window)")
+    """Replace ``window`` by ``window_start`` and ``window_end`` in real time. No windowed aggregation can follow."""
+    bounds = [plus_seconds(f"window.{edge}", -_LEAD_SECONDS).alias(f"window_{edge}") for edge in ("start", "end")]
+    return rows.select(*bounds, F.expr("* EXCEPT (window)"))
 
 
 def per_window_and_pair(flows: DataFrame, seconds: int, aggregate: Aggregation = aggregate_features) -> DataFrame:
@@ -81,43 +86,4 @@ def end_time_features(
 
     Senders' clocks move the watermark here, so one that runs far ahead makes everybody else's flows late.
     """
-    # Spark's watermark starts at the epoch, and senders' clocks can lie before it. Moving all times
-    # forward by a whole number of windows keeps such flows from being late before anything has arrived.
-    shift = (_SECONDS_BEFORE_EPOCH // seconds + 1) * seconds
-    features = with_window_bounds(per_window_and_pair(live_flows(messages, "end_time", delay_seconds, shift), seconds))
-    return features.withColumns({bound: plus_seconds(bound, -shift) for bound in ("window_start", "window_end")})
-
-
-def deduplicated_features(
-    messages: DataFrame, seconds: int = WINDOW_SECONDS, max_delay_seconds: int = HOUR
-) -> DataFrame:
-    """Features in which only the earliest delivery of each ``message_id`` counts.
-
-    Messages must come in delivery order. Deliveries later than ``max_delay_seconds`` are discarded, which
-    bounds how long ids are remembered and windows stay open; nothing else is dropped.
-    """
-    timely = messages.where(f"unix_micros(delivered_at) - unix_micros(publish_time) <= {max_delay_seconds * MICROS}L")
-    # Of several deliveries in one micro-batch Spark would keep any, so the earliest is picked first:
-    # within each split, which thins out a storm of copies, and then across them.
-    firsts = timely.mapInArrow(_earliest_deliveries, timely.schema)
-    firsts = firsts.repartition("message_id").mapInArrow(_earliest_deliveries, timely.schema)
-
-    delay = f"{max_delay_seconds + 1} seconds"
-    parsed = parse_flows(firsts).selectExpr(
-        "message_id", *FLOW, "reject_reason IS NULL AS is_flow", "publish_time AS event_time"
-    )
-    # The lesser of two watermarks counts, so a publish time in the future cannot close windows early.
-    clock = messages.selectExpr("delivered_at AS event_time").withWatermark("event_time", delay)
-    deliveries = parsed.withWatermark("event_time", delay).unionByName(
-        keep_after_watermark(clock, "false"), allowMissingColumns=True
-    )
-    flows = keep_after_watermark(deliveries.dropDuplicatesWithinWatermark(["message_id"]), "is_flow")
-    return with_window_bounds(per_window_and_pair(flows, seconds))
-
-
-def _earliest_deliveries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if parts := list(batches):
-        deliveries = pa.Table.from_batches(parts)
-        by_time = np.argsort(deliveries["delivered_at"].to_numpy(), kind="stable")
-        _, firsts = np.unique(deliveries["message_id"].to_numpy()[by_time], return_index=True)
-        yield from deliveries.take(by_time[firsts]).to_batches()
+    return with_window_bounds(per_window_and_pair(live_flows(messages, "end_time", delay_seconds), seconds))

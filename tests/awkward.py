@@ -49,6 +49,7 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> str:
             "feature_history": history,
             "feature_labels": [{"feature_id": n, "traffic_type": chance.choice(verdicts)} for n in range(-900, 900, 2)],
             "geo_blocks": _blocks(chance),
+            "flow_feed": _messages(chance),
         },
     )
 

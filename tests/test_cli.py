@@ -63,10 +63,16 @@ def test_streaming_commands_work_off_a_topic(spark, folder, run):
         "stream-features @topic @intake @tables/logs",
         "stream-detect @topic @models @tables/anomalies @detection",
         "stream-online-store @topic @store",
-        "stream-view @topic health @health",
+        "stream-view @topic health @health --segments-per-step 1",
+        "stream-deduplicated @topic @once",
+        "stream-correctable @topic @models @tables/logs @scored @correctable @intake2",
     ):
-        run(f"{line} --checkpoint @progress --until-caught-up")
-    outputs = [read_rows(spark, f"{folder}/{table}") for table in ("tables/anomalies", "store", "health")]
+        run(f"{line} --checkpoint @progress/{line.split()[0]} --until-caught-up")
+    run("compact @store")
+    run("reconcile-alerts @tables/logs @models @scored @correctable")
+    run("recluster-log @tables/logs 9999-01-01")
+    tables = ("tables/anomalies", "store", "health", "once/features", "correctable")
+    outputs = [read_rows(spark, f"{folder}/{table}") for table in tables]
     for rows in (read_streamed_features(spark, f"{folder}/intake"), *outputs):
         assert tuples_of(rows, "window_start") == [(at(0),)]
     assert not spark.streams.active
@@ -93,8 +99,8 @@ def test_the_other_streaming_commands_start_and_end_on_an_empty_topic(spark, fol
         "stream-alerts @topic @models @alerts",
         "stream-serve @topic @models @serving",
         f"stream-drift @topic @models {awkward_dir}/feature_history.parquet @drift",
-        f"stream-geo @topic {awkward_dir}/geo_blocks.parquet @map --files-per-batch 3",
-        *[f"stream-view @topic {view} @{view}" for view in ("fan-in", "estimated", "by-end-time", "deduplicated")],
+        f"stream-geo @topic {awkward_dir}/geo_blocks.parquet @map --segments-per-step 3",
+        *[f"stream-view @topic {view} @{view}" for view in ("fan-in", "estimated", "by-end-time")],
     ):
         run(f"{line} --checkpoint @progress --until-caught-up")
     assert not spark.streams.active

@@ -1,38 +1,141 @@
 """Batch jobs from files to outputs, also when they are repeated or die. Bad payloads are made up."""
 
+import json
+from collections import Counter
 from datetime import datetime
 from pathlib import Path
+from unittest import mock
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import PySparkException, StreamingQueryException
 
 from flowsieve.jobs import archive, backfill, detection
+from flowsieve.jobs.feature_import import NUMBER_KEYS, TEXT_KEYS, import_feature_files
 from flowsieve.jobs.feature_store import export_latest
 from flowsieve.jobs.incremental import backfill_new_files
+from flowsieve.jobs.publish import publish_flows, replay_archive
+from flowsieve.jobs.recluster import recluster_log, stored_positions
 from flowsieve.model.store import ModelStore
+from flowsieve.model.training import TrainingSettings
 from flowsieve.operators.parsing import parse_flows
 from flowsieve.schemas import FEATURE_HISTORY, FLOW_LOG, MESSAGE
 from flowsieve.sources.anomalies import AnomalyLog
+from flowsieve.sources.broker import BrokerTopic, from_records
 from flowsieve.sources.dead_letters import DeadLetters
-from flowsieve.sources.files import read_feature_files, write_avro_messages, write_feature_files
-from flowsieve.sources.tables import SnapshotTable, TableNotFound, read_rows
+from flowsieve.sources.files import read_feature_files, read_feature_range, write_avro_messages, write_feature_files
+from flowsieve.sources.layouts import Layout
+from flowsieve.sources.storage import Location
+from flowsieve.sources.tables import AppendTable, SnapshotTable, TableNotFound, read_rows
 from tests.builders import at, feature_row, flow, frame, message, payload, untrained_model
 from tests.comparing import assert_same_rows, rows_of, tuples_of
 from tests.failures import Crash, crash_once
 
 
-def test_the_avro_backfill_can_be_repeated_after_a_crash_but_not_after_success(spark, folder):
+def test_the_avro_backfill_can_be_repeated_after_a_crash_and_after_success(spark, folder):
     messages = [message(1), message(59, payload(publishTime="ignored")), message(60), message(2, b"\xff")]
     write_avro_messages(frame(spark, messages, MESSAGE), f"{folder}/in")
     arguments = spark, f"{folder}/in/*.avro", f"{folder}/out"
-    with crash_once(DeadLetters, "keep", when_done=True), pytest.raises(Crash):
+    with crash_once(DeadLetters, "replace", when_done=True), pytest.raises(Crash):
         backfill.backfill_avro(*arguments)
     assert backfill.backfill_avro(*arguments) == f"{folder}/out/aggregate/anomaly"
-    features = read_feature_files(spark, f"{folder}/out/aggregate/anomaly/*.json")
+    features = read_feature_files(spark, f"{folder}/out/aggregate/anomaly")
     assert sorted(tuples_of(features, "window_start", "num_records")) == [(at(0), 2), (at(60), 1)]
     assert tuples_of(DeadLetters(spark, f"{folder}/out").read(), "publish_time", "payload") == [(at(2), b"\xff")]
-    with pytest.raises(FileExistsError):
-        backfill.backfill_avro(*arguments)
+    assert read_feature_files(spark, backfill.backfill_avro(*arguments)).count() == 2
+
+
+def test_runs_share_a_root_and_each_replaces_only_its_own_files(spark, folder):
+    def run(name: str, version: int, *messages: dict) -> str:
+        write_avro_messages(frame(spark, messages, MESSAGE), f"{folder}/{name}{version}")
+        return backfill.backfill_avro(spark, f"{folder}/{name}{version}", f"{folder}/out", run=name)
+
+    run("a", 1, message(1), message(2 * 86_400), message(2, b""))
+    features = run("b", 1, message(2), message(86_400), message(3, b"{}"))
+    others = {path for path in read_feature_range(spark, features).inputFiles() if "run=b" in path}
+    with crash_once(Location, "move_to", after=3), pytest.raises(Crash):
+        run("a", 2, message(1), message(1))
+    run("a", 3, message(1), message(1))
+    first_day = read_feature_range(spark, features, at(0), at(86_400))
+    assert_same_rows(tuples_of(first_day, "run", "num_records"), [("a", 2), ("b", 1)])
+    assert all("window_date=2024-01-01" in path for path in first_day.inputFiles())
+    assert tuples_of(read_feature_range(spark, features, at(1)), "run", "window_start") == [("b", at(86_400))]
+    assert others < set(read_feature_range(spark, features).inputFiles())
+    assert tuples_of(DeadLetters(spark, f"{folder}/out").read(), "payload") == [(b"{}",)]
+
+
+def test_reclustering_keeps_every_row_once_and_rewrites_only_finished_days_that_grew(spark, folder):
+    log, today, appended = archive.create_tables(spark, folder).logs, at(2 * 86_400).date(), []
+
+    def append(days: list[int]) -> None:
+        rows = [flow(86_400 * day, dst_ip=target) for day in days for target in ("b", None, "é", "a", "a", "B")]
+        log.append(frame(spark, rows, FLOW_LOG))
+        appended.extend((row["ingest_date"], row["dst_ip"]) for row in rows)
+
+    def append_meanwhile(marker: Location, content: object, create=Location.create_json) -> None:
+        assert_same_rows(tuples_of(log.read(), "ingest_date", "dst_ip"), appended)
+        append([1])
+        create(marker, content)
+
+    append([0, 1, 2])
+    append([2, 1, 0])
+    planned_before = log.read()
+    with crash_once(Location, "create_json"), pytest.raises(Crash):
+        recluster_log(spark, log.root.path, at(86_400).date())
+    assert recluster_log(spark, log.root.path, at(86_400).date(), 9_000) == [at(0).date()]
+    with mock.patch.object(Location, "create_json", append_meanwhile):
+        recluster_log(spark, log.root.path, today)
+    assert [recluster_log(spark, log.root.path, today) for _ in range(2)] == [[at(86_400).date()], []]
+
+    assert planned_before.count() == 36 and len(log.superseded_folders()) == 6
+    for reader in (log.read(), spark.read.parquet(log.root.path)):
+        assert_same_rows(tuples_of(reader, "ingest_date", "dst_ip"), appended)
+    places = tuples_of(stored_positions(log), "ingest_date", "file_no", "row_no", "dst_ip")
+    first_day = sorted(row[1:] for row in places if row[0] == at(0).date())
+    assert [target for *_, target in first_day] == [None, None, *"BBaaaabbéé"] and first_day[-1][0] > 1
+    assert all((file_no is None) == (day == today) for day, file_no, *_ in places)
+
+
+def test_a_rewrite_that_loses_rows_does_not_count(spark, folder):
+    log = archive.create_tables(spark, folder).logs
+    log.append(frame(spark, [flow(), flow()], FLOW_LOG))
+    with mock.patch.object(Layout, "cluster", lambda _, rows, files: rows.distinct()), pytest.raises(OSError):
+        recluster_log(spark, log.root.path, at(86_400).date())
+    assert log.read().count() == 2
+
+
+def test_older_feature_files_are_imported_once_and_unfit_lines_are_set_aside(spark, tmp_path):
+    sound = {key: feature_row(0, max_duration=9.25)[name] for name, key in (TEXT_KEYS | NUMBER_KEYS).items()}
+    changes = [{}, {}, {"dstIP": None, "AvgDuration": None}, {"Extra": 1}, {"subscriberId": None}]
+    changes += [{"NumRecords": "3"}, {"MinTxBytes": 1.5}, {"dstIP": True}]
+    lines = [json.dumps(sound | change) for change in changes] + ["", json.dumps(sound) + "x"]
+    source, table = tmp_path / "in", f"{tmp_path}/features"
+    source.mkdir()
+    (source / "-2024-01-01T00%3A01%3A00-2024-01-01T00%3A02%3A00-00000-of-00001").write_text("\n".join(lines))
+    with pytest.raises(PySparkException, match="must be imported"):
+        read_feature_files(spark, str(source)).first()
+    with crash_once(AppendTable, "append", when_done=True), pytest.raises(StreamingQueryException):
+        import_feature_files(spark, str(source), table)
+    (source / "nameless").write_text(lines[0])
+    features, quarantine = [import_feature_files(spark, str(source), table) for _ in range(2)][-1]
+    assert_same_rows(
+        tuples_of(features.read(), "window_start", "window_end", "dst_ip", "max_duration", "avg_duration"),
+        [(at(60), at(120), "10.0.0.1", 9.25, 5.0)] * 2 + [(at(60), at(120), None, 9.25, None)],
+    )
+    reasons = Counter(reason for (reason,) in tuples_of(quarantine.read(), "reason"))
+    assert reasons == {"bad_keys": 1, "null_required": 1, "wrong_type": 3, "bad_json": 2, "no_window": 1}
+    scored, _ = detection.detect_anomalies(spark, table, f"{tmp_path}/m", f"{tmp_path}/a", "m", TrainingSettings(1))
+    assert scored.where("score IS NOT NULL").count() == 2
+
+
+def test_a_consumer_recovers_replayed_and_published_messages_from_their_records(spark, folder):
+    archived = [message(0.25, b"", message_id=-1), message(-3e9, b"\xff", message_id=2**63 - 1)] * 2
+    write_avro_messages(frame(spark, archived, MESSAGE), f"{folder}/in")
+    replayed, fresh = (BrokerTopic(name, folder=f"{folder}/records") for name in ("replayed", "fresh"))
+    replay_archive(spark, f"{folder}/in", replayed)
+    publish_flows(frame(spark, [flow()], FLOW_LOG), fresh)
+    recovered = tuples_of(from_records(replayed.records(spark)).drop("delivered_at"))
+    assert_same_rows(recovered, [tuple(row.values())[:3] for row in archived])
+    assert tuples_of(parse_flows(from_records(fresh.records(spark))), "tx_bytes") == [(100,)]
 
 
 def test_the_text_backfill_spans_files_and_keeps_the_bytes_of_bad_lines(spark, tmp_path):
@@ -117,14 +220,22 @@ def test_the_model_job_saves_its_model_losses_and_alerts_once(spark, folder):
     write_feature_files(frame(spark, rows, FEATURE_HISTORY), f"{folder}/in")
     arguments = spark, f"{folder}/in", f"{folder}/models", f"{folder}/anomalies"
     with crash_once(ModelStore, "save"), pytest.raises(Crash):
-        detection.detect_anomalies(*arguments, epochs=30)
-    scored, model = detection.detect_anomalies(*arguments, epochs=30)
+        detection.detect_anomalies(*arguments, settings=TrainingSettings(30))
+    scored, model = detection.detect_anomalies(*arguments, settings=TrainingSettings(30))
     verdicts = dict(tuples_of(scored, "feature_id", "is_anomaly"))
     assert verdicts == dict.fromkeys(range(80), 0) | {80: 1, 81: 1, 82: None}
     store, log = ModelStore(spark, f"{folder}/models"), AnomalyLog(spark, f"{folder}/anomalies")
     assert store.load("trained").threshold == model.threshold
     assert tuples_of(store.loss_history("trained"), "rows_seen") == [(82,)] * 30
     assert log.read().count() == log.quarantine.read().count() == 1
+    assert tuples_of(log.read(), "window_end") == [(at(60),)]
+
+
+def test_flagging_the_history_again_repeats_no_alert(spark, folder):
+    history = frame(spark, [feature_row(1, level=9e4)], FEATURE_HISTORY)
+    for _ in range(2):
+        detection.flag_history(history, untrained_model(), f"{folder}/anomalies", "january")
+    assert AnomalyLog(spark, f"{folder}/anomalies").read().count() == 1
 
 
 def test_incomplete_rows_are_set_aside_from_the_model_inputs(spark, folder):

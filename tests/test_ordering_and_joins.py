@@ -1,14 +1,18 @@
 """The building blocks for large and skewed data, forced onto the paths that only large data would take."""
 
 import random
+from collections import Counter
 from itertools import accumulate
 
 import pytest
 
 from flowsieve.operators.components import connected_components
-from flowsieve.operators.joins import Lookup
+from flowsieve.operators.joins import Lookup, join_on, salted_join, thin_out
 from flowsieve.operators.ordering import MIDDLE, SLICE, latest, order_statistics, range_slices, running_sums
+from flowsieve.plans.triage import anomaly_campaigns
 from flowsieve.session import overridden, small_frame
+from tests.awkward import write_tables
+from tests.builders import feature_row
 from tests.comparing import assert_same_rows, physical_plan, tuples_of
 
 
@@ -66,16 +70,39 @@ def test_a_lookup_is_broadcast_only_while_it_is_small(spark, limit, join):
     assert_same_rows(tuples_of(joined), [("hot", "x" * 60)] * 50 + [(None, "null"), ("", None), ("unknown", None)])
 
 
-@pytest.mark.parametrize("single_task_edges", [0, 40, 100_000])
-def test_components_follow_long_chains_and_busy_hubs(spark, single_task_edges):
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_only_a_heavy_key_is_spread_over_tasks(spark, many_partitions, how):
+    rows = spark.range(0, 9_000, numPartitions=12).selectExpr("if(id % 3 = 0, NULL, id % 600) AS k")
+    table = small_frame(spark, [(None, "heavy"), (1, "light"), (1, "twice")], "k int, v string")
+    joined = salted_join(rows, table, ["k"], how, rows_per_salt=300)
+    assert_same_rows(tuples_of(joined), tuples_of(join_on(rows, table, ["k"], how)))
+    tasks = Counter(k for k, _ in set(tuples_of(joined.selectExpr("k", "spark_partition_id()"))))
+    assert how == "anti" or (tasks[None] > 3 and tasks[1] == 1)
+
+
+def test_thinning_keeps_every_match_and_shuffles_none_of_the_rows(spark):
+    rows = spark.range(100_000).selectExpr("nullif(string(id), '7') AS k")
+    thinned = thin_out(rows, rows.where("k IS NULL OR k LIKE '%00'"), ["k"])
+    wanted, kept = {(None,), *((str(n),) for n in range(100, 100_000, 100))}, set(tuples_of(thinned))
+    assert wanted <= kept and len(kept) < 1.01 * len(wanted)
+    assert "BroadcastHashJoin" in physical_plan(thinned) and "SortMergeJoin" not in physical_plan(thinned)
+
+
+def test_the_campaigns_query_follows_a_long_chain_and_a_hub(spark, tmp_path):
+    links = [(f"chain{n:03d}", f"target{n + step}") for n in range(150) for step in (0, 1)]
+    links += [(f"spoke{n:03d}", "hub") for n in range(300)]
+    rows = [feature_row(n, level=9e4, subscriber_id=name, dst_ip=target) for n, (name, target) in enumerate(links)]
+    found = anomaly_campaigns(spark, write_tables(tmp_path, {"feature_history": rows}))
+    assert Counter(tuples_of(found, "campaign", "destinations")) == {("chain000", 151): 150, ("spoke000", 1): 300}
+
+
+def test_components_follow_long_chains_and_busy_hubs(spark):
     chain, spokes = [f"chain{n:03d}" for n in range(120)], [f"spoke{n}" for n in range(60)]
     edges = [
         *zip(chain, chain[1:], strict=False), *((spoke, "hub") for spoke in spokes), ("", "é"), ("é", ""), ("z", "z")
     ]
     members = {}
-    for node, component in tuples_of(
-        connected_components(small_frame(spark, edges, "a string, b string"), single_task_edges)
-    ):
+    for node, component in tuples_of(connected_components(small_frame(spark, edges, "a string, b string"))):
         members.setdefault(component, []).append(node)
     assert all(component in nodes for component, nodes in members.items())
     assert sorted(map(sorted, members.values())) == [["", "é"], chain, sorted(["hub", *spokes])]

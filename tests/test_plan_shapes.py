@@ -67,6 +67,7 @@ def test_generated_code_is_small_enough_to_be_compiled(spark, sample_dir, query)
         evaluation.detector_quality,
         training.training_batches,
         triage.anomaly_flow_drilldown,
+        triage.job_retro_hunt,
     ],
 )
 def test_nothing_is_paired_up_collected_per_group_or_sent_to_one_task(spark, sample_dir, query):
@@ -76,3 +77,13 @@ def test_nothing_is_paired_up_collected_per_group_or_sent_to_one_task(spark, sam
 
 def test_the_daily_top_ten_is_cut_before_the_shuffle(spark, sample_dir):
     assert re.search("WindowGroupLimit.*10, Partial", physical_plan(triage.anomaly_top_subscribers(spark, sample_dir)))
+
+
+@pytest.mark.parametrize(
+    "query, table, most", [(traffic.flow_sessions, "flow_log", 6), (evaluation.score_drift_daily, "feature_history", 5)]
+)
+def test_a_result_that_is_needed_twice_is_not_computed_from_its_table_twice(spark, sample_dir, query, table, most):
+    rows = query(spark, sample_dir)
+    plan = physical_plan(rows)
+    assert not any(table in path for path in rows.inputFiles())
+    assert plan.count("FileScan") == 2 and shuffles(plan) <= most

@@ -80,6 +80,7 @@ EQUIVALENT_SQL = {
     triage.anomaly_top_subscribers: triage.TOP_SUBSCRIBERS_SQL,
     triage.anomaly_flow_drilldown: triage.EVIDENCE_SQL,
     triage.anomaly_campaigns: triage.CAMPAIGNS_SQL,
+    triage.job_retro_hunt: triage.HUNTED_CONTACTS_SQL,
 }
 
 # These fit, measure or store something before they build their result, and so must cope with finding nothing.
@@ -98,6 +99,7 @@ EAGER_QUERIES = [
     scoring.job_backfill_detect,
     scoring.vae_batch_loss,
     triage.anomaly_campaigns,
+    triage.job_retro_hunt,
 ]
 
 

@@ -15,11 +15,12 @@ from flowsieve.operators.parsing import parse_flows
 from flowsieve.schemas import FEATURE_HISTORY, FLOW_LOG, MESSAGE
 from flowsieve.session import overridden, shared_folder, small_frame, work_folder
 from flowsieve.sources import files
+from flowsieve.sources.broker import BrokerTopic, from_records
 from flowsieve.sources.dead_letters import DeadLetters
 from flowsieve.sources.layouts import ANOMALIES, LOGS
 from flowsieve.sources.storage import Location
 from flowsieve.sources.tables import AppendTable, SnapshotTable, TableNotFound, read_rows
-from flowsieve.sources.topic import FolderTopic, from_kafka_records
+from flowsieve.sources.topic import FolderTopic
 from tests.builders import at, feature_row, flow, frame, message, payload
 from tests.comparing import assert_same_rows, rows_of, tuples_of
 from tests.failures import Crash, crash_once
@@ -162,14 +163,23 @@ def test_a_named_segment_is_published_once(spark, folder):
 
 def test_kafka_records_become_messages_with_distinct_ids(spark):
     records = [(0, 1, b"a", at(5)), (1, 0, b"b", at(6)), (1, 1, None, at(7))]
-    messages = from_kafka_records(
-        small_frame(spark, records, "partition int, offset long, value binary, timestamp timestamp")
-    )
+    rows = small_frame(spark, records, "partition int, offset long, value binary, timestamp timestamp")
+    messages = from_records(rows.selectExpr("*", "array(struct('message_id' AS key, value)) AS headers"))
     assert messages.dtypes == frame(spark, [], MESSAGE).dtypes
     assert len(set(tuples_of(messages, "message_id"))) == 3
     assert tuples_of(messages, "payload", "publish_time") == [record[2:] for record in records]
 
 
+def test_a_first_subscription_takes_the_brokers_backlog_with_its_headers():
+    options = BrokerTopic("flows", "broker.example:9092").source_options
+    assert (options["startingOffsets"], options["includeHeaders"]) == ("earliest", "true")
+
+
+def test_only_the_byte_order_mark_that_begins_a_file_is_no_part_of_a_line(spark, tmp_path):
+    (tmp_path / "a.json").write_text("\ufefffirst\n\ufeffsecond\n", encoding="utf-8")
+    assert tuples_of(files.read_text_lines(spark, f"{tmp_path}/*.json"), "line_text") == [("first",), ("\ufeffsecond",)]
+
+
 def test_work_goes_to_the_shared_folder_which_a_cluster_must_name(spark):
     assert work_folder(spark, "test").startswith(spark.sparkContext.getCheckpointDir())
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))

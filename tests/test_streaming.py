@@ -1,25 +1,30 @@
 """Streaming jobs on hand-made topics. Each job is stopped and restarted between segments. Bad payloads are made up."""
 
+import os
 from collections.abc import Callable
+from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from flowsieve.jobs.archive import create_tables
 from flowsieve.model.drift import median_score
 from flowsieve.model.store import ModelStore
-from flowsieve.operators.features import aggregate_estimated_features
+from flowsieve.operators.features import aggregate_estimated_features, window_features
 from flowsieve.schemas import FEATURE_HISTORY, FLOW_LOG, GEO_BLOCK, MESSAGE
 from flowsieve.sources.anomalies import AnomalyLog
 from flowsieve.sources.dead_letters import DeadLetters
-from flowsieve.sources.tables import AppendTable, TableNotFound, read_rows
+from flowsieve.sources.tables import AppendTable, KeyedTable, TableNotFound, read_rows
 from flowsieve.sources.topic import FolderTopic
-from flowsieve.streaming import alerts, ingest, monitoring, online_store, serving, windows
-from flowsieve.streaming.runtime import LARGE_STATE, StreamJob, StreamSettings
+from flowsieve.streaming import alerts, ingest, monitoring, online_store, reconciliation, serving, windows
+from flowsieve.streaming.deduplication import start_deduplicated_features
+from flowsieve.streaming.runtime import LARGE_STATE, UNTIL_CAUGHT_UP, StreamJob, StreamSettings
 from tests.builders import at, feature_row, flow, frame, message, payload, untrained_model
 from tests.comparing import assert_same_rows, tuples_of
-from tests.failures import crash_once
+from tests.failures import Crash, crash_once
 
 CLOSING_HEARTBEAT = message(1_000_000) | {"payload": None}
 ATTACK = {"tx_bytes": 50_000}
@@ -62,6 +67,28 @@ def test_a_window_is_emitted_once_when_a_valid_flow_passes_its_end(rig):
     assert job.late_rows() > 0
 
 
+def test_a_backlog_worked_off_in_steps_equals_a_single_run(spark, rig):
+    for number, name in enumerate(["z{1,2}*", "b", "a"]):
+        seconds = range(400 * number, 400 * number + 400, 10)
+        rig.topic.publish(frame(spark, map(message, seconds), MESSAGE).repartition(4), name)
+    settings, emitted = replace(rig.settings, trigger=UNTIL_CAUGHT_UP), []
+    for step in (*rig.topic.backlog(2), rig.messages):
+        features = windows.live_features(step)
+        settings.to_files(features, "output", f"{rig.root}/output").await_termination()
+        emitted.append(sorted(tuples_of(rig.output(features), "window_start", "num_records")))
+    assert emitted == [[(at(120 * n), 12) for n in range(closed)] for closed in (6, 9, 9)]
+
+
+def test_ancient_publish_times_and_old_segments_are_not_lost(spark, rig):
+    features, ancient = windows.live_features(rig.messages, seconds=1_001), -60 * 365 * 86_400
+    rig.output(features, [message(ancient)])
+    rig.topic.publish(frame(spark, [message(ancient)], MESSAGE), "restored")
+    for path in Path(rig.root, "topic/restored").iterdir():
+        os.utime(path, (1e9, 1e9))
+    found = rig.output(features, [CLOSING_HEARTBEAT]).selectExpr("unix_seconds(window_start)", "num_records")
+    assert tuples_of(found) == [(at(ancient).timestamp() // 1_001 * 1_001, 2)]
+
+
 def test_estimated_features_keep_their_sketches_across_a_restart(rig):
     features = windows.live_features(rig.messages, aggregate=aggregate_estimated_features)
     first, second = (
@@ -98,7 +125,16 @@ def test_only_the_earliest_timely_delivery_of_a_message_counts(rig):
         message(119, message_id=5, delay=3_600, tx_bytes=4),
         message(119, message_id=6, delay=3_600.000001),
     ]
-    found = rig.output(windows.deduplicated_features(rig.messages), first, [*second, CLOSING_HEARTBEAT])
+    much_later = [message(20_000, b"", message_id=7)], [message(29_100, message_id=2), CLOSING_HEARTBEAT]
+
+    def start():
+        return start_deduplicated_features(rig.messages, rig.root, rig.settings)
+
+    with crash_once(AppendTable, "append", when_done=True), pytest.raises(StreamingQueryException):
+        rig.run(start, *first)
+    for segment in (second, *much_later):
+        rig.run(start, *segment)
+    found = rig.spark.read.parquet(f"{rig.root}/features")
     assert sorted(
         tuples_of(found, "window_start", "num_records", "avg_tx_bytes")
     ) == [(at(0), 3, 2.0), (at(90_000), 1, 100.0)]
@@ -209,20 +245,58 @@ def test_the_online_store_keeps_each_pairs_newest_window(spark, rig):
     )
 
 
-def test_small_updates_are_visible_at_once_and_merged_when_they_add_up(spark, folder):
+def test_every_reader_sees_a_small_update_at_once_and_after_compaction(spark, folder):
     def rows(start: int, *subscribers: int):
         return frame(spark, [feature_row(n, start, subscriber_id=str(n)) for n in subscribers], FEATURE_HISTORY)
 
     def live_subscribers() -> list[int]:
-        assert store.read().count() == 50
-        return sorted(int(name) for (name,) in tuples_of(store.read().where("origin = 'stream'"), "subscriber_id"))
-
-    store = online_store.OnlineStore.load(rows(0, *range(50)), f"{folder}/store")
-    for load_id, update in (("new", rows(60, 1)), ("new", rows(60, 1)), ("stale", rows(-60, 2))):
-        store.upsert(update, load_id)
-    assert live_subscribers() == [1] and store.table.snapshot_number() == 1
-    store.upsert(rows(0, 3, 4, 5), "enough")
-    assert live_subscribers() == [1, 3, 4, 5] and store.read().inputFiles() == store.table.read().inputFiles()
+        stored = read_rows(spark, f"{folder}/store")
+        assert stored.count() == store.read().count() == 500
+        return sorted(int(name) for (name,) in tuples_of(stored.where("origin = 'stream'"), "subscriber_id"))
+
+    store = online_store.OnlineStore.load(rows(0, *range(500)), f"{folder}/store", buckets=5)
+    loaded = set(store.read().inputFiles())
+    with crash_once(KeyedTable, "_scan"):
+        for load_id, update in (("new", rows(60, 1)), ("new", rows(60, 1)), ("stale", rows(-60, 2))):
+            store.upsert(update, load_id)
+    assert live_subscribers() == [1]
+    store.table.compact()
+    compacted = set(store.read().inputFiles())
+    assert live_subscribers() == [1] and compacted & loaded and not any("_updates" in path for path in compacted)
+    store.upsert(rows(0, 3, 4, 5), "more")
+    assert live_subscribers() == [1, 3, 4, 5]
+
+
+def test_late_flows_confirm_add_and_withdraw_alerts(spark, rig):
+    log, model = create_tables(spark, rig.root).logs, untrained_model(threshold=1e8)
+    tables = reconciliation.CorrectableTables(spark, f"{rig.root}/scored", f"{rig.root}/alerts")
+
+    def start():
+        return reconciliation.start_correctable_detection(
+            rig.messages, model, tables, log.root.path, rig.root, rig.settings
+        )
+
+    def sent(name: str, count: int, **changes) -> dict:
+        return message(1, subscriber_id=name, tx_bytes=count, **changes)
+
+    rig.run(start, sent("loud", 90_000), sent("alone", 90_000), sent("diluted", 20_000), sent("calm", 9), message(130))
+    late = [sent("loud", 90_000), sent("diluted", 9), sent("calm", 9), sent("unseen", 90_000, dst_ip=None)]
+    rig.run(start, *late, message(131), message(250))
+    with crash_once(KeyedTable, "update", after=3), pytest.raises(Crash):
+        reconciliation.correct(log.read(), model, tables)
+    reconciliation.correct(log.read(), model, tables)
+    with crash_once(KeyedTable, "update"):
+        reconciliation.correct(log.read(), model, tables)
+
+    changed = [("loud", 1, 2, "confirmed"), ("diluted", 1, 2, "withdrawn"), ("unseen", 0, 1, "missed")]
+    report = tuples_of(tables.report(), "subscriber_id", "live_records", "final_records", "outcome")
+    assert_same_rows(report, [*changed, ("alone", 1, 1, "confirmed")])
+    recorded = tuples_of(tables.changes.read(), "subscriber_id", "old_records", "num_records", "outcome")
+    assert_same_rows(recorded, changed)
+    assert_same_rows(tuples_of(tables.alerts.read(), "subscriber_id", "records"), [("loud", 2), ("alone", 1)])
+    assert tuples_of(tables.quarantine.read(), "subscriber_id") == [("unseen",)]
+    batch = window_features(log.read(), "publish_time", 120).where(F.col("window_end") <= at(240))
+    assert_same_rows(tuples_of(tables.features.read(), *batch.columns), tuples_of(batch))
 
 
 def test_health_counts_every_delivery_but_no_heartbeat(rig):

@@ -3,6 +3,7 @@
 from flowsieve.functions.times import HOUR
 from flowsieve.operators import traffic
 from flowsieve.operators.feature_store import features_as_of
+from flowsieve.operators.hunting import retro_hunt
 from flowsieve.operators.parsing import parse_flows
 from flowsieve.operators.quality import lateness_cost
 from flowsieve.schemas import FEATURE_HISTORY, FLOW_LOG, MESSAGE
@@ -58,3 +59,22 @@ def test_a_flow_is_late_only_behind_a_strictly_earlier_delivery(spark):
     ]
     found = lateness_cost(parse_flows(frame(spark, messages, MESSAGE)), allowances=[0, 30, 31])
     assert tuples_of(found) == [(0, 5, 2, 2, 1), (30, 5, 2, 2, 1), (31, 5, 0, 0, 0)]
+
+
+def test_sums_beyond_64_bits_are_null_and_stop_nothing(spark):
+    calm = [flow(60 * n) for n in range(5)]
+    flows = frame(spark, [*calm, flow(300), flow(300, tx_bytes=2**63 - 1)], FLOW_LOG)
+    assert tuples_of(traffic.sessions(flows), "flows", "tx_bytes", "rx_bytes") == [(7, None, 70)]
+    assert tuples_of(traffic.protocol_mix(flows), "flows", "tx_bytes", "rx_bytes") == [(7, None, 70)]
+    assert tuples_of(traffic.volume_spikes(flows), "window_start", "total_bytes") == [(at(300), None)]
+
+
+def test_a_hunt_covers_from_the_margin_before_a_window_until_just_before_the_margin_after_it(spark):
+    indicators = [feature_row(n, start) for n, start in enumerate((600, 600, 660, 1_200))]
+    reviewed = frame(spark, indicators, FEATURE_HISTORY).selectExpr("*", "false AS is_normal")
+    ends = (499.999999, 500, 700, 819.999999, 820, 1_099, 1_100, 1_359, 1_360)
+    flows = [flow(end, subscriber_id=str(end)) for end in ends] + [flow(700)] * 2 + [flow(700, dst_ip="elsewhere")]
+    assert_same_rows(
+        tuples_of(retro_hunt(frame(spark, flows, FLOW_LOG), reviewed, 100), "subscriber_id", "flows", "already_known"),
+        [("s1", 2, True), *[(str(end), 1, False) for end in (500, 700, 819.999999, 1_100, 1_359)]],
+    )

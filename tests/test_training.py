@@ -1,4 +1,5 @@
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -7,8 +8,8 @@ from flowsieve.jobs.detection import retrain_on_drift
 from flowsieve.model.autoencoder import Sizes
 from flowsieve.model.shards import MERGE_FAN_IN, Shards, sharded
 from flowsieve.model.store import ModelStore
-from flowsieve.model.training import TrainingSettings, shuffled_batches, train
-from flowsieve.model.tuning import summarize_scores
+from flowsieve.model.training import MAX_EPOCHS, TrainingSettings, shuffled_batches, train
+from flowsieve.model.tuning import NoImprovement, adapt, summarize_scores
 from flowsieve.plans import training as plans
 from flowsieve.schemas import FEATURE_HISTORY
 from flowsieve.session import overridden
@@ -49,7 +50,7 @@ def in_last_three_days(rows: list[dict]) -> np.ndarray:
 
 def test_results_of_many_shards_are_merged_by_a_tree_of_tasks(history, complete):
     model = untrained_model()
-    with sharded(history, count=MERGE_FAN_IN + 5) as shards:
+    with sharded(history, shard_rows=len(complete[0]) // (MERGE_FAN_IN + 5)) as shards:
         summary = summarize_scores(shards, model)
     scores = plain.scores(model.tensors, complete[1])
     assert summary == pytest.approx((scores.mean(), scores.mean() + 3 * scores.std(ddof=1)))
@@ -57,8 +58,8 @@ def test_results_of_many_shards_are_merged_by_a_tree_of_tasks(history, complete)
 
 def test_a_seed_gives_the_same_model_however_the_input_is_split(history, complete):
     def trained(features, seed):
-        with sharded(features, count=3) as shards:
-            return train(shards, TrainingSettings(2, seed, epochs_per_sync=1))
+        with sharded(features, shard_rows=1_500) as shards:
+            return train(shards, TrainingSettings(2, seed, steps_per_sync=16))
 
     run = trained(history, 1)
     np.testing.assert_equal(trained(history.repartition(5), 1).model.tensors, run.model.tensors)
@@ -67,21 +68,21 @@ def test_a_seed_gives_the_same_model_however_the_input_is_split(history, complet
 
 
 def test_shards_that_are_lost_from_the_cache_are_rebuilt_exactly(history):
-    with sharded(history, count=3) as shards:
+    with sharded(history, shard_rows=1_500) as shards:
         before = train(shards, TrainingSettings(1)).model
         shards.inputs.unpersist(blocking=True)
         np.testing.assert_equal(train(shards, TrainingSettings(1)).model.tensors, before.tensors)
 
 
 def test_averaged_shards_still_learn(history, complete):
-    with sharded(history, count=4) as shards:
+    with sharded(history, shard_rows=1_000) as shards:
         model = train(shards, TrainingSettings(200)).model
     assert plain.scores(model.tensors, complete[1]).mean() < 0.9 * np.mean(complete[1] ** 2)
 
 
 def test_a_run_that_dies_while_saving_resumes_from_its_last_finished_save(spark, history, folder):
-    saves, settings = ModelStore(spark, folder), TrainingSettings(3, epochs_per_sync=1)
-    with sharded(history, count=2) as shards:
+    saves, settings = ModelStore(spark, folder), TrainingSettings(3, pause_epochs=1)
+    with sharded(history, shard_rows=2_500) as shards:
         unbroken = train(shards, settings)
         with crash_once(Location, "move_to", after=2), pytest.raises(Crash):
             train(shards, settings, saves)
@@ -93,6 +94,33 @@ def test_a_run_that_dies_while_saving_resumes_from_its_last_finished_save(spark,
     np.testing.assert_equal((resumed.model.tensors, resumed.losses), (unbroken.model.tensors, unbroken.losses))
 
 
+def test_a_run_resumes_exactly_from_the_middle_of_an_epoch(spark, history, complete, folder):
+    saves, settings = ModelStore(spark, folder), TrainingSettings(2, steps_per_sync=13)
+    with sharded(history, shard_rows=1_500) as shards:
+        with crash_once(Shards, "map_reduce", after=1), pytest.raises(Crash):
+            train(shards, settings, saves)
+        resumed, unbroken = train(shards, settings, saves), train(shards, settings)
+    np.testing.assert_equal((resumed.model.tensors, resumed.losses), (unbroken.model.tensors, unbroken.losses))
+    assert len(saves.names()) == 4 and list(resumed.losses[:, -1]) == [len(complete[0])] * 2
+
+
+@pytest.mark.parametrize("seed", [2, 8])
+def test_the_convergence_rule_trains_a_tiny_table_long_enough(spark, sample_dir, seed):
+    tiny = str(Path(sample_dir).with_name("sf0.001"))
+    with sharded(read_table(spark, tiny, "feature_history")) as shards:
+        run = train(shards, TrainingSettings(seed=seed, until_converged=True))
+    _, inputs = plain.complete_inputs(plain.table(tiny, "feature_history"))
+    assert len(run.losses) < MAX_EPOCHS and plain.scores(run.model.tensors, inputs).mean() < 0.85 * np.mean(inputs**2)
+
+
+def test_a_model_that_cannot_be_improved_is_not_passed_off_as_adapted(spark):
+    model = untrained_model()
+    dead = model.updated({name: np.zeros(shape) for name, shape in model.sizes.parameter_shapes.items()})
+    with sharded(frame(spark, [feature_row(1), feature_row(2)], FEATURE_HISTORY)) as shards:
+        with pytest.raises(NoImprovement):
+            adapt(shards, dead, steps=1)
+
+
 def test_training_needs_two_complete_rows(spark):
     rows = [feature_row(1), feature_row(2, avg_duration=None), feature_row(3, level=7)]
     with sharded(frame(spark, rows[:2], FEATURE_HISTORY)) as shards, pytest.raises(ValueError, match="two complete"):
