@@ -12,8 +12,8 @@ from tokenizers import Tokenizer
 
 from flowsieve.llm.texts import byte_batches
 
-BATCH_BYTES = 2 << 20
-CACHED_PIECES = 600_000
+BATCH_BYTES = 1 << 20
+CACHED_PIECES = 340_000
 CACHED_PIECE_BYTES = 40
 
 _PIECES_PER_CALL = 1024

@@ -1,5 +1,6 @@
 """What the package's Arrow tasks have in common: shared objects, grouped rows, batched output and files."""
 
+import gc
 import pickle
 import re
 import uuid
@@ -30,6 +31,8 @@ class Shared:
     def get(self):
         slot = self._slot.value
         if "value" not in slot:
+            # A reused worker may still hold the shared objects of earlier jobs in reference cycles.
+            gc.collect()
             slot["value"] = pickle.loads(slot.pop("pickled"))
         return slot["value"]
 
@@ -53,6 +56,7 @@ def map_to_rows(
                 rows, size = [], 0
         if rows:
             yield packed(rows)
+        pa.default_memory_pool().release_unused()
 
     return frame.mapInArrow(run, schema)
 
