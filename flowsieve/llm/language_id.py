@@ -190,11 +190,11 @@ def _common_words(excerpts: list[list[str]], least: int) -> list[str]:
 def _sample_excerpts(docs: DataFrame, settings: LanguageSettings) -> dict[str, list[list[str]]]:
     """Per language, the words of each sampled excerpt."""
     draws, keys = Draws(settings.seed, "doc_id"), ["doc_id", "lang"]
-    labelled = docs.select("doc_id", "lang", "text").where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    labelled = docs.select("doc_id", "lang", "text").where("lang IS NOT NULL")
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(draws.bits("sample")))
     ranked = labelled.select(*keys).distinct().withColumn("rank", rank)
     chosen = ranked.where(F.col("rank") <= settings.documents_per_language).orderBy("rank", "lang")
-    sampled = Lookup(chosen.limit(settings.max_documents).select(*keys)).attach(labelled, keys, "semi")
+    sampled = Lookup(chosen.limit(settings.max_documents).select(*keys)).attach(labelled, keys).where("text <> ''")
 
     start = 1 + (draws.uniform("start") * F.greatest(F.length("text") - settings.excerpt_chars, F.lit(0))).cast("int")
     excerpt = F.make_valid_utf8(F.substring("text", start, settings.excerpt_chars))
