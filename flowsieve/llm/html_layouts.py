@@ -27,14 +27,17 @@ class RandomLayout:
     def __init__(self, words: Sequence[str], chance: random.Random):
         self._words, self._chance, self._main = words, chance, []
         self._tagged, self._named = chance.choice([(1, 0), (1, 0.5), (0.5, 0.7), (0, 1), (0, 1), (0, 0.6), (0, 0)])
+        self._in_cells = not self._tagged and self._happens(0.25)
         clutter = chance.choice([0, 0.5, 1, 1, 1, 1])
         top = self._some(0.6 * clutter, self._notice, self._masthead, self._menu, self._advert)
         left = self._some(0.25 * clutter, self._sidebar)
         column = self._article() + self._some(0.3 * clutter, self._advert, self._sidebar, self._comments, self._form)
-        if self._happens(0.4):
+        if self._happens(0.4) and not self._in_cells:
             column = self._box("main", "main", column)
         middle = self._nested(left + column + self._some(0.4 * clutter, self._sidebar, self._comments))
         page = self._nested(top + middle + self._some(clutter, self._footer) + self._some(0.2 * clutter, self._notice))
+        if self._in_cells:
+            page = f"<table><tr>{top}<tr>{left}{column}{self._some(0.4, self._sidebar)}<tr>{self._footer()}</table>"
         if self._happens(0.06) and "<h1>" in column:
             page = chance.choice(["<form>{}</form>", '<div class="with-sidebar">{}</div>']).format(page)
         self.html = f"<html><body>{page}</body></html>" if self._happens(0.85) else page
@@ -66,6 +69,8 @@ class RandomLayout:
     def _box(self, tag: str, name: str, inner: str, marked: bool = False) -> str:
         tag = tag if self._happens(self._tagged) else "div"
         named = self._happens(self._named) or (tag == "div" and (marked or self._happens(0.8 * self._tagged)))
+        if self._in_cells and not marked and name in ("menu", "header", "post", "sidebar", "footer"):
+            tag = "td"
         return f'<{tag} class="{name if named else "box"}">{inner}</{tag}>'
 
     def _links(self) -> str:
@@ -92,7 +97,7 @@ class RandomLayout:
 
     def _sidebar(self, marked: bool = False) -> str:
         def teaser() -> str:
-            return self._box("article", "post", f"<h3>{self._link(8)}</h3>{self._blurb(40)}")
+            return self._box("article", "entry", f"<h3>{self._link(8)}</h3>{self._blurb(40)}")
 
         inner = self._some(0.6, lambda: self._say("h3", 4), self._links, lambda: self._blurb(70))
         teasers = self._some(0.2, lambda: self._several(3, teaser))
@@ -105,10 +110,12 @@ class RandomLayout:
         def comment() -> str:
             body = self._several(2, lambda: self._say("p", 90))
             body = self._box("div", "content", body) if marked and self._happens(0.4) else body
-            return self._box("article", "comment" if self._happens(0.7) else "item", self._some(0.6, self._link) + body)
+            return self._box("article", name, self._some(0.6, self._link) + body)
 
-        marked = marked or self._tagged + self._named > 0
-        return self._box("div", "comments", self._say("h3", 3) + self._several(4, comment), marked)
+        marked = marked or (self._tagged + self._named > 0 and self._happens(0.7))
+        name = "comment" if marked and self._happens(0.7) else "item"
+        thread = self._say("h3", 3) + self._several(4, comment)
+        return self._box("div", "comments", thread, marked) if marked else f"<section>{thread}</section>"
 
     def _footer(self, marked: bool = False) -> str:
         return self._box("footer", "footer", self._some(0.4, self._links) + self._blurb(30), marked)
