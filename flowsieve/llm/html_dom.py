@@ -42,8 +42,8 @@ NAME_TOKENS = _marked(
         HEADER: "head header masthead",
         CHROME_NAME: """ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments complementary
             consent contentinfo cookie cookies copyright discussion foot footer gdpr login menu modal nav navbar
-            navigation newsletter notice pagination popup promo recommended related replies reply respond responses search
-            share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget""",
+            navigation newsletter notice pagination popup promo recommended related replies reply respond responses
+            search share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget""",
     }
 )
 

@@ -34,7 +34,8 @@ PAGES = {
         <div id="content"><div class="entry">{STORY}</div><div class="related-posts"><h3>Read on</h3>{LINKS}</div>
         <ol class="comment-list"><li><div class="text"><p>{COMMENT}</p><p>{COMMENT}</p><p>{COMMENT}</p></div></li></ol>
         <form><p>Your address will not be published.</p><label>Name</label><input></form></div>
-        <div class="widget-area"><p>Sign up, and never miss a story.</p></div><div id="foot">All rights reserved.</div>""",
+        <div class="widget-area"><p>Sign up, and never miss a story.</p></div>
+        <div id="foot">All rights reserved.</div>""",
         STORY_TEXT,
     ),
     "no hints": (
