@@ -9,7 +9,7 @@ from flowsieve.operators.features import stamp_processing_time
 from flowsieve.operators.parsing import parse_archived_flows, repair_flows, valid_flows, without_valid_payloads
 from flowsieve.operators.quality import deduplicate
 from flowsieve.schemas import FLOW, LONG, TIMESTAMP
-from flowsieve.session import cached, in_parallel
+from flowsieve.session import in_parallel, materialize
 from flowsieve.sources.dead_letters import DeadLetters
 from flowsieve.sources.layouts import ANOMALIES, FEATURE_ROWS, LOGS, by_day
 from flowsieve.sources.tables import AppendTable, SnapshotTable
@@ -61,8 +61,7 @@ def archive_messages(messages: DataFrame, log_table: str, output_root: str, load
     """
     spark = messages.sparkSession
     log, dead_letters = AppendTable.open(spark, log_table), DeadLetters(spark, output_root)
-    with cached(without_valid_payloads(parse_archived_flows(messages))) as parsed:
-        _store(parsed, log, dead_letters, load_id)
+    _store(materialize(without_valid_payloads(parse_archived_flows(messages))), log, dead_letters, load_id)
 
 
 def replay_dead_letters(spark: SparkSession, source_root: str, log_table: str, output_root: str) -> DataFrame:

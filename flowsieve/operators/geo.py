@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowsieve.functions.addresses import great_circle_km, ipv4_number, ipv4_octets
-from flowsieve.functions.times import HOUR, MINUTE, period_number, seconds_between, utc_date
+from flowsieve.functions.times import HOUR, period_number, seconds_between, utc_date
 from flowsieve.functions.values import are_finite, computed_once
 from flowsieve.operators.joins import BROADCAST_BYTES, Lookup, never_broadcast
 
@@ -125,20 +125,20 @@ def impossible_travel(located: DataFrame, min_km: float = 500, max_km_per_hour:
 def _consecutive_sightings(sightings: DataFrame) -> DataFrame:
     """Pairs ``before`` and ``here`` of a subscriber's consecutive sightings in different blocks.
 
-    A gateway has too many sightings for one task, so they are ordered minute by minute. Only the first
-    and last of each minute then meet those of the subscriber's other minutes.
+    A gateway has too many sightings for one task, so they are ordered second by second. Only the first and last of
+    each second then meet those of the same hour, and only those of each hour meet the subscriber's other hours.
     """
-    by_minute = Window.partitionBy("subscriber_id", "minute").orderBy("start_time", "block_id")
-    within = (
+    rows = (
         sightings.select("subscriber_id", "start_time", "block_id", "latitude", "longitude")
         .distinct()
-        .withColumn("minute", period_number("start_time", MINUTE))
         .withColumn("here", F.struct("start_time", "block_id", "latitude", "longitude"))
-        .withColumn("before", F.lag("here").over(by_minute))
-        .withColumn("is_edge", F.col("before").isNull() | F.lead("block_id").over(by_minute).isNull())
-        .where("is_edge OR before.block_id <> block_id")
+        .withColumns({"before": F.lit(None), "is_edge": F.lit(True)})
     )
-    # Inner sightings keep to their minute; edges, with a null in its place, gather per subscriber.
-    across = Window.partitionBy("subscriber_id", F.expr("if(is_edge, NULL, minute)")).orderBy("here")
-    stitched = within.withColumn("before", F.coalesce("before", F.lag("here").over(across)))
-    return stitched.where("before.block_id <> here.block_id").select("subscriber_id", "before", "here")
+    for period in (period_number("start_time", 1), period_number("start_time", HOUR), F.lit(0)):
+        # Edges gather per period. Inner sightings already know their predecessor and keep to themselves.
+        group = Window.partitionBy("subscriber_id", period, F.expr("if(is_edge, NULL, start_time)")).orderBy("here")
+        earlier, later = F.lag("here").over(group), F.lead("here").over(group)
+        is_edge = F.col("is_edge") & (earlier.isNull() | later.isNull())
+        stitched = rows.withColumns({"before": F.coalesce("before", earlier), "is_edge": is_edge})
+        rows = stitched.where("is_edge OR before.block_id <> block_id")
+    return rows.where("before.block_id <> block_id").select("subscriber_id", "before", "here")

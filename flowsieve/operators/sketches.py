@@ -17,6 +17,9 @@ QUANTILE_METRICS = ("tx_bytes", "rx_bytes", "duration")
 # Frequent-item sketches are merged in this many groups first, so that no task gets one from every split.
 MERGE_GROUPS = 256
 
+# A group's quantile summaries meet in one task, so at most this many tasks make them, however many splits there are.
+SUMMARY_TASKS = 4_096
+
 
 def daily_contact_summaries(log: DataFrame) -> DataFrame:
     """Per destination and ingestion day, the flow count and sketches of its sources and subscribers."""
@@ -58,7 +61,8 @@ def traffic_quantiles(log: DataFrame, rank_error: float = 0.0005) -> DataFrame:
     ]
     keys = ("ingest_date", "protocol_name")
     return (
-        log.withColumn("duration", flow_duration())
+        log.coalesce(SUMMARY_TASKS)
+        .withColumn("duration", flow_duration())
         .groupBy(*keys)
         .agg(F.array(*summaries).alias("summaries"))
         .selectExpr(*keys, "inline(summaries)")
