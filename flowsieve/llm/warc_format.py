@@ -6,7 +6,7 @@ from collections.abc import Iterator, Mapping
 from typing import BinaryIO
 
 CRLF = b"\r\n"
-MAX_LINE_BYTES = 1 << 24
+READ_BYTES = 1 << 24
 
 
 class FormatError(ValueError):
@@ -21,14 +21,14 @@ def encode_record(fields: Mapping[str, object], block: bytes) -> bytes:
 
 def decode_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
     """Each record's fields, under lower-case names, and its block."""
-    while line := stream.readline(MAX_LINE_BYTES):
+    while line := stream.readline(READ_BYTES):
         if line.isspace():
             continue
         if not line.startswith(b"WARC/"):
             raise FormatError("no record begins here")
         fields = _read_fields(stream)
         length = whole_number(fields.get("content-length"))
-        if length is None or len(block := stream.read(length)) < length:
+        if length is None or len(block := _read_up_to(stream, length)) < length:
             raise FormatError("the record's length is missing or wrong")
         yield fields, block
 
@@ -58,10 +58,19 @@ def whole_number(text: str | None) -> int | None:
     return int(text) if text and re.fullmatch(r"[0-9]{1,18}", text) else None
 
 
+def _read_up_to(stream: BinaryIO, length: int) -> bytes:
+    """Read in pieces, so that a damaged length cannot claim more memory than the file has bytes."""
+    pieces = []
+    while piece := stream.read(min(length, READ_BYTES)):
+        pieces.append(piece)
+        length -= len(piece)
+    return b"".join(pieces)
+
+
 def _read_fields(stream: BinaryIO) -> dict[str, str]:
     """``Name: value`` lines up to an empty one. An indented line continues the line before it."""
     fields, name = {}, ""
-    while line := stream.readline(MAX_LINE_BYTES).rstrip(CRLF).decode(errors="replace"):
+    while line := stream.readline(READ_BYTES).rstrip(CRLF).decode(errors="replace"):
         if line[0] in " \t" and name:
             fields[name] += " " + line.strip(" \t")
         else:

@@ -1,13 +1,14 @@
 """Archives of made-up pages. The broken records are made up too."""
 
 import gzip
+import io
 from pathlib import Path
 
 import pytest
 
 from flowsieve.llm import queries
 from flowsieve.llm.warc import WarcSettings, find_archives, page_catalog, read_warc, write_warc
-from flowsieve.llm.warc_format import FormatError, http_payload
+from flowsieve.llm.warc_format import FormatError, decode_records, http_payload
 from tests.comparing import assert_same_rows, tuples_of
 from tests.llm.corpus import ODD_TEXTS, assert_matches_corpus_sql, prose, table
 
@@ -43,6 +44,11 @@ def test_broken_framing_is_refused(body):
         http_payload(CHUNKED + body)
 
 
+def test_an_absurd_length_is_a_format_error():
+    with pytest.raises(FormatError):
+        list(decode_records(io.BufferedReader(io.BytesIO(b"WARC/1.1\r\nContent-Length: %d\r\n\r\nshort" % 10**17))))
+
+
 def test_segments_are_joined_across_files_in_any_order_and_faults_are_named(spark, tmp_path, small_batches):
     good, gap, headless, endless = map(segments, ("good", "gap", "headless", "endless"))
     broken = [*segments("short", total=999), *segments("garbled", CHUNKED + b"not a chunk size\r\n")]
