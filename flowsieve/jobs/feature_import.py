@@ -47,7 +47,9 @@ def import_feature_files(spark: SparkSession, pattern: str, features_table: str)
 
     files = spark.readStream.options(recursiveFileLookup="true", maxFileAge=ANY_FILE_AGE).text(pattern)
     lines = files.select(decoded_path(F.col("_metadata.file_path")).alias("file_name"), F.col("value").alias("line"))
-    settings = StreamSettings(f"{features.root.path}/_imports", UNTIL_CAUGHT_UP)
+    # These files are many and tiny, and by default Spark would start a task to look at each.
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
+    settings = StreamSettings(f"{features.root.path}/_imports", UNTIL_CAUGHT_UP, listing)
     settings.for_each_load(parse_feature_lines(lines), "import", store).await_termination()
     return features, quarantine
 

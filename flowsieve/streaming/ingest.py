@@ -1,12 +1,17 @@
 """The live intake: validate messages, archive the flows, write their features and set bad messages aside."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from flowsieve.jobs.archive import full_records, wire_records
+from flowsieve.operators.feature_store import with_window_date
 from flowsieve.operators.features import in_windows, stamp_processing_time
 from flowsieve.operators.parsing import parse_flows, valid_flows, without_valid_payloads
-from flowsieve.schemas import FEATURE_FILE
+from flowsieve.schemas import DATE, FEATURE_FILE, record
 from flowsieve.session import in_parallel
 from flowsieve.sources.dead_letters import DeadLetters
 from flowsieve.sources.files import FEATURE_JSON
@@ -49,20 +54,23 @@ def start_feature_job(
     delay_seconds: int = 0,
     enriched: bool = False,
 ) -> StreamJob:
-    """``start_archive``, and JSON feature records under ``aggregate`` as each window closes.
+    """``start_archive``, and JSON feature records under ``aggregate``, split by day, as each window closes.
 
     The two queries commit separately, so their outputs agree once both have caught up.
     """
-    features = stamp_processing_time(live_features(messages, window_seconds, delay_seconds))
+    features = with_window_date(stamp_processing_time(live_features(messages, window_seconds, delay_seconds)))
+    folder = f"{output_root}/aggregate"
     return StreamJob.of(
         lambda: start_archive(messages, output_root, log_table, settings, enriched),
-        lambda: settings.to_files(features, "features", f"{output_root}/aggregate", "json", **FEATURE_JSON),
+        lambda: settings.to_files(features, "features", folder, "json", "window_date", **FEATURE_JSON),
     )
 
 
-def read_streamed_features(spark: SparkSession, output_root: str) -> DataFrame:
-    """The feature records that ``start_feature_job`` has committed so far."""
-    return spark.read.schema(FEATURE_FILE).json(f"{output_root}/aggregate").drop("feature_id")
+def read_streamed_features(spark: SparkSession, output_root: str, days: Sequence[date] | None = None) -> DataFrame:
+    """The feature records that ``start_feature_job`` has committed so far. With ``days``, no other day is opened."""
+    reader = spark.read.schema(StructType([*FEATURE_FILE, *record({"window_date": DATE})]))
+    rows = reader.json(f"{output_root}/aggregate")
+    return (rows if days is None else rows.where(F.col("window_date").isin(*days))).drop("feature_id", "window_date")
 
 
 def reconcile(spark: SparkSession, output_root: str, log_table: str, window_seconds: int = WINDOW_SECONDS) -> DataFrame:

@@ -111,7 +111,8 @@ def correct(
     """Bring the rows of closed windows up to the flows that the archive has for them, and their alerts with them.
 
     Only groups with more archived than counted flows are worked out again and written. The features go last, so a run
-    that dies finds the same groups again; one that finds none writes nothing.
+    that dies finds the same groups again; one that finds none writes nothing. To spare old days, pass only the
+    archive's flows from some window's start on.
     """
     stored = tables.features.read()
     last_closed = stored.selectExpr("unix_micros(max(window_start))").first()[0]

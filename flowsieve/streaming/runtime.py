@@ -84,10 +84,17 @@ class StreamSettings:
     conf: Mapping[str, str] = field(default_factory=LARGE_STATE.copy)
 
     def to_files(
-        self, rows: DataFrame, name: str, folder: str, file_format: str = "parquet", **options: str
+        self,
+        rows: DataFrame,
+        name: str,
+        folder: str,
+        file_format: str = "parquet",
+        split_by: str | None = None,
+        **options: str,
     ) -> StreamJob:
-        """Append a stream to a folder through Spark's exactly-once file sink."""
-        return self._start(rows, name, rows.writeStream.format(file_format).options(path=folder, **options))
+        """Append a stream to a folder, or to a subfolder per value of a column, by Spark's exactly-once file sink."""
+        writer = rows.writeStream.format(file_format).options(path=folder, **options)
+        return self._start(rows, name, writer.partitionBy(split_by) if split_by else writer)
 
     def for_each_load(self, rows: DataFrame, name: str, store: Callable[[DataFrame, str], None]) -> StreamJob:
         """Hand each non-empty micro-batch, cached, to ``store`` with a load id that a retry gets again."""

@@ -5,7 +5,6 @@ import pytest
 
 from flowsieve.model.autoencoder import Autoencoder, Sizes
 from flowsieve.model.network import Network
-from flowsieve.model.shards import LARGEST_SHARD, shard_count
 from flowsieve.model.training import TrainingSettings, batch_slices
 from tests import plain
 from tests.builders import untrained_model
@@ -61,11 +60,6 @@ def test_batches_cover_every_row_and_none_is_tiny(rows, sizes):
     assert list(map(len, batches)) == sizes and [row for batch in batches for row in batch] == list(range(rows))
 
 
-def test_shards_stay_bounded_at_any_size():
-    assert [shard_count(rows) for rows in (0, 5_000, 9_000, 10**6)] == [1, 1, 2, 8]
-    assert 10**12 / shard_count(10**12) <= LARGEST_SHARD
-
-
 @pytest.mark.parametrize("epochs", [0, 20_001])
 def test_epochs_are_limited(epochs):
     with pytest.raises(ValueError):

@@ -17,6 +17,7 @@ from flowsieve.operators.features import aggregate_estimated_features, window_fe
 from flowsieve.schemas import FEATURE_HISTORY, FLOW_LOG, GEO_BLOCK, MESSAGE
 from flowsieve.sources.anomalies import AnomalyLog
 from flowsieve.sources.dead_letters import DeadLetters
+from flowsieve.sources.files import read_feature_files
 from flowsieve.sources.tables import AppendTable, KeyedTable, TableNotFound, read_rows
 from flowsieve.sources.topic import FolderTopic
 from flowsieve.streaming import alerts, ingest, monitoring, online_store, reconciliation, serving, windows
@@ -155,6 +156,17 @@ def test_the_feature_job_loses_and_repeats_nothing_when_a_batch_fails_halfway(sp
     assert sorted(reconciled) == [(at(0), 1, 1, 1, 1, 1), (at(120), 3, 2, 3, 3, 0), (at(240), 0, 0, 0, 0, 1)]
 
 
+def test_a_day_of_streamed_features_is_read_without_the_others(spark, rig):
+    log = create_tables(spark, rig.root).logs.root.path
+    messages = message(1), message(86_400), CLOSING_HEARTBEAT
+    rig.run(lambda: ingest.start_feature_job(rig.messages, rig.root, log, rig.settings), *messages)
+    assert read_feature_files(spark, f"{rig.root}/aggregate").count() == 2
+    for path in Path(rig.root, "aggregate/window_date=2024-01-01").glob("*.json"):
+        path.write_text("made unreadable")
+    second_day = ingest.read_streamed_features(spark, rig.root, [at(86_400).date()])
+    assert tuples_of(second_day, "window_start") == [(at(86_400),)]
+
+
 def test_the_archive_takes_late_flows_and_keeps_its_history(spark, rig):
     logs = create_tables(spark, rig.root).logs
     logs.append(frame(spark, [flow(7)], FLOW_LOG))

@@ -6,7 +6,7 @@ import pytest
 
 from flowsieve.jobs.detection import retrain_on_drift
 from flowsieve.model.autoencoder import Sizes
-from flowsieve.model.shards import MERGE_FAN_IN, Shards, sharded
+from flowsieve.model.shards import MERGE_FAN_IN, SHARD_ROWS, Shards, sharded
 from flowsieve.model.store import ModelStore
 from flowsieve.model.training import MAX_EPOCHS, TrainingSettings, shuffled_batches, train
 from flowsieve.model.tuning import NoImprovement, adapt, summarize_scores
@@ -48,6 +48,12 @@ def in_last_three_days(rows: list[dict]) -> np.ndarray:
     return days >= sorted(set(days))[-3]
 
 
+@pytest.mark.parametrize("copies", [1, 20, 100])
+def test_shards_keep_their_size_however_many_rows_there_are(history, complete, copies):
+    with sharded(history.selectExpr("*", f"explode(sequence(1, {copies}))")) as shards:
+        assert (shards.count - 1) * SHARD_ROWS < shards.rows == copies * len(complete[0]) <= shards.count * SHARD_ROWS
+
+
 def test_results_of_many_shards_are_merged_by_a_tree_of_tasks(history, complete):
     model = untrained_model()
     with sharded(history, shard_rows=len(complete[0]) // (MERGE_FAN_IN + 5)) as shards:
