@@ -4,6 +4,7 @@ The alignment is that of Smith and Waterman, "Identification of Common Molecular
 Words are runs of letters and digits, compared without case, so punctuation and layout hide nothing.
 """
 
+import json
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from flowsieve.llm.documents import without_ids
 from flowsieve.llm.tasks import Shared, each_row, map_to_rows
 from flowsieve.llm.texts import Words, each_text, text_batches
-from flowsieve.operators.joins import FILTER_SHIFTS, FILTER_WORDS, Lookup, bloom_bits, never_broadcast
+from flowsieve.operators.joins import FILTER_SHIFTS, FILTER_WORDS, Lookup, bloom_bits
 from flowsieve.session import materialize
 
 # Word shares are smoothed as if each of this many words had been seen once more.
@@ -68,15 +69,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings | N
     items = Lookup(benchmark.selectExpr("xxhash64(item_id, text) AS item", "item_id", "text AS item_text").distinct())
     seeds = Lookup(_rare_seeds(items.rows, docs, settings))
 
-    hits = seeds.attach(_seed_hits(docs, _HashFilter(seeds.rows.select("seed")), settings.seed_words), ["seed"])
+    passing = materialize(_seed_hits(docs, _HashFilter(seeds.rows.select("seed")), settings.seed_words))
+    hits = seeds.attach(passing, ["seed"])
     stretch = F.struct(
         "item",
         F.expr(f"greatest(place - before, 0) DIV {PASSAGE_STEP} * {PASSAGE_STEP} AS first"),
         F.expr(f"((place + after) DIV {PASSAGE_STEP} + 1) * {PASSAGE_STEP} AS last"),
     )
-    wanted = materialize(hits.groupBy("doc_id").agg(F.sort_array(F.collect_set(stretch)).alias("stretches")))
-    seeded = Lookup(wanted.select("doc_id")).attach(docs, ["doc_id"], "semi").distinct()
-    seeded = seeded.join(never_broadcast(wanted), seeded.doc_id.eqNullSafe(wanted.doc_id)).drop(wanted.doc_id)
+    wanted = Lookup(hits.groupBy("doc_id").agg(F.to_json(F.sort_array(F.collect_set(stretch))).alias("stretches")))
+    seeded = wanted.attach(docs, ["doc_id"])
     passages = map_to_rows(seeded, _cut_passages, "doc_id long, item long, offset long, passage string")
 
     def align_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -212,7 +213,7 @@ def _cut_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
         for row, text in zip(each_row([batch.drop_columns("text")]), each_text(batch["text"]), strict=True):
             merged: list[dict] = []
-            for stretch in row["stretches"]:
+            for stretch in json.loads(row["stretches"]):
                 if merged and merged[-1]["item"] == stretch["item"] and stretch["first"] <= merged[-1]["last"]:
                     merged[-1]["last"] = max(merged[-1]["last"], stretch["last"])
                 else:
