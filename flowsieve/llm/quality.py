@@ -16,7 +16,7 @@ from flowsieve.functions.draws import Draws
 from flowsieve.llm.tasks import Shared, runs
 from flowsieve.llm.texts import Words, mix, text_batches
 from flowsieve.operators.joins import Lookup
-from flowsieve.session import materialize
+from flowsieve.session import checkpoint
 
 
 @dataclass(frozen=True)
@@ -72,21 +72,21 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, settings: QualitySetti
     present = known.join(docs.select("doc_id").hint("merge"), "doc_id", "semi")
     sample = Lookup(present.orderBy(draws.bits("sample")).limit(settings.max_documents))
     labelled = sample.attach(docs.select("doc_id", "text"), ["doc_id"]).distinct()
-    examples = materialize(
-        labelled.select(
-            draws.integer("shard", 0, settings.shards - 1).alias("shard"),
-            F.xxhash64("doc_id", "text").alias("key"),
-            "label",
-            sparse_vector("text", settings).alias("vector"),
-        ).select("shard", "key", "label", "vector.*")
+    vectors = labelled.select(
+        draws.integer("shard", 0, settings.shards - 1).cast("int").alias("shard"),
+        Draws(settings.seed, "doc_id", "text").bits("order").alias("order"),
+        "label",
+        sparse_vector("text", settings).alias("vector"),
     )
+    dealt = vectors.repartitionById(settings.shards, "shard").sortWithinPartitions("shard", "order")
+    examples = checkpoint(dealt.select("shard", "label", "vector.*"))
     state = np.zeros((2, 1 << settings.hash_bits))
-    for epoch in range(settings.epochs):
-        state = _train_epoch(examples, state, epoch, settings)
+    for _ in range(settings.epochs):
+        state = _train_epoch(examples, state, settings)
     return QualityModel(_weights(*state, settings).astype(np.float32), settings)
 
 
-def _train_epoch(examples: DataFrame, state: np.ndarray, epoch: int, settings: QualitySettings) -> np.ndarray:
+def _train_epoch(examples: DataFrame, state: np.ndarray, settings: QualitySettings) -> np.ndarray:
     shared = Shared(state)
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,9 +100,7 @@ def _train_epoch(examples: DataFrame, state: np.ndarray, epoch: int, settings: Q
         for shard, reached in states.items():
             yield pa.record_batch({"shard": [shard], "state": [reached.tobytes()]})
 
-    order = Draws(settings.seed, "key").bits(f"epoch {epoch}")
-    dealt = examples.repartitionById(settings.shards, F.col("shard").cast("int")).sortWithinPartitions("shard", order)
-    results = sorted(dealt.mapInArrow(train, "shard long, state binary").collect())
+    results = sorted(examples.mapInArrow(train, "shard long, state binary").collect())
     return np.mean([np.frombuffer(row.state).reshape(state.shape) for row in results] or [state], axis=0)
 
 
