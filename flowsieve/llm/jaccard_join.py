@@ -143,15 +143,15 @@ def _tiles(sets: DataFrame, settings: JoinSettings) -> DataFrame:
     forest = settings.forest
     leaves = forest.plant(sets)
     depths = forest.ascend(forest.crowding(leaves))
+    leaves = leaves.select("tree", forest.node_of_leaf(depths).alias("node"), "doc_id")
 
     # A node with the very members of a node of an earlier tree owns no pair. Two sums of hashes identify the members.
     members = [F.bit_xor(F.xxhash64(F.lit(n), "doc_id")).alias(f"members_{n}") for n in (0, 1)]
-    nodes = leaves.groupBy("tree", forest.node_of_leaf(depths).alias("node")).agg(F.count("*").alias("size"), *members)
+    nodes = leaves.groupBy("tree", "node").agg(F.count("*").alias("size"), *members)
     distinct = nodes.where("size > 1").groupBy("members_0", "members_1").agg(F.min_by("node", "tree").alias("node"))
 
-    placed = sets.withColumn("nodes", forest.nodes_of_signature(depths))
-    placed = Lookup(distinct).attach(placed.select("*", F.posexplode("nodes").alias("tree", "node")), ["node"], "semi")
-    placed = materialize(placed.withColumn("earlier", F.slice("nodes", 1, F.col("tree"))).drop("nodes"))
+    placed = Lookup(distinct).attach(leaves, ["node"], "semi").join(never_broadcast(sets), "doc_id")
+    placed = materialize(placed.withColumn("earlier", F.slice(forest.nodes_of_signature(depths), 1, F.col("tree"))))
 
     load = F.greatest(F.count("*") / settings.part_documents, F.sum("ngrams") / settings.part_ngrams)
     split = Lookup(placed.groupBy("node").agg(F.ceil(load).alias("parts")).where("parts > 1"))
