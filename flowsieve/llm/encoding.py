@@ -43,7 +43,9 @@ class Encoder:
             and not splitter["add_prefix_space"]
         )
         self._added_tokens = [token["content"] for token in settings["added_tokens"]]
-        highest = max(end_id, *Tokenizer.from_str(self._definition).get_vocab().values())
+        vocabulary = settings["model"]["vocab"]
+        ids = vocabulary.values() if isinstance(vocabulary, dict) else range(len(vocabulary))
+        highest = max(end_id, *ids, *(token["id"] for token in settings["added_tokens"]))
         self.dtype = np.dtype("<u2" if highest < 1 << 16 else "<u4")
         self._end = np.array([end_id], self.dtype).tobytes()
         self._tokenizer: Tokenizer | None = None

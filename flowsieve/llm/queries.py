@@ -16,6 +16,7 @@ from flowsieve.llm.mixing import cyclic_weights, plan_mix
 from flowsieve.llm.pivot_search import quantize, top_inner_products
 from flowsieve.llm.quality import QualityModel, fit_quality_model
 from flowsieve.llm.secret_scan import ENTROPY, RULES, secret_spans
+from flowsieve.llm.tasks import prefer_small_batches
 from flowsieve.llm.token_records import read_token_records, write_token_records
 from flowsieve.llm.warc import page_catalog, read_warc, write_warc
 from flowsieve.session import spread, work_folder
@@ -28,6 +29,8 @@ MIN_QUALITY = 0.3
 
 
 def corpus_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
+    """One of the dataset's tables, in a session that is set up to hand texts to Python."""
+    prefer_small_batches(spark)
     return spark.read.parquet(table_path(sf_dir, name))
 
 

@@ -15,10 +15,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+INPUT_BATCH_BYTES = 2 << 20
 OUTPUT_BATCH_BYTES = 4 << 20
 FILE_BUFFER_BYTES = 1 << 20
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Bound the Arrow batches that Python workers receive, unless the session has a setting of its own for that.
+
+    Spark's default suits narrow rows. With texts it costs each task some hundred MB in buffers and gains nothing.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, INPUT_BATCH_BYTES)
+
+
 class Shared:
     """An object of bounded size that is sent to each executor once and lives on in its Python workers.
 

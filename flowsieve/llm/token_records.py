@@ -22,8 +22,16 @@ from pyspark.sql import functions as F
 
 from flowsieve.functions.draws import Draws
 from flowsieve.llm.encoding import Encoder
-from flowsieve.llm.tasks import FILE_BUFFER_BYTES, Shared, attempt_name, create_file, each_row, map_to_rows, open_file
-from flowsieve.session import overridden
+from flowsieve.llm.tasks import (
+    FILE_BUFFER_BYTES,
+    Shared,
+    attempt_name,
+    create_file,
+    each_row,
+    map_to_rows,
+    open_file,
+    prefer_small_batches,
+)
 from flowsieve.sources.storage import Location
 
 RECORD = "doc_id long, start long, n_tokens long, ids binary"
@@ -31,9 +39,6 @@ RECORD = "doc_id long, start long, n_tokens long, ids binary"
 MASK_OFFSET = 0xA282EAD8
 SEEKS_AT_ONCE = 512
 
-# Small batches leave a Python worker's memory to the tokenizer and its cache.
-INPUT_BATCH_BYTES = 2 << 20
-
 _HEAD, _TAIL, _PAYLOAD_HEAD, _INDEX_ENTRY = "<QI", "<I", "<B?q", "<3q"
 
 
@@ -83,8 +88,8 @@ def write_token_records(
         ranges.sortWithinPartitions(*order), write_shard, "shard int, name string, n_records long, n_tokens long"
     )
     start = F.sum("n_tokens").over(Window.orderBy("shard")) - F.col("n_tokens")
-    with overridden(docs.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": str(INPUT_BATCH_BYTES)}):
-        written.withColumn("start", start).write.parquet(f"{root}/manifest")
+    prefer_small_batches(docs.sparkSession)
+    written.withColumn("start", start).write.parquet(f"{root}/manifest")
     return read_manifest(docs.sparkSession, root)
 
 
