@@ -37,12 +37,15 @@ _NGRAMS_AT_ONCE = 1 << 11
 
 @dataclass(frozen=True)
 class JoinSettings:
-    """A part of a node has about ``part_documents`` documents and ``part_ngrams`` n-grams at most."""
+    """A part of a node has about ``part_documents`` documents and ``part_ngrams`` n-grams at most.
+
+    Those two bound a task's memory and have no effect on the result.
+    """
 
     ngram_words: int = 5
     forest: Forest = field(default_factory=Forest)
-    part_documents: int = 1024
-    part_ngrams: int = 500_000
+    part_documents: int = 512
+    part_ngrams: int = 200_000
 
 
 def similarity_classes(docs: DataFrame, settings: JoinSettings | None = None) -> DataFrame:
