@@ -64,15 +64,15 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, settings: QualitySetti
     The model depends on the data and the settings, not on the cluster or the partitioning.
 
     Other labels, null ids and labels without a document are ignored; contradicting labels count as their mean, and
-    repeated rows once. With nothing to learn from, every text scores 0.5.
+    of rows that share an id the least text counts. With nothing to learn from, every text scores 0.5.
     """
     settings = settings or QualitySettings()
     draws = Draws(settings.seed, "doc_id")
     known = labels.where(F.col("label").isin(0, 1)).groupBy("doc_id").agg(F.avg("label").alias("label"))
     present = known.join(docs.select("doc_id").hint("merge"), "doc_id", "semi")
     sample = Lookup(present.orderBy(draws.bits("sample")).limit(settings.max_documents))
-    labelled = sample.attach(docs.select("doc_id", "text"), ["doc_id"]).distinct()
-    vectors = labelled.select(
+    labelled = sample.attach(docs.select("doc_id", "text"), ["doc_id"]).groupBy("doc_id", "label")
+    vectors = labelled.agg(F.min("text").alias("text")).select(
         draws.integer("shard", 0, settings.shards - 1).cast("int").alias("shard"),
         Draws(settings.seed, "doc_id", "text").bits("order").alias("order"),
         "label",
@@ -100,8 +100,13 @@ def _train_epoch(examples: DataFrame, state: np.ndarray, settings: QualitySettin
         for shard, reached in states.items():
             yield pa.record_batch({"shard": [shard], "state": [reached.tobytes()]})
 
-    results = sorted(examples.mapInArrow(train, "shard long, state binary").collect())
-    return np.mean([np.frombuffer(row.state).reshape(state.shape) for row in results] or [state], axis=0)
+    def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if reached := [np.frombuffer(one.as_buffer()) for batch in batches for one in batch["state"]]:
+            yield pa.record_batch({"state": [(sum(reached) / len(reached)).tobytes()]})
+
+    trained = examples.mapInArrow(train, "shard long, state binary").repartition(1).sortWithinPartitions("shard")
+    mean = trained.mapInArrow(average, "state binary").toArrow()["state"]
+    return np.frombuffer(mean[0].as_py()).reshape(state.shape) if len(mean) else state
 
 
 def _weights(z: np.ndarray, n: np.ndarray, settings: QualitySettings) -> np.ndarray:
