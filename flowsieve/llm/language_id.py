@@ -191,8 +191,11 @@ def _sample_excerpts(docs: DataFrame, settings: LanguageSettings) -> dict[str, l
     """Per language, the words of each sampled excerpt."""
     draws, keys = Draws(settings.seed, "doc_id"), ["doc_id", "lang"]
     labelled = docs.select("doc_id", "lang", "text").where("lang IS NOT NULL")
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(draws.bits("sample")))
-    ranked = labelled.select(*keys).distinct().withColumn("rank", rank)
+    ids = labelled.select(*keys).distinct().withColumn("lot", draws.uniform("sample"))
+    # Only lots that stand a chance are ranked, so a common language does not send all its ids to one task.
+    sized = Lookup(ids.groupBy("lang").count()).attach(ids, ["lang"])
+    hopeful = sized.where(F.col("lot") * F.col("count") <= 1.5 * settings.documents_per_language + 50)
+    ranked = hopeful.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("lot")))
     chosen = ranked.where(F.col("rank") <= settings.documents_per_language).orderBy("rank", "lang")
     sampled = Lookup(chosen.limit(settings.max_documents).select(*keys)).attach(labelled, keys).where("text <> ''")
 
