@@ -2,9 +2,10 @@
 
 1. Documents with equal sets of n-grams collapse into one representative.
 2. An LSH forest puts representatives that may be similar under common nodes.
-3. A node is cut into parts of bounded size and compared in tiles of two parts, so a large group of near copies is
-   spread over many tasks and its pairs exist only as cells of a tile. A pair belongs to the first tree that holds it.
-4. Tiles are screened by signature, and those that remain are verified exactly from the texts.
+3. In nodes too large for one task, one exact comparison per document gathers ``flocks``, whose own pairs are settled.
+4. For the other pairs a node is cut into parts of bounded size and compared in tiles of two parts, so it is spread
+   over many tasks and its pairs exist only as cells of a tile. A pair belongs to the first tree that holds it.
+5. Tiles are screened by signature, and those that remain are verified exactly from the texts.
 
 Words are runs of characters other than white space, compared without case, and n-grams are compared by 64-bit hash.
 A text of fewer than n words is one n-gram. Null texts and texts without words are similar to nothing. Rows without
@@ -14,17 +15,19 @@ a ``doc_id`` take no part; rows that share one are a single document, with the t
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from itertools import batched
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowsieve.llm.documents import one_row_per_id, without_ids
+from flowsieve.llm.flocks import Flocks, gather_flocks, no_flocks
 from flowsieve.llm.lsh_forest import DIGIT, Forest
 from flowsieve.llm.tasks import map_to_rows, matrix, runs
-from flowsieve.llm.texts import Words, text_batches
+from flowsieve.llm.texts import each_ngram_set, ngram_sets, text_batches
 from flowsieve.operators.components import connected_components
 from flowsieve.operators.joins import Lookup, never_broadcast
 from flowsieve.session import materialize
@@ -48,6 +51,15 @@ class JoinSettings:
     part_ngrams: int = 200_000
 
 
+class _Candidates(NamedTuple):
+    """Every document's sketch, the representatives, their flocks, and the tiles left to verify, with their texts."""
+
+    sketches: DataFrame
+    sets: DataFrame
+    flocks: Flocks
+    tiles: DataFrame
+
+
 def similarity_classes(docs: DataFrame, settings: JoinSettings | None = None) -> DataFrame:
     """One row per document: ``doc_id``, ``class_id`` and ``n_links``.
 
@@ -55,31 +67,13 @@ def similarity_classes(docs: DataFrame, settings: JoinSettings | None = None) ->
     connect, directly or through others, and is named after its lowest id.
     """
     settings = settings or JoinSettings()
+    return _classes(docs, settings, closeness=(1 + settings.forest.threshold) / 2)
 
-    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for tile in runs(batches, *TILE):
-            left, right, _ = _verified_pairs(tile, settings)
-            ids, copies = tile["doc_id"].to_numpy(), tile["copies"].to_numpy()
-            links = np.bincount(left, copies[right], len(tile)) + np.bincount(right, copies[left], len(tile))
-            found = np.column_stack([ids, ids[_lowest_connected(len(tile), left, right)], links.astype(np.int64)])
-            yield from found[links > 0].tolist()
 
-    sketches, sets, tiles = _candidate_tiles(docs, settings)
-    stars = materialize(map_to_rows(tiles, summarise, "a long, b long, links long"))
-    labels = materialize(connected_components(stars))
-    names = Lookup(labels.groupBy("component").agg(F.min("node").alias("class_id")))
-    classes = names.attach(labels, ["component"]).selectExpr("node AS doc_id", "class_id")
-    links = stars.groupBy(F.col("a").alias("doc_id")).agg(F.sum("links").alias("links"))
-    related = Lookup(
-        sets.join(never_broadcast(classes), "doc_id", "left")
-        .join(never_broadcast(links), "doc_id", "left")
-        .selectExpr("fingerprint", "coalesce(class_id, doc_id) AS class_id", "copies - 1 + coalesce(links, 0) AS links")
-        .where("links > 0")
-    )
-    with_words = related.attach(sketches.where("ngrams > 0").select("doc_id", "fingerprint"), ["fingerprint"], "left")
-    return with_words.unionByName(sketches.where("ngrams = 0").select("doc_id"), allowMissingColumns=True).selectExpr(
-        "doc_id", "coalesce(class_id, doc_id) AS class_id", "coalesce(links, 0) AS n_links"
-    )
+def duplicate_classes(docs: DataFrame, settings: JoinSettings | None = None) -> DataFrame:
+    """``similarity_classes`` without ``n_links``. That spares the pairs of all documents linked to the same anchor."""
+    settings = settings or JoinSettings()
+    return _classes(docs, settings, closeness=settings.forest.threshold).drop("n_links")
 
 
 def similar_pairs(docs: DataFrame, settings: JoinSettings | None = None) -> tuple[DataFrame, DataFrame]:
@@ -96,7 +90,7 @@ def similar_pairs(docs: DataFrame, settings: JoinSettings | None = None) -> tupl
             low, high = np.sort(tile["doc_id"].to_numpy()[np.stack([left, right])], axis=0)
             yield pa.record_batch({"left_id": low, "right_id": high, "jaccard": jaccard})
 
-    sketches, sets, tiles = _candidate_tiles(docs, settings)
+    sketches, sets, _, tiles = _candidates(docs, settings, closeness=None)
     copied = Lookup(sets.where("copies > 1").selectExpr("fingerprint", "doc_id AS first"))
     members = copied.attach(sketches.select("doc_id", "fingerprint"), ["fingerprint"], "left")
     return (
@@ -107,21 +101,57 @@ def similar_pairs(docs: DataFrame, settings: JoinSettings | None = None) -> tupl
 
 def drop_near_duplicates(docs: DataFrame, settings: JoinSettings | None = None) -> DataFrame:
     """One row, with all its columns, of the first document of each class. Rows without an id stay."""
-    return one_row_per_id(without_ids(docs, similarity_classes(docs, settings).where("doc_id <> class_id")))
+    return one_row_per_id(without_ids(docs, duplicate_classes(docs, settings).where("doc_id <> class_id")))
+
 
+def _classes(docs: DataFrame, settings: JoinSettings, closeness: float) -> DataFrame:
+    """Classes and link counts, with all documents that reach ``closeness`` with one anchor counted as linked."""
 
-def _candidate_tiles(docs: DataFrame, settings: JoinSettings) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Every document's sketch, the representatives, and the tiles left to verify, with texts and sorted by tile."""
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for tile in runs(batches, *TILE):
+            left, right, _ = _verified_pairs(tile, settings)
+            ids, copies = tile["doc_id"].to_numpy(), tile["copies"].to_numpy()
+            links = np.bincount(left, copies[right], len(tile)) + np.bincount(right, copies[left], len(tile))
+            found = np.column_stack([ids, ids[_lowest_connected(len(tile), left, right)], links.astype(np.int64)])
+            yield from found[links > 0].tolist()
+
+    sketches, sets, flocks, tiles = _candidates(docs, settings, closeness)
+    stars = materialize(map_to_rows(tiles, summarise, "a long, b long, links long").union(flocks.stars()))
+    labels = materialize(connected_components(stars))
+    names = Lookup(labels.groupBy("component").agg(F.min("node").alias("class_id")))
+    classes = names.attach(labels, ["component"]).selectExpr("node AS doc_id", "class_id")
+    links = stars.groupBy(F.col("a").alias("doc_id")).agg(F.sum("links").alias("links"))
+    related = Lookup(
+        sets.join(never_broadcast(classes), "doc_id", "left")
+        .join(never_broadcast(links), "doc_id", "left")
+        .selectExpr("fingerprint", "coalesce(class_id, doc_id) AS class_id", "copies - 1 + coalesce(links, 0) AS links")
+        .where("links > 0")
+    )
+    with_words = related.attach(sketches.where("ngrams > 0").select("doc_id", "fingerprint"), ["fingerprint"], "left")
+    return with_words.unionByName(sketches.where("ngrams = 0").select("doc_id"), allowMissingColumns=True).selectExpr(
+        "doc_id", "coalesce(class_id, doc_id) AS class_id", "coalesce(links, 0) AS n_links"
+    )
+
+
+def _candidates(docs: DataFrame, settings: JoinSettings, closeness: float | None) -> _Candidates:
+    """Without a ``closeness`` there are no flocks, and every candidate pair lies in a tile."""
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "xxhash64(text) AS text_hash", "text").dropna(subset="doc_id")
     sketches = materialize(_sketches(texts, settings))
     first = F.min(F.struct("doc_id", "text_hash", "ngrams", "signature")).alias("first")
     grouped = sketches.where("ngrams > 0").groupBy("fingerprint").agg(first, F.count("*").alias("copies"))
     sets = materialize(grouped.select("fingerprint", "first.*", "copies"))
 
-    screened = materialize(_screen(_tiles(sets.drop("fingerprint"), settings), settings.forest))
+    placed = _in_nodes(sets.drop("fingerprint"), settings.forest)
+    crowded = Lookup(placed.groupBy("node").agg(_load(settings)).where("load > 1"))
+    if closeness is None or crowded.is_empty:
+        flocks = no_flocks(docs.sparkSession)
+    else:
+        flocks = gather_flocks(crowded.attach(placed, ["node"]), texts, settings.ngram_words, closeness)
+
+    screened = materialize(_screen(_tiles(flocks.mark(placed), settings), settings.forest))
     wanted = Lookup(screened.select("doc_id", "text_hash").distinct())
     needed = wanted.attach(texts, ["doc_id", "text_hash"], "semi").drop("text_hash").dropDuplicates(["doc_id"])
-    return sketches, sets, _by_tile(screened.join(never_broadcast(needed), "doc_id"))
+    return _Candidates(sketches, sets, flocks, _by_tile(screened.join(never_broadcast(needed), "doc_id")))
 
 
 def _sketches(texts: DataFrame, settings: JoinSettings) -> DataFrame:
@@ -129,7 +159,7 @@ def _sketches(texts: DataFrame, settings: JoinSettings) -> DataFrame:
         for batch in batches:
             keys = list(zip(batch["doc_id"].to_pylist(), batch["text_hash"].to_pylist(), strict=True))
             for rows, some in text_batches(batch["text"]):
-                sets = _ngram_sets(some, settings.ngram_words)
+                sets = ngram_sets(some, settings.ngram_words)
                 filled = [ngrams for ngrams in sets if len(ngrams)]
                 signatures = iter(settings.forest.signatures(filled) if filled else ())
                 for key, ngrams in zip(keys[rows], sets, strict=True):
@@ -141,9 +171,8 @@ def _sketches(texts: DataFrame, settings: JoinSettings) -> DataFrame:
     return rows.groupBy("doc_id").agg(lowest).select("doc_id", "sketch.*")
 
 
-def _tiles(sets: DataFrame, settings: JoinSettings) -> DataFrame:
-    """A row for each representative in each tile, with the nodes that it has in ``earlier`` trees."""
-    forest = settings.forest
+def _in_nodes(sets: DataFrame, forest: Forest) -> DataFrame:
+    """A row for each representative in each ``node`` that it shares, with the nodes it has in ``earlier`` trees."""
     leaves = forest.plant(sets)
     depths = forest.ascend(forest.crowding(leaves))
     leaves = leaves.select("tree", forest.node_of_leaf(depths).alias("node"), "doc_id")
@@ -154,17 +183,39 @@ def _tiles(sets: DataFrame, settings: JoinSettings) -> DataFrame:
     distinct = nodes.where("size > 1").groupBy("members_0", "members_1").agg(F.min_by("node", "tree").alias("node"))
 
     placed = Lookup(distinct).attach(leaves, ["node"], "semi").join(never_broadcast(sets), "doc_id")
-    placed = materialize(placed.withColumn("earlier", F.slice(forest.nodes_of_signature(depths), 1, F.col("tree"))))
+    return materialize(placed.withColumn("earlier", F.slice(forest.nodes_of_signature(depths), 1, F.col("tree"))))
+
+
+def _load(settings: JoinSettings) -> Column:
+    """How many parts a group of representatives fills."""
+    return F.greatest(F.count("*") / settings.part_documents, F.sum("ngrams") / settings.part_ngrams).alias("load")
+
 
-    load = F.greatest(F.count("*") / settings.part_documents, F.sum("ngrams") / settings.part_ngrams)
-    split = Lookup(placed.groupBy("node").agg(F.ceil(load).alias("parts")).where("parts > 1"))
-    parts = F.coalesce("parts", F.lit(1))
+def _tiles(placed: DataFrame, settings: JoinSettings) -> DataFrame:
+    """A row for each representative in each tile. Its flock counts as one more of its ``earlier`` nodes.
+
+    The main flock of a crowded node gets parts of its own, which meet the parts of the rest but not each other.
+    A node of any size that holds nothing but one flock has no tile.
+    """
+    shares = placed.groupBy("node", "anchor").agg(_load(settings))
+    main = F.max(F.when(F.col("anchor").isNotNull(), F.struct("load", "anchor"))).alias("main")
+    nodes = shares.groupBy("node").agg(main, F.sum("load").alias("load")).where("load > 1 OR load = main.load")
+    layout = nodes.selectExpr(
+        "node", "main.anchor AS main", "ceil(main.load) AS inner", "ceil(load - coalesce(main.load, 0)) AS outer"
+    )
+    inner, outer = F.coalesce("inner", F.lit(0)), F.coalesce("outer", F.lit(1))
+    is_inner, lot = F.col("anchor") == F.col("main"), F.xxhash64("doc_id")
+    partners = F.when(is_inner, outer).otherwise(outer + inner)
+    flock = F.xxhash64(F.col("anchor").isNull(), F.coalesce("anchor", "doc_id"))
     return (
-        split.attach(placed, ["node"], "left")
-        .withColumn("part", F.pmod(F.xxhash64("doc_id"), parts))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
+        Lookup(layout)
+        .attach(placed, ["node"], "left")
+        .where(partners > 0)
+        .withColumn("earlier", F.array_append("earlier", flock))
+        .withColumn("part", F.when(is_inner, outer + F.pmod(lot, inner)).otherwise(F.pmod(lot, outer)))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
         .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
-        .drop("parts", "other")
+        .drop("anchor", "main", "inner", "outer", "other")
     )
 
 
@@ -209,7 +260,7 @@ def _owned_pairs(tile: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
 
 def _verified_pairs(tile: pa.RecordBatch, settings: JoinSettings) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The row numbers and exact similarities of the tile's links."""
-    sets = [ngrams for _, texts in text_batches(tile["text"]) for ngrams in _ngram_sets(texts, settings.ngram_words)]
+    sets = list(each_ngram_set(tile["text"], settings.ngram_words))
     (left, right), sizes = _owned_pairs(tile), tile["ngrams"].to_numpy()
     common = _intersections(sets)[left, right]
     jaccard = common / (sizes[left] + sizes[right] - common)
@@ -241,17 +292,3 @@ def _lowest_connected(count: int, left: np.ndarray, right: np.ndarray) -> np.nda
         while (lowest != lowest[lowest]).any():
             lowest = lowest[lowest]
     return lowest
-
-
-def _is_visible(character: str) -> bool:
-    return not character.isspace()
-
-
-def _ngram_sets(texts: Sequence[str], n: int) -> list[np.ndarray]:
-    """Per text, the sorted different hashes of its n-grams."""
-    words = Words(texts, _is_visible)
-    ngrams, sets = words.ngrams(n), []
-    for start, count in zip(words.bounds.tolist(), words.counts.tolist(), strict=False):
-        own = np.sort(ngrams[start : start + max(count - n + 1, min(count, 1))])
-        sets.append(np.concatenate([own[:1], own[1:][own[1:] != own[:-1]]]))
-    return sets

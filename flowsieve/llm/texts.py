@@ -109,3 +109,19 @@ class Words:
         terms = random_keys(lengths.max())[np.cumsum(steps, out=steps)]
         terms *= self.folded
         return mix(np.diff(np.cumsum(terms, out=terms)[cuts + lengths - 1]))
+
+
+def ngram_sets(texts: Sequence[str], n: int) -> list[np.ndarray]:
+    """Per text, the sorted different hashes of its n-grams of words between white space. A shorter text has one."""
+    words = Words(texts, lambda character: not character.isspace())
+    ngrams, sets = words.ngrams(n), []
+    for start, count in zip(words.bounds.tolist(), words.counts.tolist(), strict=False):
+        own = np.sort(ngrams[start : start + max(count - n + 1, min(count, 1))])
+        sets.append(np.concatenate([own[:1], own[1:][own[1:] != own[:-1]]]))
+    return sets
+
+
+def each_ngram_set(column: pa.Array, n: int) -> Iterator[np.ndarray]:
+    """The ``ngram_sets`` of a text column, one by one."""
+    for _, texts in text_batches(column):
+        yield from ngram_sets(texts, n)

@@ -5,8 +5,14 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from flowsieve.llm import queries
-from flowsieve.llm.jaccard_join import JoinSettings, drop_near_duplicates, similar_pairs, similarity_classes
+from flowsieve.llm import jaccard_join, queries
+from flowsieve.llm.jaccard_join import (
+    JoinSettings,
+    drop_near_duplicates,
+    duplicate_classes,
+    similar_pairs,
+    similarity_classes,
+)
 from flowsieve.llm.lsh_forest import Forest
 from flowsieve.llm.texts import random_keys
 from tests import plain
@@ -52,6 +58,25 @@ def test_classes_and_link_counts_equal_brute_force_when_nodes_are_cut_into_tiles
     assert_same_rows(tuples_of(found), brute_force_classes(texts))
 
 
+def test_classes_without_link_counts_equal_brute_force_when_rows_repeat(spark, texts):
+    found = duplicate_classes(table(spark, [*texts.items()] * 2), JoinSettings(part_documents=4, part_ngrams=20_000))
+    assert_same_rows(tuples_of(found), [row[:2] for row in brute_force_classes(texts)])
+
+
+def test_the_links_of_a_tight_crowd_are_counted_without_any_tile(spark, monkeypatch):
+    screen, tiled = jaccard_join._screen, []
+
+    def counting_screen(tiles, forest):
+        tiled.append(tiles.count())
+        return screen(tiles, forest)
+
+    monkeypatch.setattr(jaccard_join, "_screen", counting_screen)
+    template = prose(100, 1)
+    found = similarity_classes(documents(spark, [f"{template} visitor{n // 2}" for n in range(6_000)]))
+    assert_same_rows(tuples_of(found), [(n, 0, 5_999) for n in range(6_000)])
+    assert tiled == [0]
+
+
 def test_pairs_and_membership_give_every_link_once(spark, texts, nothing_is_small):
     pairs, members = similar_pairs(table(spark, texts.items()))
     first = {}
