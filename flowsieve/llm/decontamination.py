@@ -33,7 +33,8 @@ class LeakSettings:
 
     An item's n-gram is rare if its words, drawn by their shares of the corpus, would form it with at most
     ``max_chance``. Unlike a count of the n-gram, that hardly grows when an item has leaked thousands of times.
-    An item's ``least_seeds`` rarest n-grams are seeds in any case.
+    An item's ``least_seeds`` rarest n-grams are seeds in any case. On either side an n-gram may skip the word before
+    its last, so a seed also bridges one replaced, dropped or inserted word.
 
     An alignment earns ``match`` for each equal word and loses ``mismatch`` or ``gap`` for each other one. It is a leak
     if it is worth ``min_share`` of the item, but at least ``least_words`` (or a whole shorter item), and always if it
@@ -42,7 +43,7 @@ class LeakSettings:
 
     seed_words: int = 3
     max_chance: float = 1e-7
-    least_seeds: int = 3
+    least_seeds: int = 6
     match: int = 2
     mismatch: int = 1
     gap: int = 1
@@ -50,6 +51,12 @@ class LeakSettings:
     least_words: int = 8
     enough_words: int = 13
 
+    @property
+    def spacings(self) -> list[list[int]]:
+        """The places of a seed's words, counted from its first."""
+        last = self.seed_words - 1
+        return [[*range(last), last + skipped] for skipped in ((0, 1) if last else (0,))]
+
     def min_score(self, item_words: int) -> float:
         return self.match * min(max(self.min_share * item_words, self.least_words), self.enough_words, item_words)
 
@@ -69,7 +76,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings | N
     items = Lookup(benchmark.selectExpr("xxhash64(item_id, text) AS item", "item_id", "text AS item_text").distinct())
     seeds = Lookup(_rare_seeds(items.rows, docs, settings))
 
-    passing = materialize(_seed_hits(docs, _HashFilter(seeds.rows.select("seed")), settings.seed_words))
+    passing = materialize(_seed_hits(docs, _HashFilter(seeds.rows.select("seed")), settings.spacings))
     hits = seeds.attach(passing, ["seed"])
     stretch = F.struct(
         "item",
@@ -149,17 +156,18 @@ def _rare_seeds(items: DataFrame, docs: DataFrame, settings: LeakSettings) -> Da
         for batch in batches:
             for rows, texts in text_batches(batch["item_text"]):
                 words = Words(texts, str.isalnum)
-                whole = np.flatnonzero(words.remaining() >= n)
-                spelt = words.hashes.view(np.int64)[whole[:, None] + np.arange(n)].ravel()
-                yield pa.record_batch(
-                    {
-                        "item": batch["item"][rows].take(words.owners[whole]),
-                        "seed": words.ngrams(n).view(np.int64)[whole],
-                        "place": words.places[whole],
-                        "remaining": words.remaining()[whole],
-                        "words": pa.ListArray.from_arrays(np.arange(len(whole) + 1) * n, spelt),
-                    }
-                )
+                for steps in settings.spacings:
+                    whole = np.flatnonzero(words.remaining() > steps[-1])
+                    spelt = words.hashes.view(np.int64)[whole[:, None] + steps].ravel()
+                    yield pa.record_batch(
+                        {
+                            "item": batch["item"][rows].take(words.owners[whole]),
+                            "seed": words.spaced_ngrams(steps).view(np.int64)[whole],
+                            "place": words.places[whole],
+                            "remaining": words.remaining()[whole],
+                            "words": pa.ListArray.from_arrays(np.arange(len(whole) + 1) * n, spelt),
+                        }
+                    )
 
     ngrams = items.mapInArrow(item_ngrams, "item long, seed long, place long, remaining long, words array<long>")
     reach = [F.expr("2 * max(place) AS before"), F.expr("2 * max(remaining) AS after")]
@@ -195,15 +203,15 @@ def _word_counts(docs: DataFrame, wanted: _HashFilter) -> DataFrame:
     return tallies.groupBy("word").agg(F.sum("n_sum").alias("count"))
 
 
-def _seed_hits(docs: DataFrame, seeds: _HashFilter, n: int) -> DataFrame:
+def _seed_hits(docs: DataFrame, seeds: _HashFilter, spacings: list[list[int]]) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, texts in text_batches(batch["text"]):
                 words = Words(texts, str.isalnum)
-                ngrams = words.ngrams(n)
-                hits = seeds.passing(ngrams)
-                ids = batch["doc_id"][rows].take(words.owners[hits])
-                yield pa.record_batch({"doc_id": ids, "seed": ngrams[hits].view(np.int64), "place": words.places[hits]})
+                for ngrams in map(words.spaced_ngrams, spacings):
+                    hits = seeds.passing(ngrams)
+                    ids, found = batch["doc_id"][rows].take(words.owners[hits]), ngrams[hits].view(np.int64)
+                    yield pa.record_batch({"doc_id": ids, "seed": found, "place": words.places[hits]})
 
     return docs.mapInArrow(scan, "doc_id long, seed long, place long")
 

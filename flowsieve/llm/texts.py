@@ -89,12 +89,16 @@ class Words:
 
     def ngrams(self, n: int, values: np.ndarray | None = None) -> np.ndarray:
         """Per word, a hash of the ``n`` words, or of their ``values``, that begin there; fewer where a text ends."""
+        return self.spaced_ngrams(range(n), values)
+
+    def spaced_ngrams(self, steps: Sequence[int], values: np.ndarray | None = None) -> np.ndarray:
+        """``ngrams`` of the words that lie ``steps`` further on, starting with 0. The spacing is not hashed."""
         values = self.hashes if values is None else values
         chained, remaining = values.copy(), self.remaining()
-        for step in range(1, n):
+        for step in steps[1:]:
             chained *= CHAIN
             chained[:-step] += values[step:] * (remaining[:-step] > step)
-        return mix(chained + n)
+        return mix(chained + len(steps))
 
     def remaining(self) -> np.ndarray:
         """Per word, how many words its text has from it on."""

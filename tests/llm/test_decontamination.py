@@ -65,6 +65,20 @@ def test_seeding_finds_what_aligning_everything_finds(spark, request, path):
     assert_same_rows(tuples_of(found, "doc_id", "item_id", "score"), expected)
 
 
+def test_a_copy_is_found_although_no_three_words_in_a_row_survive(spark):
+    item = words(45, 1)
+    edits = [
+        ["other" if n % 3 == 2 else word for n, word in enumerate(item)],
+        [word for n, word in enumerate(item) if n % 3],
+        [f"{word} extra" if n % 2 else word for n, word in enumerate(item)],
+    ]
+    texts = [" ".join([*words(50, 10 + n), *edit, *words(n, 30 + n)]) for n, edit in enumerate(edits)]
+    assert not any(" ".join(item[start : start + 3]) in text for start in range(43) for text in texts)
+    found = find_leaks(documents(spark, [*texts, prose(200, 2)]), table(spark, [(0, " ".join(item))], ITEMS))
+    expected = [(doc_id, float(smith_waterman(split(text), item))) for doc_id, text in enumerate(texts)]
+    assert_same_rows(tuples_of(found, "doc_id", "score"), expected)
+
+
 def test_a_leak_is_found_at_the_end_of_a_long_text_and_however_often_it_was_copied(spark):
     item, start = prose(20, 1), "é\U0001f600 " + prose(100_000, 2) + "\n"
     rows = [(0, start + item + "."), (None, item), *[(n, f"{item} {n}") for n in range(1, 2_000)], (1, item)]
