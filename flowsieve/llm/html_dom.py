@@ -1,6 +1,7 @@
 """Web pages as flat arrays of DOM nodes, and the features of those nodes.
 
-The nodes are the block-level elements and, as leaves, the runs of text between their tags and line breaks.
+The nodes are the block-level elements, other elements that stand between blocks under a telling name and, as leaves,
+the runs of text between their tags and line breaks.
 """
 
 import re
@@ -40,16 +41,26 @@ NAME_TOKENS = _marked(
     {
         CONTENT_NAME: "article body content entry main post prose story text",
         HEADER: "head header masthead",
-        CHROME_NAME: """ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments complementary
-            consent contentinfo cookie cookies copyright discussion foot footer gdpr login menu modal nav navbar
-            navigation newsletter notice pagination popup promo recommended related replies reply respond responses
-            search share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget""",
+        CHROME_NAME: """ad ads advert advertisement advertising alert alertdialog banner breadcrumb breadcrumbs comment
+            comments complementary consent contentinfo cookie cookies copyright dialog discussion foot footer gdpr
+            login menu menubar modal nav navbar navigation newsletter notice pagination popup promo recommended
+            related replies reply respond responses search share sharing side sidebar signup social sponsor sponsored
+            subscribe toolbar topbar widget""",
     }
 )
 
-UNSEEN_TAGS = {"button", "iframe", "noscript", "script", "select", "style", "svg", "template", "textarea", "title"}
+# Names that give an element's state or topic, not what it is, as in class="post has-comments tag-cookies".
+MODIFIERS = re.compile(r"(?:(?<!\S)(?:has|with|without)|(?<=\s)(?:category|no|tag))[-_]\S+")
+
+# Elements whose content is code, a control's label, or a fallback that browsers do not show.
+UNSEEN_TAGS = set(
+    "audio button canvas datalist iframe noscript object script select style svg template textarea title video".split()
+)
 VOID_TAGS = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 
+# Stands for the node of an inline element that is tracked only so that its end tag closes no other.
+_INLINE = -1
+
 # The open elements that a start tag ends by itself. Any block ends a paragraph.
 IMPLIED_ENDS = {
     "li": {"p", "li"},
@@ -92,15 +103,8 @@ class _TreeBuilder(HTMLParser):
                 self._end_text()
         elif unseen or tag in UNSEEN_TAGS or (attrs and tag not in ("html", "body") and _is_hidden(attrs)):
             self._push(tag, None)
-        elif tag in BLOCK_TAGS:
-            self._end_text()
-            names = _name_marks(attrs) if attrs and tag not in ("html", "body") else 0
-            self._parent = self._add(BLOCK_TAGS[tag] | names, 0, 0, 0, 1)
-            self._push(tag, self._parent)
         else:
-            self._inline_tags += 1
-            if tag == "a" and any(name == "href" for name, _ in attrs):
-                self._link_level = len(self._open)
+            self._open_element(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
         if self._open_tags[tag]:
@@ -112,10 +116,28 @@ class _TreeBuilder(HTMLParser):
             self._end_text()
 
     def handle_data(self, data: str) -> None:
-        if self._open[-1][1] is not None:
+        if self._open[-1][1] is not None and (self._pieces or not data.isspace()):
             self._pieces.append(data)
             self._link_chars += len(data) if self._link_level else 0
 
+    def _open_element(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag in BLOCK_TAGS or self._stands_apart(tag, attrs):
+            self._end_text()
+            self._parent = self._add(BLOCK_TAGS.get(tag, 0) | _name_marks(tag, attrs), 0, 0, 0, 1)
+            self._push(tag, self._parent)
+        else:
+            self._inline_tags += 1
+            if self._open_tags[tag]:
+                self._push(tag, _INLINE)
+        if tag == "a" and any(name == "href" for name, _ in attrs):
+            self._link_level = len(self._open)
+
+    def _stands_apart(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+        """Whether an inline or custom element is a named box between blocks rather than a part of a sentence."""
+        in_block = self._nodes[self._parent][3] & (PARAGRAPH | TITLE | HEADING | LIST | TABLE)
+        marks = 0 if in_block or self._pieces else _name_marks(tag, attrs)
+        return bool(marks if "-" in tag else marks & CHROME_NAME)
+
     def _add(self, *measures: int) -> int:
         self._nodes.append([self._parent, len(self._nodes) + 1, self._nodes[self._parent][2] + 1, *measures])
         return len(self._nodes) - 1
@@ -127,7 +149,7 @@ class _TreeBuilder(HTMLParser):
     def _pop(self) -> str:
         tag, node = self._open.pop()
         self._open_tags[tag] -= 1
-        if node is not None:
+        if node not in (None, _INLINE):
             self._end_text()
             self._parent, self._nodes[node][1] = self._nodes[node][0], len(self._nodes)
         if self._link_level > len(self._open):
@@ -146,8 +168,15 @@ def _is_hidden(attrs: list[tuple[str, str | None]]) -> bool:
     return "hidden" in named or bool(re.search(r"(?i)display\s*:\s*none", named.get("style") or ""))
 
 
-def _name_marks(attrs: list[tuple[str, str | None]]) -> int:
-    names = " ".join(value for name, value in attrs if value and name in ("class", "id", "itemprop", "role"))
+def _name_marks(tag: str, attrs: list[tuple[str, str | None]]) -> int:
+    """What an element's attributes, and the tag of a custom element, call it."""
+    if tag in ("html", "body") or not (attrs or "-" in tag):
+        return 0
+    named = {name: value for name, value in attrs if value and name in ("class", "id", "itemprop", "role")}
+    # A heading's id is mostly its own text, made into a link target.
+    if BLOCK_TAGS.get(tag) in (TITLE, HEADING) and named.get("id") not in NAME_TOKENS:
+        named.pop("id", None)
+    names = MODIFIERS.sub("", " ".join([*named.values(), tag if "-" in tag else ""]))
     return sum({NAME_TOKENS.get(token.lower(), 0) for token in re.findall("[A-Z]?[a-z]+|[A-Z]+", names)})
 
 

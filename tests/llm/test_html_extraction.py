@@ -17,6 +17,7 @@ from tests.llm.corpus import applied, prose, table
 from tests.llm.web_pages import PAGES
 
 FRAGMENTS = "<p> </p> <div> </div> <li> <td> <a href> </a> <br> <svg/> <script> <!-- <![ ]> <? < > & &# &#x ; \" ' 9 x"
+NAMED_FRAGMENTS = ["<span class=ad>", "<span>", "</span>", "<site-menu>", "</site-menu>"]
 
 
 @pytest.fixture(scope="module")
@@ -51,7 +52,7 @@ def test_the_article_is_found_in_a_layout_that_the_sample_lacks(extractor, layou
 
 
 @settings(deadline=None, database=None, max_examples=500)
-@given(st.lists(st.sampled_from([*FRAGMENTS.split(), " "]), max_size=25).map("".join))
+@given(st.lists(st.sampled_from([*FRAGMENTS.split(), *NAMED_FRAGMENTS, " "]), max_size=25).map("".join))
 def test_any_markup_gives_a_tree_with_finite_features(page):
     dom = Dom([page, page])
     assert np.isfinite(dom.features()).all() and (dom.end <= dom.end[dom.parent]).all()

@@ -69,4 +69,57 @@ PAGES = {
         "Fish & chips éA<b>\nunbroken words end\n1 < 2\nnext",
     ),
     "no article": (f"<nav>{LINKS}</nav><div class='ad'>Buy a boat today.</div><footer>Imprint</footer>", ""),
+    "roles": (
+        f"""<div role="banner">The Coast Courier</div><div role="navigation">{LINKS}</div><div role="main">{STORY}
+        <div role="dialog"><p>Enjoying this? Create an account to read more.</p></div></div>
+        <div role="complementary"><p>{COMMENT}</p></div><div role="contentinfo">Imprint</div>""",
+        STORY_TEXT,
+    ),
+    "inline adverts": (
+        f"""<article><h1>{TITLE}</h1><p>{FIRST}</p><ins class="ad"><span>Buy</span> a boat today.</ins>
+        <p>{SECOND}</p><span class="share"><span>Share</span> this story with a friend</span></article>""",
+        STORY_TEXT,
+    ),
+    "named words inside a sentence": (
+        f"""<article>{STORY}<p>Read the <span class="notice">public notice</span> before you object.</p>
+        <pre>depth = 3 <span class="comment"># metres</span></pre></article>""",
+        f"{STORY_TEXT}\nRead the public notice before you object.\ndepth = 3 # metres",
+    ),
+    "custom elements": (
+        f"""<site-header>The Coast Courier</site-header><cookie-banner>We use cookies.</cookie-banner>
+        <article>{STORY}<p>Voted <relative-time>two days ago</relative-time>.</p>
+        <comment-thread><p>{COMMENT}</p></comment-thread></article><site-footer>Imprint</site-footer>""",
+        f"{STORY_TEXT}\nVoted two days ago.",
+    ),
+    "media fallbacks": (
+        f"""<article>{STORY}<video src="a.mp4">Your browser cannot play this video.</video>
+        <audio>No audio.</audio><canvas>No chart.</canvas><object><p>Install the plug-in.</p></object></article>""",
+        STORY_TEXT,
+    ),
+    "an article whose classes name its topics": (
+        f"""<nav>{LINKS}</nav><article class="post category-social tag-cookies has-comments"><h2>{TITLE}</h2>
+        <p>{FIRST}</p><p>{SECOND}</p></article><footer>Imprint</footer>""",
+        STORY_TEXT,
+    ),
+    "a wrapper named after its layout": (
+        f"""<header>The Coast Courier</header><div class="row no-ads with-sidebar"><article><h2>{TITLE}</h2>
+        <p>{FIRST}</p><p>{SECOND}</p></article><aside>{COMMENT}</aside></div>""",
+        STORY_TEXT,
+    ),
+    "headings with anchors": (
+        f"""<nav>{LINKS}</nav><article>{STORY}<h2 id="social-effects">Social effects</h2><p>{FIRST}</p>
+        <h2 id="the-search-for-funds">The search for funds</h2><p>{SECOND}</p></article>""",
+        f"{STORY_TEXT}\nSocial effects\n{FIRST}\nThe search for funds\n{SECOND}",
+    ),
+    "a long thread after a short article": (
+        f"""<main><article><h1>{TITLE}</h1><p>{FIRST}</p></article><div id="comments"><h2>Nine replies</h2>
+        {f"<article><p>{COMMENT}</p></article>" * 9}</div></main>""",
+        f"{TITLE}\n{FIRST}",
+    ),
+    "a sign-up form between paragraphs": (
+        f"""<div class="topbar">{LINKS}</div><div class="story"><h1>{TITLE}</h1><p>{FIRST}</p>
+        <form><h3>Stay informed</h3><p>One letter a week.</p><input></form><p>{SECOND}</p></div>
+        <div class="copyright">The Courier</div>""",
+        STORY_TEXT,
+    ),
 }
