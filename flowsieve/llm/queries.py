@@ -4,6 +4,8 @@ The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels``
 (item_id, text), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding).
 """
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -127,7 +129,10 @@ MIX_TARGETS_SQL = r"""
 
 
 def secret_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per document, the secrets of each known form, a digest of their places, and those with the entropy findings."""
+    """Per document, the secrets of each known form, a digest of their places, and those with the entropy findings.
+
+    The place of a known form is its whole match, so that of an assignment begins at the name of the key.
+    """
 
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
@@ -135,7 +140,8 @@ def secret_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     def count(kind: str) -> Column:
         return F.size(F.filter("found", lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
 
-    scanned = spread(corpus_table(spark, sf_dir, "documents")).select("doc_id", secret_spans("text").alias("found"))
+    found = secret_spans("text", [replace(rule, whole_match=True) for rule in RULES])
+    scanned = spread(corpus_table(spark, sf_dir, "documents")).select("doc_id", found.alias("found"))
     return scanned.select(
         "doc_id",
         *[count(rule.kind) for rule in RULES],

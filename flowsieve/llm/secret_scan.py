@@ -23,6 +23,7 @@ ENTROPY = "entropy"
 class Rule:
     """Of each leftmost, non-overlapping match, ``group`` is a secret if it has at least ``min_length`` characters.
 
+    The span is that of the secret, or with ``whole_match`` that of the match around it.
     The pattern is over ASCII, in the syntax that Python and RE2 share.
     """
 
@@ -30,6 +31,7 @@ class Rule:
     pattern: str
     min_length: int = 1
     group: int = 0
+    whole_match: bool = False
 
 
 @dataclass(frozen=True)
@@ -157,7 +159,7 @@ def _scan(
     text: str, rules: Sequence[Rule], classes: Sequence[CharacterClass], allow_list: Sequence[str]
 ) -> list[tuple[str, int, int]]:
     spans = [
-        (rule.kind, *match.span(rule.group))
+        (rule.kind, *match.span(0 if rule.whole_match else rule.group))
         for rule in rules
         for match in re.finditer(rule.pattern, text, re.ASCII)
         if len(match[rule.group]) >= rule.min_length

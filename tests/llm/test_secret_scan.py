@@ -82,8 +82,22 @@ def test_the_query_returns_what_its_sql_states(spark, sample_dir):
 
 def test_the_query_lists_and_digests_spans_in_order(spark, folder):
     documents(spark, [f"{RANDOM} token={HEX}", None]).write.parquet(f"{folder}/documents.parquet")
-    base = "assign:35:67,hex:35:67"
+    base = "assign:29:67,hex:35:67"
     assert sorted(tuples_of(queries.secret_scan(spark, folder))) == [
         (0, 1, 0, 1, sha256(base.encode()).hexdigest(), f"entropy:0:28,{base}", 1),
         (1, 0, 0, 0, sha256(b"").hexdigest(), "", 0),
     ]
+
+
+def test_the_query_spans_whole_assignments_and_measures_only_their_values(spark, folder):
+    cases = {
+        "\U0001f600é 'API_Key' : 'abcdefgh'": (1, 0, 0, "assign:4:24"),
+        "password = seven77": (0, 0, 0, ""),
+        "secret:AKIA" + "A" * 12: (1, 1, 0, "assign:0:23,access:7:23"),
+        "a" * 32 + "pikey=abcdefgh": (1, 0, 1, "hex:0:32,assign:31:46"),
+    }
+    documents(spark, cases).write.parquet(f"{folder}/documents.parquet")
+    assert sorted(tuples_of(queries.secret_scan(spark, folder))) == [
+        (doc_id, *counts, sha256(spans.encode()).hexdigest(), spans, 0)
+        for doc_id, (*counts, spans) in enumerate(cases.values())
+    ]
