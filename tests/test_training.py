@@ -62,6 +62,23 @@ def test_results_of_many_shards_are_merged_by_a_tree_of_tasks(history, complete)
     assert summary == pytest.approx((scores.mean(), scores.mean() + 3 * scores.std(ddof=1)))
 
 
+@pytest.mark.parametrize("count", [1, 5, MERGE_FAN_IN + 5])
+def test_only_one_vector_merged_in_shard_order_leaves_the_executors(spark, monkeypatch, count):
+    features = frame(spark, [feature_row(number) for number in range(20 * count)], FEATURE_HISTORY)
+    collect, fetched = type(features).collect, []
+
+    def counted_collect(results):
+        rows = collect(results)
+        fetched.append(len(rows))
+        return rows
+
+    with sharded(features, shard_rows=20) as shards:
+        monkeypatch.setattr(type(features), "collect", counted_collect)
+        order = shards.map_reduce(lambda shard, _rows: np.array([shard]), np.append)
+    assert list(order) == list(range(count))
+    assert fetched == [1]
+
+
 def test_a_seed_gives_the_same_model_however_the_input_is_split(history, complete):
     def trained(features, seed):
         with sharded(features, shard_rows=1_500) as shards:
